@@ -4,7 +4,8 @@ Each ``(user_id, calendar date)`` of ``events(event_id, ts, user_id, value,
 props)`` becomes one bar of symbol ``u<user_id>``: open and close are the
 values of the first and last event by id, high and low the extremes, volume
 the sum of the integer ``k`` in the JSON props, and the adjusted close half
-the close, so that confusing the two shows.
+the close, so that confusing the two shows. Events are ordered by id, then by
+time where an id repeats.
 """
 
 from __future__ import annotations
@@ -22,12 +23,14 @@ def daily_bars_from_events(events: DataFrame) -> DataFrame:
     valid = events.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("value").isNotNull())
     k = F.get_json_object(F.col("props"), "$.k").try_cast("bigint")
     day = F.to_date(F.col("ts"))
+    # Event order is event_id, then ts where an id repeats, so open and close are well defined.
+    order = F.struct("event_id", "ts")
     bars = valid.groupBy("user_id", day.alias("day")).agg(
         F.min("event_id").alias("seq"),
-        F.min_by("value", "event_id").alias("open"),
+        F.min_by("value", order).alias("open"),
         F.max("value").alias("high"),
         F.min("value").alias("low"),
-        F.max_by("value", "event_id").alias("close"),
+        F.max_by("value", order).alias("close"),
         F.coalesce(F.sum(k), F.lit(0)).cast("bigint").alias("volume"),
     )
     return bars.select(
