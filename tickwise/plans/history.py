@@ -321,3 +321,17 @@ def encode_stat_messages(spark: SparkSession, folder: str) -> DataFrame:
     value = encode_stat_json(F.col("last_timestamp"), F.col("mean_high"), F.col("mean_low"), F.col("mean_open"),
                              F.col("mean_close"), F.col("mean_volume"), F.col("last_close"))
     return stats.select("symbol", "batch_id", value.alias("value"))
+
+
+def upsert_statistics_by_batch(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
+    """Merge the five-bar batch statistics into a table keyed by symbol and
+    batch, ``runs`` times over the same history (a repeated run must leave
+    the table unchanged), and return the table."""
+    from tickwise.operators.merge import merge_into
+    from tickwise.session import run_folder
+
+    table = run_folder(spark, "statistics-table")
+    current = None
+    for _ in range(runs):
+        current = merge_into(spark, table, batch_statistics(spark, folder), ["symbol", "batch_id"])
+    return current

@@ -153,3 +153,21 @@ def topic_signals(spark: SparkSession, folder: str, threshold: float = DEFAULT_T
     signals = with_signals(stats, ["symbol"], "batch_id", threshold)
     return signals.select("symbol", "batch_id", "last_timestamp", "last_close", "statistic", "delta_percentage",
                           "position")
+
+
+def bar_statistics_job(spark: SparkSession, folder: str, pattern: str = BAR_TOPIC_PATTERN) -> DataFrame:
+    """The statistics job as one batch run: decode the bar topics matching
+    ``pattern``, quarantine the messages that cannot be decoded, and publish
+    one JSON statistics message per five-bar batch of each symbol to a
+    statistics topic table keyed by symbol. Returns the published rows. The
+    checkpointed streaming form is :func:`tickwise.streaming.jobs.start_bar_statistics_job`."""
+    from tickwise.session import run_folder
+    from tickwise.streaming.jobs import as_statistics_topic
+
+    messages = price_topics(spark, folder, pattern)
+    out = run_folder(spark, "bar-statistics")
+    msg.reject_bar_messages(messages).write.mode("overwrite").parquet(f"{out}/quarantine")
+    stats = bar_statistics_from_bars(msg.decode_bar_messages(messages))
+    as_statistics_topic(stats).write.mode("overwrite").parquet(f"{out}/statistics")
+    published = spark.read.parquet(f"{out}/statistics")
+    return published.select(*STAT_OUTPUT, F.col("value").cast("string").alias("value"))

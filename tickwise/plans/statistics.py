@@ -130,3 +130,17 @@ def single_state_signals(spark: SparkSession, folder: str, label: str = "all",
     ranked = ranked_statistics(decode_stat_messages(spark, folder), keys=[], name="seq_no")
     signals = with_signals(ranked, [], "seq_no", threshold)
     return signals.select("seq_no", F.lit(label).alias("symbol"), *SIGNAL_OUTPUT)
+
+
+def upsert_signals(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
+    """Merge the consumer's signals into a table keyed by symbol and rollup,
+    ``runs`` times (a re-delivered run must leave the table unchanged), and
+    return the table."""
+    from tickwise.operators.merge import merge_into
+
+    table = run_folder(spark, "signals-table")
+    current = None
+    for _ in range(runs):
+        updates = signal_job(spark, folder).select("symbol", "rollup_id", *SIGNAL_OUTPUT)
+        current = merge_into(spark, table, updates, ["symbol", "rollup_id"])
+    return current
