@@ -157,7 +157,7 @@ def read_landing_stream(spark: SparkSession, landing: str, files_per_trigger: in
     ``file_path=<original path>/<file>``, at most ``files_per_trigger`` files
     per trigger, as ``file_path, line_no, line``."""
     files = (spark.readStream.schema("value string, file_path string")
-             .option("wholetext", "true").option("maxFilesPerTrigger", int(files_per_trigger)).text(landing))
+             .option("maxFilesPerTrigger", int(files_per_trigger)).text(landing, wholetext=True))
     body = F.regexp_replace(F.col("value"), r"(\r\n|\r|\n)\z", "")
     lines = files.filter(F.col("value") != "").select(
         "file_path", F.posexplode(F.split(body, r"\r\n|\r|\n", -1)).alias("pos", "line"))
