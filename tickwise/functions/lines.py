@@ -16,7 +16,11 @@ def split_fields(line: Column) -> Column:
     empty fields. A line without a comma is one field (even when empty); a
     line made only of commas gives an empty array."""
     trimmed = F.regexp_replace(line, r",+\z", "")
-    return F.when(~line.contains(","), F.array(line)).otherwise(F.split(trimmed, ",", -1))
+    return (
+        F.when(~line.contains(","), F.array(line))
+        .when(trimmed == "", F.array().cast("array<string>"))
+        .otherwise(F.split(trimmed, ",", -1))
+    )
 
 
 def first_field(line: Column) -> Column:

@@ -248,16 +248,23 @@ def history_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- rollups and calendar batches
 
-def rollup_signals(spark: SparkSession, folder: str, per_rollup: int = BATCHES_PER_ROLLUP,
-                   threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Signals over rollups of four five-bar batches per symbol."""
-    stats = batch_statistics(spark, folder).withColumn(
-        "rollup_id", F.call_function("div", F.col("batch_id"), F.lit(per_rollup)))
+def rollup_signals_from_history(bars: DataFrame, size: int = BARS_PER_BATCH, per_rollup: int = BATCHES_PER_ROLLUP,
+                                threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Signals over rollups of ``per_rollup`` batches of ``size`` bars per
+    symbol: unweighted means of the batch means, so a short batch weighs as
+    much as a full one."""
+    stats = batch_statistics_from_history(bars, size).withColumn(
+        "rollup_id", F.call_function("div", F.col("batch_id"), F.lit(int(per_rollup))))
     rolled = roll_up(stats, ["symbol"], "rollup_id", "batch_id")
     signals = with_signals(rolled, ["symbol"], "rollup_id", threshold)
     return signals.select("symbol", "rollup_id", *SIGNAL_OUTPUT)
 
 
+def rollup_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Signals over rollups of four five-bar batches per symbol."""
+    return rollup_signals_from_history(history(spark, folder))
+
+
 def _valid_date(text):
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
 
