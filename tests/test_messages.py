@@ -9,7 +9,6 @@ from tickwise.sources.messages import (
     decode_stat_messages,
     reject_bar_messages,
     reject_stat_messages,
-    zero_filled_fields,
 )
 from tickwise.sources.topics import TOPIC_SCHEMA, subscribe_pattern, subscribe_topic
 
@@ -49,8 +48,7 @@ def test_bar_reasons_and_coercions(spark):
     assert (bars[8].open, bars[8].high, bars[8].low, bars[8].close, bars[8].volume, bars[8].adj_close) == (
         0.0, 0.0, 0.0, 0.0, 12, 0.0)
     assert (bars[10].close, bars[10].adj_close, bars[10].volume) == (2.0, 2.0, 7)
-    zero = {r.offset: list(r.z) for r in classify_bar_messages(df).filter("reason is null")
-            .select("offset", zero_filled_fields(F.col("parsed")).alias("z")).collect()}
+    zero = {r.offset: list(r.zero_fields) for r in classify_bar_messages(df).filter("reason is null").collect()}
     assert zero == {0: [], 8: ["open", "high", "low", "close", "lastClose"],
                     9: ["open", "high", "low", "close", "volume", "lastClose"], 10: []}
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.numbers import exact_mean, truncated_mean, whole_div
+from tickwise.functions.numbers import whole_div
 from tickwise.operators.ordering import position_within
 
 BARS_PER_BATCH = 5
@@ -36,42 +36,94 @@ def assign_batches(bars: DataFrame, keys: Sequence[str], order: Sequence[Column]
     return ranked.withColumn(batch, whole_div(F.col(position), F.lit(int(size))))
 
 
+def _bar_aggregates(rows: Column, last_by: str, count_name: str) -> list[Column]:
+    """Batch statistics over the rows where ``rows`` holds."""
+    n = F.count(F.when(rows, F.lit(1)))
+
+    def mean(c: str) -> Column:
+        return F.sum(F.when(rows, F.col(c).cast("decimal(18,6)"))).cast("double") / n
+
+    return [
+        n.alias(count_name),
+        mean("open").alias("mean_open"),
+        mean("high").alias("mean_high"),
+        mean("low").alias("mean_low"),
+        mean("close").alias("mean_close"),
+        whole_div(F.sum(F.when(rows, F.col("volume"))), n).alias("mean_volume"),
+        F.max_by(F.when(rows, F.col("timestamp")), F.when(rows, F.col(last_by))).alias("last_timestamp"),
+        F.max_by(F.when(rows, F.col("adj_close")), F.when(rows, F.col(last_by))).alias("last_close"),
+    ]
+
+
+def _rollup_aggregates(rows: Column, last_by: str, count_name: str) -> list[Column]:
+    """Rollup statistics over the statistics rows where ``rows`` holds."""
+    n = F.count(F.when(rows, F.lit(1)))
+
+    def mean(c: str) -> Column:
+        return F.sum(F.when(rows, F.col(c).cast(f"decimal(38,{MEAN_SCALE})"))).cast("double") / n
+
+    return [
+        n.alias(count_name),
+        *[mean(c).alias(c) for c in MEAN_COLUMNS],
+        whole_div(F.sum(F.when(rows, F.col("mean_volume"))), n).alias("mean_volume"),
+        F.max_by(F.when(rows, F.col("last_timestamp")), F.when(rows, F.col(last_by))).alias("last_timestamp"),
+        F.max_by(F.when(rows, F.col("last_close")), F.when(rows, F.col(last_by))).alias("last_close"),
+    ]
+
+
+def _with_previous_group(df: DataFrame, keys: Sequence[str], group: str, aggregates, last_by: str,
+                         count_name: str, extra: Sequence[Column]) -> DataFrame:
+    """Aggregate each ``(keys, group)`` and, in the same pass, the statistic of
+    ``group - 1`` as ``previous`` (0.0 for a key's first group).
+
+    Every row is counted in its own group and once more, as previous, in the
+    next group, so one shuffle yields both without a join.
+    """
+    from tickwise.functions.signal import aggregated_statistic
+
+    own = F.col("_shift") == 0
+    shifted = df.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_shift")).withColumn(
+        group, F.col(group) + F.col("_shift"))
+    # Count, four means and mean volume of the previous group; its last values are not needed.
+    prior = [a.alias(f"_prior_{i}") for i, a in enumerate(aggregates(~own, last_by, "_prior_count")[:6])]
+    out = shifted.groupBy(*keys, group).agg(*aggregates(own, last_by, count_name), *prior, *extra)
+    names = {"_prior_count": "_prior_0", "mean_open": "_prior_1", "mean_high": "_prior_2", "mean_low": "_prior_3",
+             "mean_close": "_prior_4", "mean_volume": "_prior_5"}
+    previous = F.when(F.col(names["_prior_count"]) > 0, aggregated_statistic(
+        F.col(names["mean_volume"]), F.col(names["mean_high"]), F.col(names["mean_low"]),
+        F.col(names["mean_open"]), F.col(names["mean_close"]))).otherwise(F.lit(0.0))
+    return out.filter(F.col(count_name) > 0).withColumn("previous", previous).drop(
+        *[f"_prior_{i}" for i in range(6)])
+
+
 def summarise_bars(bars: DataFrame, keys: Sequence[str], group: str, last_by: str,
-                   count_name: str = "bar_count", extra: Sequence[Column] = ()) -> DataFrame:
+                   count_name: str = "bar_count", extra: Sequence[Column] = (),
+                   previous: bool = False) -> DataFrame:
     """Statistics of each ``(keys, group)``: bar count, mean open, high, low and
     close, mean volume truncated to a whole number, and the timestamp and
     adjusted close of the bar that is last by ``last_by``.
 
     ``bars`` has ``timestamp, open, high, low, close, volume, adj_close`` with
-    the adjusted close already filled. Means come from exact decimal sums.
-    ``extra`` adds further aggregate columns to the same pass.
+    the adjusted close already filled. Means come from exact decimal sums, so
+    they do not depend on how rows are split across tasks. ``extra`` adds
+    further aggregate columns to the same pass. With ``previous``, ``group``
+    is a dense whole number and the result also has ``previous``, the
+    statistic of the key's preceding group.
     """
-    return bars.groupBy(*keys, group).agg(
-        F.count(F.lit(1)).alias(count_name),
-        exact_mean(F.col("open"), PRICE_SCALE).alias("mean_open"),
-        exact_mean(F.col("high"), PRICE_SCALE).alias("mean_high"),
-        exact_mean(F.col("low"), PRICE_SCALE).alias("mean_low"),
-        exact_mean(F.col("close"), PRICE_SCALE).alias("mean_close"),
-        truncated_mean(F.col("volume")).alias("mean_volume"),
-        F.max_by("timestamp", last_by).alias("last_timestamp"),
-        F.max_by("adj_close", last_by).alias("last_close"),
-        *extra,
-    )
+    if previous:
+        return _with_previous_group(bars, keys, group, _bar_aggregates, last_by, count_name, extra)
+    return bars.groupBy(*keys, group).agg(*_bar_aggregates(F.lit(True), last_by, count_name), *extra)
 
 
 def roll_up(summaries: DataFrame, keys: Sequence[str], group: str, last_by: str,
-            count_name: str = "batch_count") -> DataFrame:
+            count_name: str = "batch_count", previous: bool = False) -> DataFrame:
     """Roll statistics rows up per ``(keys, group)``: unweighted means of the
     means (a short batch weighs as much as a full one), the whole mean volumes
     summed and divided by the row count, and the last values of the row that
-    is last by ``last_by``."""
-    return summaries.groupBy(*keys, group).agg(
-        F.count(F.lit(1)).alias(count_name),
-        *[exact_mean(F.col(c), MEAN_SCALE).alias(c) for c in MEAN_COLUMNS],
-        truncated_mean(F.col("mean_volume")).alias("mean_volume"),
-        F.max_by("last_timestamp", last_by).alias("last_timestamp"),
-        F.max_by("last_close", last_by).alias("last_close"),
-    )
+    is last by ``last_by``. ``previous`` as in :func:`summarise_bars`."""
+    if previous:
+        return _with_previous_group(summaries, keys, group, _rollup_aggregates, last_by, count_name, ())
+    return summaries.groupBy(*keys, group).agg(*_rollup_aggregates(F.lit(True), last_by, count_name))
 
 
 def week_start(date: Column) -> Column:

@@ -31,6 +31,8 @@ _SIZE = "_size"
 _OFFSET = "_offset"
 _CHUNK_MAX = "_chunk_max"
 _EARLIER = "_earlier"
+_SHIFT = "_shift"
+_PRIOR = "_prior"
 
 
 def position_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], chunk: Column,
@@ -74,16 +76,29 @@ def attach_previous(df: DataFrame, keys: Sequence[str], index: str, value: str,
     """Add ``name``: ``value`` of the row with the same ``keys`` and ``index - 1``
     (``default`` when there is none).
 
-    ``index`` must be dense per key (0, 1, 2, ...). This is the batch form of a
-    ``lag`` without a per-key window: an equi-join on ``(keys, index)``, which
-    hashes on the fine-grained index and so never gathers a key in one task.
+    ``index`` must be dense per key (0, 1, 2, ...). Each row is sent twice:
+    to its own index, and with only its value to the next index. A window over
+    each ``(keys, index)`` then sees at most two rows and pairs them. This is
+    a ``lag`` in one shuffle on the fine-grained index, so no key gathers in
+    one task, and the input is computed once (a self-join would compute it
+    twice, because each side prunes it differently).
     """
     keys = list(keys)
-    prior = df.select(*keys, (F.col(index) + 1).alias(index), F.col(value).alias(name))
-    joined = df.join(prior, on=[*keys, index], how="left")
-    if default is None:
-        return joined
-    return joined.withColumn(name, F.coalesce(F.col(name), F.lit(default)))
+    others = [c for c in df.columns if c not in keys and c != index]
+    own = F.col(_SHIFT) == 0
+    both = df.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias(_SHIFT))
+    moved = both.select(
+        *keys,
+        (F.col(index) + F.col(_SHIFT)).alias(index),
+        *[F.when(own, F.col(c)).alias(c) for c in others],
+        F.when(~own, F.col(value)).alias(_PRIOR),
+        _SHIFT,
+    )
+    pair = Window.partitionBy(*keys, index)
+    paired = moved.withColumn(name, F.max(_PRIOR).over(pair)).filter(own).drop(_SHIFT, _PRIOR)
+    if default is not None:
+        paired = paired.withColumn(name, F.coalesce(F.col(name), F.lit(default)))
+    return paired.select(*df.columns, name)
 
 
 def seq_chunk(seq: Column, width: int) -> Column:

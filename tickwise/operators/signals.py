@@ -33,12 +33,13 @@ def with_signals(stats: DataFrame, keys: Sequence[str], index: str,
     """Add ``statistic``, ``previous`` (the statistic at ``index - 1`` of the same
     keys, 0.0 for the first), ``delta_percentage`` and ``position``.
 
-    ``index`` is dense per key. The previous statistic comes from an
-    equi-join on ``(keys, index - 1)`` rather than a per-key window, so a key
-    with most of the rows is still spread over many tasks.
+    ``index`` is dense per key. A ``previous`` column already present (from a
+    summary that carried it) is used as it is; otherwise it is paired by
+    :func:`attach_previous`, which never gathers a key in one task.
     """
     scored = with_statistic(stats)
-    scored = attach_previous(scored, keys, index, "statistic", "previous", 0.0)
+    if "previous" not in scored.columns:
+        scored = attach_previous(scored, keys, index, "statistic", "previous", 0.0)
     scored = scored.withColumn(
         "delta_percentage", delta_percentage(F.col("statistic"), F.col("previous"), F.col("mean_volume"))
     )

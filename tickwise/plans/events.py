@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.signal import DEFAULT_THRESHOLD
 from tickwise.plans.history import price_signals_from_history
-from tickwise.session import read_table
+from tickwise.session import read_table, store
 
 
 def daily_bars_from_events(events: DataFrame) -> DataFrame:
@@ -48,5 +48,7 @@ def events_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_signals_from_events(spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Five-bar signals at threshold 0.01 over the bars built from events."""
-    return price_signals_from_history(events_daily_bars(spark, folder), threshold=threshold)
+    """Five-bar signals at threshold 0.01 over the bars built from events. The
+    bars are stored once, since the ordering pass reads them twice."""
+    bars = store(events_daily_bars(spark, folder), "event-bars")
+    return price_signals_from_history(bars, threshold=threshold)

@@ -10,7 +10,7 @@ from tickwise.functions.signal import DEFAULT_THRESHOLD
 from tickwise.operators.batches import BARS_PER_BATCH, assign_batches, summarise_bars
 from tickwise.operators.ordering import text_chunk
 from tickwise.operators.signals import with_signals
-from tickwise.session import read_table
+from tickwise.session import read_table, store
 from tickwise.sources.price_files import (
     bar_messages_from_lines,
     classify_lines,
@@ -82,11 +82,12 @@ def file_ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
 def file_signals_from_lines(price_lines: DataFrame, size: int = BARS_PER_BATCH,
                             threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Price files to bars, five-bar statistics per symbol in date order (then
-    line number), and signals, in one batch plan."""
-    bars = parse_lines(price_lines)
+    line number), and signals. The parsed bars are stored once, since the
+    ordering pass reads them twice."""
+    bars = store(parse_lines(price_lines), "parsed-bars")
     batched = assign_batches(bars, ["symbol"], [F.col("timestamp"), F.col("line_no")],
                              text_chunk(F.col("timestamp")), size)
-    stats = summarise_bars(batched, ["symbol"], "batch_id", "position")
+    stats = summarise_bars(batched, ["symbol"], "batch_id", "position", previous=True)
     signals = with_signals(stats, ["symbol"], "batch_id", threshold)
     return signals.select("symbol", "batch_id", "last_timestamp", "last_close", "mean_volume", "statistic",
                           "delta_percentage", "position")

@@ -51,18 +51,20 @@ def batched_history(bars: DataFrame, size: int = BARS_PER_BATCH, chunk_width: in
 
 
 def batch_statistics_from_history(bars: DataFrame, size: int = BARS_PER_BATCH,
-                                  chunk_width: int | None = None) -> DataFrame:
+                                  chunk_width: int | None = None, previous: bool = False) -> DataFrame:
     """Per symbol and batch: bar count, mean prices, truncated mean volume, and
-    the date and adjusted close of the last-arrived bar."""
+    the date and adjusted close of the last-arrived bar (with ``previous``,
+    also the statistic of the batch before)."""
     batched = batched_history(bars, size, chunk_width)
-    return summarise_bars(batched, ["symbol"], "batch_id", "position").select(*BATCH_STAT_COLUMNS)
+    stats = summarise_bars(batched, ["symbol"], "batch_id", "position", previous=previous)
+    return stats.select(*BATCH_STAT_COLUMNS, *(["previous"] if previous else []))
 
 
 def price_signals_from_history(bars: DataFrame, size: int = BARS_PER_BATCH,
                                threshold: float = DEFAULT_THRESHOLD, chunk_width: int | None = None) -> DataFrame:
     """Per symbol and batch: the statistic, its change from the previous batch
     and the buy / sell / hold position."""
-    stats = batch_statistics_from_history(bars, size, chunk_width)
+    stats = batch_statistics_from_history(bars, size, chunk_width, previous=True)
     return with_signals(stats, ["symbol"], "batch_id", threshold).select("symbol", "batch_id", *SIGNAL_OUTPUT)
 
 
@@ -255,7 +257,7 @@ def rollup_signals_from_history(bars: DataFrame, size: int = BARS_PER_BATCH, per
     much as a full one."""
     stats = batch_statistics_from_history(bars, size).withColumn(
         "rollup_id", F.call_function("div", F.col("batch_id"), F.lit(int(per_rollup))))
-    rolled = roll_up(stats, ["symbol"], "rollup_id", "batch_id")
+    rolled = roll_up(stats, ["symbol"], "rollup_id", "batch_id", previous=True)
     signals = with_signals(rolled, ["symbol"], "rollup_id", threshold)
     return signals.select("symbol", "rollup_id", *SIGNAL_OUTPUT)
 

@@ -15,7 +15,7 @@ from tickwise.functions.signal import DEFAULT_THRESHOLD
 from tickwise.operators.batches import BARS_PER_BATCH, assign_batches, summarise_bars
 from tickwise.operators.ordering import max_before, seq_chunk
 from tickwise.operators.signals import with_signals
-from tickwise.session import read_table
+from tickwise.session import read_table, store
 from tickwise.sources import messages as msg
 from tickwise.sources.topics import BAR_TOPIC_PATTERN, subscribe_pattern
 
@@ -38,6 +38,13 @@ def decode_bar_messages(spark: SparkSession, folder: str) -> DataFrame:
     return msg.decode_bar_messages(price_topics(spark, folder))
 
 
+def stored_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded bars written once to the shared folder, for the steps that
+    order them: those read their input twice, and re-parsing every message
+    for the second read would double the most expensive work."""
+    return store(decode_bar_messages(spark, folder), "decoded-bars")
+
+
 def reject_bar_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Bar messages of the bar topics that cannot be decoded, with the reason."""
     return msg.reject_bar_messages(price_topics(spark, folder))
@@ -78,7 +85,7 @@ def approx_symbols_per_topic(spark: SparkSession, folder: str, relative_error: f
 
 def late_bar_report(spark: SparkSession, folder: str) -> DataFrame:
     """Bars that arrive after a bar of the same symbol with a later date."""
-    bars = decode_bar_messages(spark, folder)
+    bars = stored_bars(spark, folder)
     order = [F.col(c) for c in msg.ARRIVAL_ORDER]
     marked = max_before(bars, ["symbol"], order, msg.message_chunk(), "timestamp", "max_earlier")
     late = marked.filter(F.col("timestamp") < F.col("max_earlier"))
@@ -99,10 +106,9 @@ def repeated_bar_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def zero_filled_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted bars in which some value was non-number text read as zero."""
-    accepted = msg.classify_bar_messages(price_topics(spark, folder)).filter(F.col("reason").isNull())
-    marked = accepted.select("topic", "partition", "offset", F.col("key").cast("string").alias("symbol"),
-                             msg.zero_filled_fields(F.col("parsed")).alias("zero_fields"))
-    return marked.filter(F.size("zero_fields") > 0)
+    classified = msg.classify_bar_messages(price_topics(spark, folder))
+    marked = classified.filter(F.col("reason").isNull() & (F.size("zero_fields") > 0))
+    return marked.select("topic", "partition", "offset", F.col("key").cast("string").alias("symbol"), "zero_fields")
 
 
 def bars_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +127,7 @@ def bars_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
 def partition_batch_statistics(spark: SparkSession, folder: str, size: int = BARS_PER_BATCH) -> DataFrame:
     """The original grouping: batches per topic partition in offset order,
     blending whatever symbols share a partition under the last key."""
-    bars = decode_bar_messages(spark, folder)
+    bars = stored_bars(spark, folder)
     batched = assign_batches(bars, ["topic", "partition"], [F.col("offset")], seq_chunk(F.col("offset"), OFFSET_CHUNK),
                              size)
     stats = summarise_bars(batched, ["topic", "partition"], "batch_id", "position",
@@ -131,25 +137,26 @@ def partition_batch_statistics(spark: SparkSession, folder: str, size: int = BAR
 
 
 def bar_statistics_from_bars(bars: DataFrame, size: int = BARS_PER_BATCH,
-                             chunk_seconds: int = msg.MESSAGE_CHUNK_SECONDS) -> DataFrame:
+                             chunk_seconds: int = msg.MESSAGE_CHUNK_SECONDS, previous: bool = False) -> DataFrame:
     """Per symbol, every ``size`` decoded bars in arrival order: statistics and
-    the JSON statistics message (``value``)."""
+    the JSON statistics message (``value``); with ``previous``, also the
+    statistic of the batch before."""
     order = [F.col(c) for c in msg.ARRIVAL_ORDER]
     batched = assign_batches(bars, ["symbol"], order, msg.message_chunk(chunk_seconds), size)
-    stats = summarise_bars(batched, ["symbol"], "batch_id", "position")
+    stats = summarise_bars(batched, ["symbol"], "batch_id", "position", previous=previous)
     value = encode_stat_json(F.col("last_timestamp"), F.col("mean_high"), F.col("mean_low"), F.col("mean_open"),
                              F.col("mean_close"), F.col("mean_volume"), F.col("last_close"))
-    return stats.select(*STAT_OUTPUT, value.alias("value"))
+    return stats.select(*STAT_OUTPUT, value.alias("value"), *(["previous"] if previous else []))
 
 
 def bar_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Five-bar statistics messages per symbol from the bar topics (batch form)."""
-    return bar_statistics_from_bars(decode_bar_messages(spark, folder))
+    return bar_statistics_from_bars(stored_bars(spark, folder))
 
 
 def topic_signals(spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Statistics and signal stages in one batch over stored bar messages."""
-    stats = bar_statistics(spark, folder)
+    stats = bar_statistics_from_bars(stored_bars(spark, folder), previous=True)
     signals = with_signals(stats, ["symbol"], "batch_id", threshold)
     return signals.select("symbol", "batch_id", "last_timestamp", "last_close", "statistic", "delta_percentage",
                           "position")
@@ -167,7 +174,7 @@ def bar_statistics_job(spark: SparkSession, folder: str, pattern: str = BAR_TOPI
     messages = price_topics(spark, folder, pattern)
     out = run_folder(spark, "bar-statistics")
     msg.reject_bar_messages(messages).write.mode("overwrite").parquet(f"{out}/quarantine")
-    stats = bar_statistics_from_bars(msg.decode_bar_messages(messages))
+    stats = bar_statistics_from_bars(store(msg.decode_bar_messages(messages), "decoded-bars"))
     as_statistics_topic(stats).write.mode("overwrite").parquet(f"{out}/statistics")
     published = spark.read.parquet(f"{out}/statistics")
     return published.select(*STAT_OUTPUT, F.col("value").cast("string").alias("value"))

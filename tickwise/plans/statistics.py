@@ -14,7 +14,7 @@ from tickwise.functions.signal import DEFAULT_THRESHOLD
 from tickwise.operators.batches import BATCHES_PER_ROLLUP, roll_up
 from tickwise.operators.ordering import attach_previous, position_within
 from tickwise.operators.signals import with_signal_line, with_signals, with_statistic
-from tickwise.session import read_table, run_folder
+from tickwise.session import read_table, run_folder, store
 from tickwise.sources import messages as msg
 from tickwise.sources.topics import STATS_TOPIC, subscribe_topic
 
@@ -41,6 +41,12 @@ def decode_stat_messages(spark: SparkSession, folder: str) -> DataFrame:
     return msg.decode_stat_messages(stats_topic(spark, folder))
 
 
+def stored_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded statistics rows written once to the shared folder, for the
+    steps that order them (which read their input twice)."""
+    return store(decode_stat_messages(spark, folder), "decoded-statistics")
+
+
 def reject_stat_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics messages that cannot be decoded, with the reason."""
     return msg.reject_stat_messages(stats_topic(spark, folder))
@@ -67,20 +73,20 @@ def signals_from_statistics(stats: DataFrame, threshold: float = DEFAULT_THRESHO
 
 def previous_statistic(spark: SparkSession, folder: str) -> DataFrame:
     """Every statistics message with the statistic of the symbol's preceding one."""
-    ranked = with_statistic(ranked_statistics(decode_stat_messages(spark, folder)))
+    ranked = with_statistic(ranked_statistics(stored_statistics(spark, folder)))
     return attach_previous(ranked, ["symbol"], "rollup_id", "statistic").select(
         "symbol", "rollup_id", "statistic", "previous")
 
 
 def delta_percentage(spark: SparkSession, folder: str) -> DataFrame:
     """The change of the statistic scaled by the current mean volume."""
-    signals = with_signals(ranked_statistics(decode_stat_messages(spark, folder)), ["symbol"], "rollup_id")
+    signals = with_signals(ranked_statistics(stored_statistics(spark, folder)), ["symbol"], "rollup_id")
     return signals.select("symbol", "rollup_id", "mean_volume", "delta_percentage")
 
 
 def signal_job(spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Signals per symbol and statistics message (batch form of the consumer)."""
-    return signals_from_statistics(decode_stat_messages(spark, folder), threshold)
+    return signals_from_statistics(stored_statistics(spark, folder), threshold)
 
 
 def format_signal_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,24 +108,27 @@ def write_signal_lines(spark: SparkSession, folder: str) -> DataFrame:
     return signals
 
 
-def rollup_statistics_from(stats: DataFrame, per_rollup: int = BATCHES_PER_ROLLUP) -> DataFrame:
+def rollup_statistics_from(stats: DataFrame, per_rollup: int = BATCHES_PER_ROLLUP,
+                           previous: bool = False) -> DataFrame:
     """Consecutive statistics messages of a symbol rolled up ``per_rollup`` at
-    a time, averaged unweighted."""
+    a time, averaged unweighted; with ``previous``, also the statistic of the
+    rollup before."""
     ranked = ranked_statistics(stats, name="position").withColumn(
         "rollup_id", F.call_function("div", F.col("position"), F.lit(int(per_rollup))))
-    rolled = roll_up(ranked, ["symbol"], "rollup_id", "position", "message_count")
+    rolled = roll_up(ranked, ["symbol"], "rollup_id", "position", "message_count", previous=previous)
     return rolled.select("symbol", "rollup_id", "message_count", "mean_open", "mean_high", "mean_low", "mean_close",
-                         "mean_volume", "last_timestamp", "last_close")
+                         "mean_volume", "last_timestamp", "last_close", *(["previous"] if previous else []))
 
 
 def rollup_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics messages rolled up four at a time per symbol."""
-    return rollup_statistics_from(decode_stat_messages(spark, folder))
+    return rollup_statistics_from(stored_statistics(spark, folder))
 
 
 def rollup_signal_job(spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Signals from statistics messages rolled up four at a time per symbol."""
-    signals = with_signals(rollup_statistics(spark, folder), ["symbol"], "rollup_id", threshold)
+    rolled = rollup_statistics_from(stored_statistics(spark, folder), previous=True)
+    signals = with_signals(rolled, ["symbol"], "rollup_id", threshold)
     return signals.select("symbol", "rollup_id", *SIGNAL_OUTPUT)
 
 
@@ -127,7 +136,7 @@ def single_state_signals(spark: SparkSession, folder: str, label: str = "all",
                          threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The original consumer exactly: one running state across every message
     of the topic, keys ignored, each line labelled with the caller's symbol."""
-    ranked = ranked_statistics(decode_stat_messages(spark, folder), keys=[], name="seq_no")
+    ranked = ranked_statistics(stored_statistics(spark, folder), keys=[], name="seq_no")
     signals = with_signals(ranked, [], "seq_no", threshold)
     return signals.select("seq_no", F.lit(label).alias("symbol"), *SIGNAL_OUTPUT)
 

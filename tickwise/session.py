@@ -43,3 +43,28 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared folder for one run of ``job``."""
     return os.path.join(shared_folder(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the shared folder
+    and read it back.
+
+    Steps that read their input more than once (the two-level ordering
+    passes) then scan the stored columns instead of recomputing the rows, and
+    a lost executor recomputes from the table rather than from the raw input.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow batch input over the cluster's cores before CPU-heavy
+    row work (parsing JSON or text). An input already split wider than the
+    cluster's parallelism, and any stream, is returned as it is, so large
+    inputs never pay for an extra shuffle."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

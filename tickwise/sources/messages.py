@@ -22,6 +22,7 @@ from tickwise.functions.codec import (
 )
 from tickwise.functions.numbers import is_number_text, price_from_text, whole_from_text
 from tickwise.operators.ordering import time_chunk
+from tickwise.session import spread
 
 BAR_REQUIRED = ["timestamp", "open", "high", "low", "close", "volume"]
 STAT_REQUIRED = ["lastTimestamp", "meanHigh", "meanLow", "meanOpen", "meanClose", "meanVolume", "lastClose"]
@@ -40,11 +41,27 @@ def _any_null(parsed: Column, fields: list[str]) -> Column:
     return cond
 
 
+def _once(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
+    """Add ``fields`` computed from the parsed message, parsing it once.
+
+    The optimizer pushes filters below projections by inlining column
+    definitions, which would parse each message again for every field a filter
+    reads. So the fields are computed in a plain projection (compiled, with
+    the parse shared by all fields), then passed through a one-row generator,
+    whose output later filters cannot be pushed beneath.
+    """
+    computed = df.select("*", *[c.alias(f"_{name}") for name, c in fields.items()])
+    carried = F.explode(F.array(F.struct(*[f"_{name}" for name in fields]))).alias("_fields")
+    passed = computed.select(*df.columns, carried)
+    return passed.select(*df.columns, *[F.col(f"_fields._{name}").alias(name) for name in fields])
+
+
 def classify_bar_messages(messages: DataFrame) -> DataFrame:
-    """Add ``value_text``, ``parsed`` (text fields) and ``reason`` (null when accepted)."""
+    """Add ``value_text``, ``reason`` (null when accepted), the typed bar
+    fields and ``zero_fields``, parsing each payload once."""
     value_text = F.col("value").cast("string")
-    parsed = parse_text_fields(value_text, BAR_TEXT_SCHEMA)
-    with_parsed = messages.withColumn("value_text", value_text).withColumn("parsed", parsed)
+    parsed_df = spread(messages).withColumn("value_text", value_text).withColumn(
+        "parsed", parse_text_fields(F.col("value_text"), BAR_TEXT_SCHEMA))
     p = F.col("parsed")
     reason = (
         F.when(F.col("value").isNull(), F.lit("no value"))
@@ -52,25 +69,30 @@ def classify_bar_messages(messages: DataFrame) -> DataFrame:
         .when(_any_null(p, BAR_REQUIRED), F.lit("missing field"))
         .when(F.col("key").isNull(), F.lit("no key"))
     )
-    return with_parsed.withColumn("reason", reason)
+    close = price_from_text(p.getField("close"))
+    adj_close = F.when(p.getField("lastClose").isNull(), close).otherwise(price_from_text(p.getField("lastClose")))
+    fields = {
+        "reason": reason,
+        "bar_timestamp": p.getField("timestamp"),
+        "open": price_from_text(p.getField("open")),
+        "high": price_from_text(p.getField("high")),
+        "low": price_from_text(p.getField("low")),
+        "close": close,
+        "volume": whole_from_text(p.getField("volume")),
+        "adj_close": adj_close,
+        "zero_fields": zero_filled_fields(p),
+    }
+    return _once(parsed_df, fields).drop("parsed")
 
 
 def decode_bar_messages(messages: DataFrame) -> DataFrame:
     """Typed bars from accepted bar messages, one per message, repeats kept."""
-    p = F.col("parsed")
-    close = price_from_text(p.getField("close"))
-    adj_close = F.when(p.getField("lastClose").isNull(), close).otherwise(price_from_text(p.getField("lastClose")))
     return classify_bar_messages(messages).filter(F.col("reason").isNull()).select(
         "topic", "partition", "offset",
         F.col("timestamp").alias("timestamp_sent"),
         F.col("key").cast("string").alias("symbol"),
-        p.getField("timestamp").alias("timestamp"),
-        price_from_text(p.getField("open")).alias("open"),
-        price_from_text(p.getField("high")).alias("high"),
-        price_from_text(p.getField("low")).alias("low"),
-        close.alias("close"),
-        whole_from_text(p.getField("volume")).alias("volume"),
-        adj_close.alias("adj_close"),
+        F.col("bar_timestamp").alias("timestamp"),
+        "open", "high", "low", "close", "volume", "adj_close",
     )
 
 
@@ -92,34 +114,38 @@ def reject_bar_messages(messages: DataFrame) -> DataFrame:
 
 
 def classify_stat_messages(messages: DataFrame) -> DataFrame:
-    """Add ``value_text``, ``parsed`` and ``reason`` for statistics messages."""
+    """Add ``value_text``, ``reason`` and the typed statistics fields,
+    parsing each payload once."""
     value_text = F.col("value").cast("string")
-    parsed = parse_text_fields(value_text, STAT_TEXT_SCHEMA)
-    with_parsed = messages.withColumn("value_text", value_text).withColumn("parsed", parsed)
+    parsed_df = spread(messages).withColumn("value_text", value_text).withColumn(
+        "parsed", parse_text_fields(F.col("value_text"), STAT_TEXT_SCHEMA))
     p = F.col("parsed")
     reason = (
         F.when(F.col("value").isNull() | ~is_json_object(F.col("value_text"), p), F.lit("bad json"))
         .when(_any_null(p, STAT_REQUIRED), F.lit("missing field"))
         .when(F.col("key").isNull(), F.lit("no key"))
     )
-    return with_parsed.withColumn("reason", reason)
+    fields = {
+        "reason": reason,
+        "last_timestamp": p.getField("lastTimestamp"),
+        "mean_high": price_from_text(p.getField("meanHigh")),
+        "mean_low": price_from_text(p.getField("meanLow")),
+        "mean_open": price_from_text(p.getField("meanOpen")),
+        "mean_close": price_from_text(p.getField("meanClose")),
+        "mean_volume": whole_from_text(p.getField("meanVolume")),
+        "last_close": price_from_text(p.getField("lastClose")),
+    }
+    return _once(parsed_df, fields).drop("parsed")
 
 
 def decode_stat_messages(messages: DataFrame) -> DataFrame:
     """Typed statistics rows from accepted messages; the mean volume is read
     as a whole number truncated toward zero."""
-    p = F.col("parsed")
     return classify_stat_messages(messages).filter(F.col("reason").isNull()).select(
         "partition", "offset",
         F.col("timestamp").alias("timestamp_sent"),
         F.col("key").cast("string").alias("symbol"),
-        p.getField("lastTimestamp").alias("last_timestamp"),
-        price_from_text(p.getField("meanHigh")).alias("mean_high"),
-        price_from_text(p.getField("meanLow")).alias("mean_low"),
-        price_from_text(p.getField("meanOpen")).alias("mean_open"),
-        price_from_text(p.getField("meanClose")).alias("mean_close"),
-        whole_from_text(p.getField("meanVolume")).alias("mean_volume"),
-        price_from_text(p.getField("lastClose")).alias("last_close"),
+        "last_timestamp", "mean_high", "mean_low", "mean_open", "mean_close", "mean_volume", "last_close",
     )
 
 
