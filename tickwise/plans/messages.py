@@ -178,3 +178,15 @@ def bar_statistics_job(spark: SparkSession, folder: str, pattern: str = BAR_TOPI
     as_statistics_topic(stats).write.mode("overwrite").parquet(f"{out}/statistics")
     published = spark.read.parquet(f"{out}/statistics")
     return published.select(*STAT_OUTPUT, F.col("value").cast("string").alias("value"))
+
+
+def reject_reasons_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined bar messages counted per topic and reason, with the
+    share of the topic's messages they make up: a data-quality view that
+    shows which feed breaks and how."""
+    classified = msg.classify_bar_messages(price_topics(spark, folder))
+    per_topic = classified.groupBy("topic", "reason").agg(F.count(F.lit(1)).alias("messages"))
+    totals = per_topic.groupBy("topic").agg(F.sum("messages").alias("topic_messages"))
+    rejects = per_topic.filter(F.col("reason").isNotNull()).join(totals, "topic")
+    return rejects.select("topic", "reason", "messages",
+                          (F.col("messages") / F.col("topic_messages")).alias("share"))

@@ -83,3 +83,33 @@ def as_topic_rows(df: DataFrame, topic: str, key: Column, value: Column, partiti
 def kafka_sink_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
     """Options for ``df.write.format("kafka")`` or ``writeStream.format("kafka")``."""
     return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
+
+
+def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, pattern: str | None = None,
+                      topic: str | None = None, max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """A live topic stream in the same column layout as a stored topic table.
+    Needs Spark's Kafka connector on the classpath."""
+    options = kafka_source_options(bootstrap_servers, pattern, topic, max_offsets_per_trigger)
+    return spark.readStream.format("kafka").options(**options).load()
+
+
+def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish ``key`` and ``value`` columns to a Kafka topic (batch write)."""
+    df.select("key", "value").write.format("kafka").options(**kafka_sink_options(bootstrap_servers, topic)).save()
+
+
+def write_topic_table(df: DataFrame, path: str, topic: str, key: Column, value: Column,
+                      partitions: int, order: list[str] | None = None) -> None:
+    """Append messages to a stored topic table: one file set per call, with a
+    key always in the same partition and, within a partition, rows written in
+    ``order`` (for example a file's line order)."""
+    rows = df.withColumns({
+        "key": key.cast("binary"),
+        "value": value.cast("binary"),
+        "topic": F.lit(topic),
+        "partition": F.pmod(F.xxhash64(key), F.lit(int(partitions))).cast("int"),
+    })
+    rows = rows.repartition(int(partitions), "partition")
+    if order:
+        rows = rows.sortWithinPartitions("partition", *order)
+    rows.write.mode("append").parquet(path)
