@@ -17,12 +17,14 @@ from tickwise.operators.ordering import max_before, seq_chunk
 from tickwise.operators.signals import with_signals
 from tickwise.session import read_table, store
 from tickwise.sources import messages as msg
-from tickwise.sources.topics import BAR_TOPIC_PATTERN, subscribe_pattern
+from tickwise.sources.topics import BAR_TOPIC_PATTERN, STATS_TOPIC, subscribe_pattern, write_topic_table
 
 STAT_OUTPUT = ["symbol", "batch_id", "bar_count", "last_timestamp", "mean_open", "mean_high", "mean_low",
                "mean_close", "mean_volume", "last_close"]
 # Width, in offsets, of one ordering chunk within a topic partition.
 OFFSET_CHUNK = 1 << 20
+# Partitions of the statistics topic table.
+TOPIC_PARTITIONS = 8
 
 
 def bar_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,13 +171,13 @@ def bar_statistics_job(spark: SparkSession, folder: str, pattern: str = BAR_TOPI
     statistics topic table keyed by symbol. Returns the published rows. The
     checkpointed streaming form is :func:`tickwise.streaming.jobs.start_bar_statistics_job`."""
     from tickwise.session import run_folder
-    from tickwise.streaming.jobs import as_statistics_topic
 
     messages = price_topics(spark, folder, pattern)
     out = run_folder(spark, "bar-statistics")
     msg.reject_bar_messages(messages).write.mode("overwrite").parquet(f"{out}/quarantine")
     stats = bar_statistics_from_bars(store(msg.decode_bar_messages(messages), "decoded-bars"))
-    as_statistics_topic(stats).write.mode("overwrite").parquet(f"{out}/statistics")
+    write_topic_table(stats, f"{out}/statistics", STATS_TOPIC, F.col("symbol"), F.col("value"), TOPIC_PARTITIONS,
+                      order=["symbol", "batch_id"], mode="overwrite")
     published = spark.read.parquet(f"{out}/statistics")
     return published.select(*STAT_OUTPUT, F.col("value").cast("string").alias("value"))
 

@@ -69,15 +69,16 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def as_topic_rows(df: DataFrame, topic: str, key: Column, value: Column, partitions: int) -> DataFrame:
-    """Shape rows as messages of ``topic``: UTF-8 key and value, and a
-    partition chosen from the key, so a key always lands in one partition."""
-    return df.select(
-        key.cast("binary").alias("key"),
-        value.cast("binary").alias("value"),
-        F.lit(topic).alias("topic"),
-        F.pmod(F.xxhash64(key), F.lit(int(partitions))).cast("int").alias("partition"),
-    )
+def with_topic_columns(df: DataFrame, topic: str, key: Column, value: Column, partitions: int) -> DataFrame:
+    """Add the message columns of ``topic``: UTF-8 ``key`` and ``value`` and a
+    ``partition`` chosen from the key, so a key always lands in one partition.
+    Other columns stay, for writers that order by them."""
+    return df.withColumns({
+        "key": key.cast("binary"),
+        "value": value.cast("binary"),
+        "topic": F.lit(topic),
+        "partition": F.pmod(F.xxhash64(key.cast("string")), F.lit(int(partitions))).cast("int"),
+    })
 
 
 def kafka_sink_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
@@ -98,18 +99,12 @@ def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
     df.select("key", "value").write.format("kafka").options(**kafka_sink_options(bootstrap_servers, topic)).save()
 
 
-def write_topic_table(df: DataFrame, path: str, topic: str, key: Column, value: Column,
-                      partitions: int, order: list[str] | None = None) -> None:
-    """Append messages to a stored topic table: one file set per call, with a
-    key always in the same partition and, within a partition, rows written in
-    ``order`` (for example a file's line order)."""
-    rows = df.withColumns({
-        "key": key.cast("binary"),
-        "value": value.cast("binary"),
-        "topic": F.lit(topic),
-        "partition": F.pmod(F.xxhash64(key), F.lit(int(partitions))).cast("int"),
-    })
-    rows = rows.repartition(int(partitions), "partition")
+def write_topic_table(df: DataFrame, path: str, topic: str, key: Column, value: Column, partitions: int,
+                      order: list[str] | None = None, mode: str = "append") -> None:
+    """Write messages to a stored topic table: a key always in the same
+    partition and, within a partition, rows written in ``order`` (for example
+    a file's line order)."""
+    rows = with_topic_columns(df, topic, key, value, partitions).repartition(int(partitions), "partition")
     if order:
         rows = rows.sortWithinPartitions("partition", *order)
-    rows.write.mode("append").parquet(path)
+    rows.write.mode(mode).parquet(path)

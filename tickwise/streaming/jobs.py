@@ -26,7 +26,14 @@ from tickwise.functions.numbers import exact_mean, truncated_mean
 from tickwise.sources import messages as msg
 from tickwise.sources.history import kept_bars
 from tickwise.sources.price_files import bar_messages_from_lines, reject_lines
-from tickwise.sources.topics import BAR_TOPIC_PATTERN, STATS_TOPIC, subscribe_pattern, subscribe_topic
+from tickwise.sources.topics import (
+    BAR_TOPIC_PATTERN,
+    STATS_TOPIC,
+    subscribe_pattern,
+    subscribe_topic,
+    with_topic_columns,
+    write_topic_table,
+)
 from tickwise.streaming.state import (
     BATCH_STATS_SCHEMA,
     OPEN_BATCH_STATE,
@@ -78,12 +85,7 @@ def as_statistics_topic(stats: DataFrame, topic: str = STATS_TOPIC, partitions:
     """Statistics rows as messages of the statistics topic: ``key`` (the
     symbol), ``value`` (the JSON message), ``topic`` and ``partition``, with
     the typed columns kept beside them for readers that want them."""
-    return stats.withColumns({
-        "key": F.col("symbol").cast("binary"),
-        "value": F.col("value").cast("binary"),
-        "topic": F.lit(topic),
-        "partition": F.pmod(F.xxhash64(F.col("symbol")), F.lit(int(partitions))).cast("int"),
-    })
+    return with_topic_columns(stats, topic, F.col("symbol"), F.col("value"), partitions)
 
 
 def start_bar_statistics_job(spark: SparkSession, messages: DataFrame, stats_table: str, quarantine: str,
@@ -175,13 +177,8 @@ def start_paced_ingest(spark: SparkSession, landing: str, topic_table: str, quar
 
     def write(batch: DataFrame, epoch: int) -> None:
         messages = bar_messages_from_lines(batch)
-        keyed = messages.withColumns({
-            "key": F.col("symbol").cast("binary"),
-            "topic": F.lit(topic),
-            "partition": F.pmod(F.xxhash64(F.col("symbol")), F.lit(int(partitions))).cast("int"),
-        })
-        ordered = keyed.repartition(int(partitions), "partition").sortWithinPartitions("file_path", "line_no")
-        ordered.write.mode("overwrite").parquet(os.path.join(topic_table, f"epoch={epoch}"))
+        write_topic_table(messages, os.path.join(topic_table, f"epoch={epoch}"), topic, F.col("symbol"),
+                          F.col("value"), partitions, order=["file_path", "line_no"], mode="overwrite")
         reject_lines(batch).write.mode("overwrite").parquet(os.path.join(quarantine, f"epoch={epoch}"))
 
     writer = (lines.writeStream.foreachBatch(write)
