@@ -131,3 +131,49 @@ def test_poll_rollups_skip_empty_triggers(spark, work):
     out = spark.read.schema(SIGNAL_SCHEMA).parquet(f"{work}/out").orderBy("rollup_id").collect()
     assert [(r.rollup_id, r.last_timestamp, r.mean_volume) for r in out] == [(0, "d2", 200), (1, "d5", 500)]
     assert out[1].delta_percentage == pytest.approx((500 * 1.5 - 200 * 1.5) / (100 * 500))
+
+
+def test_weekly_stream_emits_closed_weeks_like_the_batch(spark, work):
+    from datetime import date
+
+    from tickwise.plans.history import weekly_statistics_from_history
+
+    start = date(2015, 3, 2)
+    rows = []
+    for i in range(70):
+        for j, sym in enumerate(["m", "n"]):
+            d = start + timedelta(days=i)
+            rows.append((sym, 2 * i + j, f"{d:%Y-%m-%d}", 1.0 + i, 2.0 + i, 0.5 + i, 1.5 + i, 10 * i + j, 1.25 + i))
+    _write_slices(spark, rows, HISTORY_SCHEMA, f"{work}/history", 7)
+    stream = spark.readStream.schema(HISTORY_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{work}/history")
+    q = (jobs.weekly_statistics_stream(stream).writeStream.format("parquet").option("path", f"{work}/weekly")
+         .option("checkpointLocation", f"{work}/ckpt").outputMode("append").trigger(availableNow=True).start())
+    jobs.await_all([q])
+    streamed = spark.read.parquet(f"{work}/weekly")
+    batch = weekly_statistics_from_history(spark.createDataFrame(rows, HISTORY_SCHEMA))
+    cols = batch.columns
+    got, want = _rows(streamed, cols), _rows(batch, cols)
+    assert got and set(got) <= set(want)
+    last_day = start + timedelta(days=69)
+    watermark = last_day - timedelta(days=14)
+    closed_early = [r for r in want if r[1] + timedelta(days=7) <= watermark - timedelta(days=7)]
+    assert set(closed_early) <= set(got)
+    assert all(r[1] + timedelta(days=7) <= watermark for r in got)
+
+
+def test_per_trigger_statistics_group_each_trigger(spark, work):
+    rows = _bar_message_rows(n=80, seed=8)
+    rows = [r for r in rows if r[1].endswith(b"}")]
+    half = len(rows) // 2
+    _write_slices(spark, rows[:half], TOPIC_SCHEMA, f"{work}/bars", 1)
+    _write_slices(spark, rows[half:], TOPIC_SCHEMA, f"{work}/bars", 1)
+    stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{work}/bars")
+    bars = decode_bar_messages(stream.filter(F.lower("topic") == "prices"))
+    jobs.await_all([jobs.start_per_trigger_statistics(spark, bars, f"{work}/stats", f"{work}/ckpt")])
+    got = spark.read.parquet(f"{work}/stats")
+    for trigger, part in enumerate([rows[:half], rows[half:]]):
+        expected = {}
+        for key, _, _, _, _, _ in part:
+            expected[key.decode()] = expected.get(key.decode(), 0) + 1
+        counts = {r.symbol: r.bar_count for r in got.filter(F.col("trigger_id") == trigger).collect()}
+        assert counts == expected

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 
 def _versions(spark: SparkSession, table: str) -> list[int]:
+    """Complete versions of the table, listed through the cluster's file system."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

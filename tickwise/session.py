@@ -24,19 +24,20 @@ def shared_folder(spark: SparkSession) -> str:
     because a machine-local folder would not survive the loss of an executor.
     """
     folder = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not folder:
-        checkpoint = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if checkpoint.isDefined():
-            folder = checkpoint.get()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            f"set {CHECKPOINT_SETTING} to a shared folder before running jobs that keep state"
-        )
+    try:
+        context = spark.sparkContext
+    except Exception as missing:  # a remote session has no local context to ask
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a shared folder") from missing
+    checkpoint = context._jsc.sc().getCheckpointDir()
+    if checkpoint.isDefined():
+        return checkpoint.get()
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a shared folder before running jobs that keep state")
     folder = tempfile.mkdtemp(prefix="tickwise-")
     spark.conf.set(CHECKPOINT_SETTING, folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    context.setCheckpointDir(folder)
     return folder
 
 
@@ -66,5 +67,9 @@ def spread(df: DataFrame) -> DataFrame:
     inputs never pay for an extra shuffle."""
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:  # a remote session exposes neither; leave the plan to the server
+        return df
+    return df.repartition(cores) if narrow else df
