@@ -10,7 +10,8 @@ from tickwise.functions.signal import DEFAULT_THRESHOLD
 from tickwise.operators.batches import BARS_PER_BATCH, assign_batches, summarise_bars
 from tickwise.operators.ordering import text_chunk
 from tickwise.operators.signals import with_signals
-from tickwise.session import read_table, store
+from tickwise.session import read_table, run_folder, store
+from tickwise.sources.topics import BAR_TOPIC_PATTERN, write_topic_table
 from tickwise.sources.price_files import (
     bar_messages_from_lines,
     classify_lines,
@@ -21,6 +22,10 @@ from tickwise.sources.price_files import (
 )
 
 
+# Partitions of the bar topic table written by the ingest job.
+TOPIC_PARTITIONS = 8
+
+
 def lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "price_lines")
 
@@ -51,9 +56,18 @@ def tag_symbol_from_path(spark: SparkSession, folder: str) -> DataFrame:
     return per_file.select("file_path", symbol_from_path(F.col("file_path")).alias("symbol"), "lines")
 
 
-def ingest_price_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One keyed JSON bar message per kept line."""
-    return bar_messages_from_lines(lines(spark, folder))
+def ingest_price_files(spark: SparkSession, folder: str, topic: str = BAR_TOPIC_PATTERN,
+                       partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """The ingest job: one keyed JSON bar message per kept line, written to a
+    bar topic table (key = symbol, messages of a file in line order), with the
+    rejected lines quarantined beside it. Returns the published messages."""
+    price_lines = lines(spark, folder)
+    out = run_folder(spark, "ingest")
+    write_topic_table(bar_messages_from_lines(price_lines), f"{out}/bar-topic", topic, F.col("symbol"),
+                      F.col("value"), partitions, order=["file_path", "line_no"], mode="overwrite")
+    reject_lines(price_lines).write.mode("overwrite").parquet(f"{out}/quarantine")
+    published = spark.read.parquet(f"{out}/bar-topic")
+    return published.select("file_path", "line_no", "symbol", F.col("value").cast("string").alias("value"))
 
 
 def file_ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,5 +108,8 @@ def file_signals_from_lines(price_lines: DataFrame, size: int = BARS_PER_BATCH,
 
 
 def file_signals(spark: SparkSession, folder: str) -> DataFrame:
-    """The three stages in one batch over the price files."""
-    return file_signals_from_lines(lines(spark, folder))
+    """The three stages in one batch over the price files; rejected lines are
+    quarantined beside the run."""
+    price_lines = lines(spark, folder)
+    reject_lines(price_lines).write.mode("overwrite").parquet(run_folder(spark, "file-quarantine"))
+    return file_signals_from_lines(price_lines)

@@ -26,6 +26,7 @@ from tickwise.operators.ordering import attach_previous, max_before, position_wi
 from tickwise.operators.signals import with_signals
 from tickwise.session import read_table, run_folder
 from tickwise.sources.history import history_chunk, kept_bars, rejected_bars
+from tickwise.sources.topics import BAR_TOPIC_PATTERN, STATS_TOPIC, write_topic_table
 
 BATCH_STAT_COLUMNS = ["symbol", "batch_id", "bar_count", "mean_open", "mean_high", "mean_low", "mean_close",
                       "mean_volume", "last_timestamp", "last_close"]
@@ -37,6 +38,8 @@ DELTA_QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 # Fixed four-week windows start on this Monday or a multiple of 28 days from it.
 WINDOW_ORIGIN = "1970-01-05"
 WINDOW_DAYS = 28
+# Partitions of the topic tables the encoders publish to.
+TOPIC_PARTITIONS = 8
 
 
 def history(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,8 +78,11 @@ def batch_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_signals(spark: SparkSession, folder: str) -> DataFrame:
-    """Five-bar signals at threshold 0.01 from stored history."""
-    return price_signals_from_history(history(spark, folder))
+    """Five-bar signals at threshold 0.01 from stored history; bars lacking a
+    price or the volume are quarantined beside the run."""
+    bars = history(spark, folder)
+    rejected_bars(bars).write.mode("overwrite").parquet(run_folder(spark, "history-quarantine"))
+    return price_signals_from_history(bars)
 
 
 def history_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,20 +323,32 @@ def four_week_rollups(spark: SparkSession, folder: str, threshold: float = DEFAU
 
 # ---------------------------------------------------------------- encoders
 
-def encode_bar_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored bar as the producer's JSON message (all fields strings)."""
+def encode_bar_messages(spark: SparkSession, folder: str, topic: str = BAR_TOPIC_PATTERN,
+                        partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """Every stored bar as the producer's JSON message (all fields strings),
+    published to a bar topic table keyed by symbol in seq order. Returns the
+    published messages."""
     bars = history(spark, folder)
     value = encode_typed_bar_json(F.col("timestamp"), F.col("open"), F.col("high"), F.col("low"), F.col("close"),
                                   F.col("volume"), F.col("adj_close"))
-    return bars.select("symbol", "seq", value.alias("value"))
+    target = run_folder(spark, "bar-topic")
+    write_topic_table(bars.select("symbol", "seq", value.alias("value")), target, topic, F.col("symbol"),
+                      F.col("value"), partitions, order=["seq"], mode="overwrite")
+    return spark.read.parquet(target).select("symbol", "seq", F.col("value").cast("string").alias("value"))
 
 
-def encode_stat_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every five-bar batch statistic as the consumer's JSON message."""
+def encode_stat_messages(spark: SparkSession, folder: str, topic: str = STATS_TOPIC,
+                         partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """Every five-bar batch statistic as the consumer's JSON message,
+    published to a statistics topic table keyed by symbol in batch order.
+    Returns the published messages."""
     stats = batch_statistics(spark, folder)
     value = encode_stat_json(F.col("last_timestamp"), F.col("mean_high"), F.col("mean_low"), F.col("mean_open"),
                              F.col("mean_close"), F.col("mean_volume"), F.col("last_close"))
-    return stats.select("symbol", "batch_id", value.alias("value"))
+    target = run_folder(spark, "stats-topic")
+    write_topic_table(stats.select("symbol", "batch_id", value.alias("value")), target, topic, F.col("symbol"),
+                      F.col("value"), partitions, order=["batch_id"], mode="overwrite")
+    return spark.read.parquet(target).select("symbol", "batch_id", F.col("value").cast("string").alias("value"))
 
 
 def upsert_statistics_by_batch(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:

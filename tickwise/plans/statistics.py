@@ -86,13 +86,22 @@ def delta_percentage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def signal_job(spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Signals per symbol and statistics message (batch form of the consumer)."""
-    return signals_from_statistics(stored_statistics(spark, folder), threshold)
+    """The consumer as a batch job: statistics messages of the topic that
+    cannot be decoded are quarantined, the signals are stored, and their
+    output lines are written as a text folder. Returns the stored signals.
+    The checkpointed streaming form is :func:`tickwise.streaming.jobs.start_signal_job`."""
+    out = run_folder(spark, "signal-job")
+    reject_stat_messages(spark, folder).write.mode("overwrite").parquet(f"{out}/quarantine")
+    signals = signals_from_statistics(stored_statistics(spark, folder), threshold)
+    signals.write.mode("overwrite").parquet(f"{out}/signals")
+    stored = spark.read.parquet(f"{out}/signals")
+    write_signal_lines_to(stored, f"{out}/lines")
+    return stored
 
 
 def format_signal_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every signal as the consumer's comma-separated output line."""
-    return signal_job(spark, folder).select("symbol", "rollup_id", "line")
+    return signals_from_statistics(stored_statistics(spark, folder)).select("symbol", "rollup_id", "line")
 
 
 def write_signal_lines_to(signals: DataFrame, path: str) -> None:
@@ -149,6 +158,7 @@ def upsert_signals(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame
     table = run_folder(spark, "signals-table")
     current = None
     for _ in range(runs):
-        updates = signal_job(spark, folder).select("symbol", "rollup_id", *SIGNAL_OUTPUT)
+        updates = signals_from_statistics(stored_statistics(spark, folder)).select("symbol", "rollup_id",
+                                                                                    *SIGNAL_OUTPUT)
         current = merge_into(spark, table, updates, ["symbol", "rollup_id"])
     return current
