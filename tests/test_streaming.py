@@ -14,7 +14,7 @@ from tickwise.plans.statistics import signals_from_statistics
 from tickwise.sources.messages import decode_bar_messages, decode_stat_messages
 from tickwise.sources.topics import TOPIC_SCHEMA
 from tickwise.streaming import jobs
-from tickwise.streaming.state import BATCH_STATS_SCHEMA, SIGNAL_LINE_SCHEMA, SIGNAL_SCHEMA
+from tickwise.streaming.state import BATCH_STATS_SCHEMA
 
 HISTORY_SCHEMA = ("symbol string, seq bigint, timestamp string, open double, high double, low double, "
                   "close double, volume bigint, adj_close double")
@@ -48,7 +48,9 @@ def _write_slices(spark, rows, schema, folder, slices):
 
 
 def _rows(df, cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    def norm(x):
+        return "NaN" if isinstance(x, float) and x != x else x
+    return sorted(tuple(norm(r[c]) for c in cols) for r in df.collect())
 
 
 @pytest.fixture()
@@ -95,10 +97,11 @@ def test_signal_stream_keeps_previous_statistic_across_restarts(spark, work):
         q = jobs.start_signal_job(spark, jobs.decoded_statistics_stream(stream), f"{work}/signals", f"{work}/lines",
                                   f"{work}/ckpt", order=jobs.STAT_ORDER)
         jobs.await_all([q])
-    streamed = spark.read.schema(SIGNAL_LINE_SCHEMA).parquet(f"{work}/signals")
+    streamed = spark.read.schema(jobs.SIGNAL_TABLE_SCHEMA).parquet(f"{work}/signals")
     batch = signals_from_statistics(decode_stat_messages(spark.createDataFrame(rows, TOPIC_SCHEMA)))
-    cols = ["symbol", "rollup_id", "last_timestamp", "last_close", "statistic", "position", "line"]
+    cols = ["symbol", "rollup_id", "last_timestamp", "last_close", "statistic", "delta_percentage", "position", "line"]
     assert _rows(streamed, cols) == _rows(batch, cols)
+    assert any("NaN" in r.line or "Infinity" in r.line for r in batch.collect())
     written = sorted(r.value for r in spark.read.text(f"{work}/lines").collect())
     assert written == sorted(r.line for r in batch.collect())
 
@@ -128,7 +131,7 @@ def test_poll_rollups_skip_empty_triggers(spark, work):
          .option("path", f"{work}/out").option("checkpointLocation", f"{work}/ckpt").trigger(availableNow=True)
          .start())
     jobs.await_all([q])
-    out = spark.read.schema(SIGNAL_SCHEMA).parquet(f"{work}/out").orderBy("rollup_id").collect()
+    out = spark.read.schema(jobs.SIGNAL_TABLE_SCHEMA).parquet(f"{work}/out").orderBy("rollup_id").collect()
     assert [(r.rollup_id, r.last_timestamp, r.mean_volume) for r in out] == [(0, "d2", 200), (1, "d5", 500)]
     assert out[1].delta_percentage == pytest.approx((500 * 1.5 - 200 * 1.5) / (100 * 500))
 
@@ -177,3 +180,35 @@ def test_per_trigger_statistics_group_each_trigger(spark, work):
             expected[key.decode()] = expected.get(key.decode(), 0) + 1
         counts = {r.symbol: r.bar_count for r in got.filter(F.col("trigger_id") == trigger).collect()}
         assert counts == expected
+
+
+from hypothesis import HealthCheck, given, settings  # noqa: E402
+from hypothesis import strategies as st  # noqa: E402
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(cuts=st.lists(st.integers(min_value=1, max_value=59), min_size=1, max_size=4, unique=True),
+       restart=st.booleans())
+def test_signal_stream_any_trigger_split_equals_batch(spark, cuts, restart):
+    work = tempfile.mkdtemp(prefix="split-")
+    base = datetime(2026, 11, 2)
+    rows = []
+    for i in range(60):
+        sym = "x" if i % 3 else "y"
+        value = (f'{{"lastTimestamp":"2013-02-{1 + i % 28:02d}","meanHigh":{10 + i % 7},"meanLow":{5 + i % 5},'
+                 f'"meanOpen":{7 + i % 3},"meanClose":{8 + i % 4},"meanVolume":{float(1000 * (i % 9))},'
+                 f'"lastClose":{8.5 + i % 2}}}')
+        rows.append((sym.encode(), value.encode(), "stats", i % 2, i, base + timedelta(seconds=5 * i)))
+    bounds = [0, *sorted(cuts), len(rows)]
+    source = os.path.join(work, "stats")
+    for n, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        _write_slices(spark, rows[lo:hi], TOPIC_SCHEMA, source, 1)
+        if restart or n == len(bounds) - 2:
+            stream = spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+            q = jobs.start_signal_job(spark, jobs.decoded_statistics_stream(stream), f"{work}/signals",
+                                      f"{work}/lines", f"{work}/ckpt", order=jobs.STAT_ORDER)
+            jobs.await_all([q])
+    streamed = spark.read.schema(jobs.SIGNAL_TABLE_SCHEMA).parquet(f"{work}/signals")
+    batch = signals_from_statistics(decode_stat_messages(spark.createDataFrame(rows, TOPIC_SCHEMA)))
+    cols = ["symbol", "rollup_id", "last_timestamp", "last_close", "statistic", "delta_percentage", "position", "line"]
+    assert _rows(streamed, cols) == _rows(batch, cols)

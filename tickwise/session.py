@@ -73,3 +73,11 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:  # a remote session exposes neither; leave the plan to the server
         return df
     return df.repartition(cores) if narrow else df
+
+
+def path_has_files(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the cluster's file system and holds something."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(target) and len(fs.listStatus(target)) > 0)

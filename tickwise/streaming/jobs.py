@@ -17,14 +17,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.functions.codec import encode_stat_json
 from tickwise.functions.numbers import exact_mean, truncated_mean
-from tickwise.functions.signal import DEFAULT_THRESHOLD, signal_line
+from tickwise.functions.signal import DEFAULT_THRESHOLD, classify_position, delta_percentage, signal_line
 from tickwise.operators.batches import BARS_PER_BATCH, PRICE_SCALE, summarise_bars, week_start
 from tickwise.operators.ordering import position_within
 from tickwise.sources import messages as msg
+from tickwise.session import path_has_files
 from tickwise.sources.history import kept_bars
 from tickwise.sources.price_files import bar_messages_from_lines, reject_lines
 from tickwise.sources.topics import (
@@ -39,7 +41,7 @@ from tickwise.streaming.state import (
     BATCH_STATS_SCHEMA,
     OPEN_BATCH_STATE,
     PREVIOUS_STATE,
-    SIGNAL_SCHEMA,
+    STATISTIC_SCHEMA,
     delta_signaller,
     five_bar_batcher,
     poll_roller,
@@ -47,6 +49,12 @@ from tickwise.streaming.state import (
 
 TOPIC_PARTITIONS = 8
 STAT_ORDER = ["timestamp_sent", "partition", "offset"]
+# Columns of the signal tables the signal jobs write.
+SIGNAL_TABLE_SCHEMA = T.StructType(STATISTIC_SCHEMA.fields + [
+    T.StructField("delta_percentage", T.DoubleType()),
+    T.StructField("position", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
 
 
 def _start(writer, available_now: bool) -> StreamingQuery:
@@ -63,8 +71,9 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 def read_epoch_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """All epochs written by an epoch-folder sink (empty when none was)."""
-    return spark.read.schema(schema).parquet(path) if os.path.isdir(path) and os.listdir(path) \
-        else spark.createDataFrame([], schema)
+    if path_has_files(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
 
 
 # ---------------------------------------------------------------- statistics
@@ -112,8 +121,17 @@ def signal_stream(stats: DataFrame, order: list[str], threshold: float = DEFAULT
     change, a position and the output line."""
     columns = ["symbol", "last_timestamp", "last_close", "mean_volume", "mean_high", "mean_low", "mean_open",
                "mean_close", *[c for c in order if c != "symbol"]]
-    signals = stats.select(*columns).groupBy("symbol").applyInPandasWithState(
-        delta_signaller(order, threshold), SIGNAL_SCHEMA, PREVIOUS_STATE, "append", "NoTimeout")
+    paired = stats.select(*columns).groupBy("symbol").applyInPandasWithState(
+        delta_signaller(order), STATISTIC_SCHEMA, PREVIOUS_STATE, "append", "NoTimeout")
+    return signals_from_pairs(paired, threshold)
+
+
+def signals_from_pairs(paired: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Change, position and output line of rows that carry their statistic
+    and the previous one, with the same Column formulas as the batch plans."""
+    delta = delta_percentage(F.col("statistic"), F.col("previous"), F.col("mean_volume"))
+    signals = paired.withColumn("delta_percentage", delta).withColumn(
+        "position", classify_position(F.col("delta_percentage"), threshold))
     return signals.withColumn("line", signal_line(F.col("last_timestamp"), F.col("symbol"), F.col("last_close"),
                                                   F.col("delta_percentage"), F.col("position")))
 
@@ -149,8 +167,9 @@ def poll_rollup_stream(stats: DataFrame, threshold: float = DEFAULT_THRESHOLD) -
     symbol's previous rollup, as the original consumer did per poll."""
     columns = ["symbol", "last_timestamp", "last_close", "mean_volume", "mean_high", "mean_low", "mean_open",
                "mean_close", *STAT_ORDER]
-    return stats.select(*columns).groupBy("symbol").applyInPandasWithState(
-        poll_roller(STAT_ORDER, threshold), SIGNAL_SCHEMA, PREVIOUS_STATE, "append", "NoTimeout")
+    paired = stats.select(*columns).groupBy("symbol").applyInPandasWithState(
+        poll_roller(STAT_ORDER), STATISTIC_SCHEMA, PREVIOUS_STATE, "append", "NoTimeout")
+    return signals_from_pairs(paired, threshold)
 
 
 # ---------------------------------------------------------------- ingest and replay
