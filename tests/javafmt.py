@@ -1,4 +1,4 @@
-"""Reference formatter for doubles as the JVM prints them, used to check the Spark form."""
+"""An independent formatter for doubles as the JVM prints them, used to check the Spark form."""
 
 import math
 

@@ -38,7 +38,7 @@ def test_whole_text_rule(spark):
     assert {r.x: r.v for r in rows} == cases
 
 
-def test_split_fields_like_the_producer(spark):
+def test_split_fields_on_every_comma(spark):
     cases = {
         "2024-01-15,1,2,1,2,10,": ["2024-01-15", "1", "2", "1", "2", "10"],
         "a,,b": ["a", "", "b"],

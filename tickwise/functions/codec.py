@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tickwise.functions.numbers import double_text
 
-# Field names of a bar message, in the order the producer writes them.
+# Field names of a bar message, in the order the ingest stage writes them.
 BAR_FIELDS = ["timestamp", "open", "high", "low", "close", "volume", "lastClose"]
 # Field names of a statistics message, in wire order.
 STAT_FIELDS = ["lastTimestamp", "meanHigh", "meanLow", "meanOpen", "meanClose", "meanVolume", "lastClose"]
@@ -44,7 +44,7 @@ def is_json_object(value_text: Column, parsed: Column) -> Column:
 def encode_bar_json(timestamp: Column, open_: Column, high: Column, low: Column, close: Column,
                     volume: Column, last_close: Column) -> Column:
     """Compact JSON bar message with all seven fields as JSON strings, in
-    producer order; a null input gives JSON null for its field."""
+    that order; a null input gives JSON null for its field."""
     return F.to_json(
         F.struct(
             timestamp.cast("string").alias("timestamp"),

@@ -3,7 +3,7 @@
 Bar and statistics messages carry their numbers either as JSON numbers or as
 JSON strings. A text that is a decimal number takes its value; any other text
 (``null``, ``-``, ``N/A``, ``nan``, ``1,2``, an empty string) reads as zero,
-as the original consumer's lenient number reader does.
+as a lenient number reader does.
 """
 
 from __future__ import annotations

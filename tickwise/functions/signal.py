@@ -22,9 +22,9 @@ def aggregated_statistic(mean_volume: Column, mean_high: Column, mean_low: Colum
 def delta_percentage(statistic: Column, previous: Column, mean_volume: Column) -> Column:
     """``(statistic - previous) / (100 * mean_volume)``.
 
-    For a zero mean volume the double division of the original consumer gives
-    NaN when the difference is 0, else an infinity of the difference's sign;
-    that is kept rather than turned into an error or a null.
+    For a zero mean volume, double division gives NaN when the difference is
+    0, else an infinity of the difference's sign; that is kept rather than
+    turned into an error or a null.
     """
     diff = statistic - previous
     by_zero = (
@@ -51,6 +51,6 @@ def classify_position(delta: Column, threshold) -> Column:
 
 def signal_line(last_timestamp: Column, symbol: Column, last_close: Column, delta: Column,
                 position: Column) -> Column:
-    """The consumer's output line: ``last_timestamp,symbol,last_close,delta,position``
+    """The signal output line: ``last_timestamp,symbol,last_close,delta,position``
     with doubles printed as the JVM prints them."""
     return F.concat_ws(",", last_timestamp, symbol, double_text(last_close), double_text(delta), position)

@@ -1,11 +1,11 @@
 """Micro-batches of bars and their statistics.
 
-The original pipeline cut its stream into batches by wall-clock interval, so
-two runs over one file could group bars differently. Here a batch is explicit:
+Cutting a stream into batches by wall-clock interval lets two runs over one
+file group bars differently. Here a batch is explicit:
 every ``size`` bars of a symbol in arrival order (the repeatable form), or a
 calendar window of the bar date (the event-time form). Statistics per batch
 are one ``groupBy(...).agg(...)``; a rollup is the same again over batch
-statistics, unweighted, as the consumer computed it.
+statistics, unweighted.
 """
 
 from __future__ import annotations

@@ -47,7 +47,7 @@ def with_signals(stats: DataFrame, keys: Sequence[str], index: str,
 
 
 def with_signal_line(signals: DataFrame, symbol: str = "symbol") -> DataFrame:
-    """Add ``line``, the consumer's comma-separated output line."""
+    """Add ``line``, the comma-separated signal output line."""
     return signals.withColumn(
         "line",
         signal_line(F.col("last_timestamp"), F.col(symbol), F.col("last_close"),

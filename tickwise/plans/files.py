@@ -31,7 +31,7 @@ def lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_price_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line split into its comma-separated fields as the producer splits it."""
+    """Every line split into its comma-separated fields, as the ingest stage splits it."""
     return with_fields(lines(spark, folder)).select("file_path", "line_no", "fields", "n_fields")
 
 

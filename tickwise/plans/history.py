@@ -2,7 +2,7 @@
 
 Each public function takes ``(spark, folder)`` and returns a DataFrame; the
 ``*_from_*`` functions take DataFrames so jobs can chain them. Batches are the
-repeatable form of the original micro-batches: every five stored bars of a
+repeatable form of interval micro-batches: every five stored bars of a
 symbol in arrival (``seq``) order, a short last batch kept.
 """
 
@@ -325,7 +325,7 @@ def four_week_rollups(spark: SparkSession, folder: str, threshold: float = DEFAU
 
 def encode_bar_messages(spark: SparkSession, folder: str, topic: str = BAR_TOPIC_PATTERN,
                         partitions: int = TOPIC_PARTITIONS) -> DataFrame:
-    """Every stored bar as the producer's JSON message (all fields strings),
+    """Every stored bar as a JSON bar message as the ingest stage writes it (all fields strings),
     published to a bar topic table keyed by symbol in seq order. Returns the
     published messages."""
     bars = history(spark, folder)
@@ -339,7 +339,7 @@ def encode_bar_messages(spark: SparkSession, folder: str, topic: str = BAR_TOPIC
 
 def encode_stat_messages(spark: SparkSession, folder: str, topic: str = STATS_TOPIC,
                          partitions: int = TOPIC_PARTITIONS) -> DataFrame:
-    """Every five-bar batch statistic as the consumer's JSON message,
+    """Every five-bar batch statistic as a JSON statistics message, as the signal stage reads it,
     published to a statistics topic table keyed by symbol in batch order.
     Returns the published messages."""
     stats = batch_statistics(spark, folder)

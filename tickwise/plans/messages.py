@@ -2,7 +2,7 @@
 
 Arrival order of a symbol's bars is message send time, then topic, partition
 and offset. Batches follow that order, so a late bar that arrives last becomes
-its batch's last value, as in the original statistics job.
+its batch's last value.
 """
 
 from __future__ import annotations
@@ -127,7 +127,7 @@ def bars_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partition_batch_statistics(spark: SparkSession, folder: str, size: int = BARS_PER_BATCH) -> DataFrame:
-    """The original grouping: batches per topic partition in offset order,
+    """Batches per topic partition in offset order rather than per symbol,
     blending whatever symbols share a partition under the last key."""
     bars = stored_bars(spark, folder)
     batched = assign_batches(bars, ["topic", "partition"], [F.col("offset")], seq_chunk(F.col("offset"), OFFSET_CHUNK),

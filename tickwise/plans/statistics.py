@@ -1,4 +1,4 @@
-"""Queries over statistics messages (``stat_messages``): the consumer stage.
+"""Queries over statistics messages (``stat_messages``): the signal stage.
 
 Each statistics message is one rollup by default. A symbol's messages are
 ordered by send time, then partition and offset; redelivered messages count
@@ -65,7 +65,7 @@ def ranked_statistics(stats: DataFrame, keys: list[str] | None = None, name: str
 
 
 def signals_from_statistics(stats: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """The consumer with one message per rollup: statistic, previous, delta,
+    """The signal stage with one message per rollup: statistic, previous, delta,
     position and the output line, per symbol and rollup."""
     ranked = ranked_statistics(stats)
     signals = with_signal_line(with_signals(ranked, ["symbol"], "rollup_id", threshold))
@@ -86,7 +86,7 @@ def delta_percentage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def signal_job(spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """The consumer as a batch job: statistics messages of the topic that
+    """The signal stage as a batch job: statistics messages of the topic that
     cannot be decoded are quarantined, the signals are stored, and their
     output lines are written as a text folder. Returns the stored signals.
     The checkpointed streaming form is :func:`tickwise.streaming.jobs.start_signal_job`."""
@@ -100,7 +100,7 @@ def signal_job(spark: SparkSession, folder: str, threshold: float = DEFAULT_THRE
 
 
 def format_signal_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every signal as the consumer's comma-separated output line."""
+    """Every signal as its comma-separated output line."""
     return signals_from_statistics(stored_statistics(spark, folder)).select("symbol", "rollup_id", "line")
 
 
@@ -144,15 +144,15 @@ def rollup_signal_job(spark: SparkSession, folder: str, threshold: float = DEFAU
 
 def single_state_signals(spark: SparkSession, folder: str, label: str = "all",
                          threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """The original consumer exactly: one running state across every message
-    of the topic, keys ignored, each line labelled with the caller's symbol."""
+    """One running state across every message of the topic, keys ignored,
+    each line labelled with the caller's symbol: the single-reader form."""
     ranked = ranked_statistics(stored_statistics(spark, folder), keys=[], name="seq_no")
     signals = with_signals(ranked, [], "seq_no", threshold)
     return signals.select("seq_no", F.lit(label).alias("symbol"), *SIGNAL_OUTPUT)
 
 
 def upsert_signals(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
-    """Merge the consumer's signals into a table keyed by symbol and rollup,
+    """Merge the signals into a table keyed by symbol and rollup,
     ``runs`` times (a re-delivered run must leave the table unchanged), and
     return the table."""
     table = run_folder(spark, "signals-table")

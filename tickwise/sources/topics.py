@@ -22,7 +22,7 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("timestamp", T.TimestampType()),
 ])
 
-# Topic names of the original jobs, used as defaults.
+# Default topic names: the bar topics (matched as a pattern) and the statistics topic.
 BAR_TOPIC_PATTERN = "prices"
 STATS_TOPIC = "stats"
 

@@ -164,7 +164,7 @@ def decoded_statistics_stream(messages: DataFrame, topic: str = STATS_TOPIC) ->
 def poll_rollup_stream(stats: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """One rollup per symbol per trigger: whatever statistics rows a trigger
     brings for a symbol are averaged unweighted and signalled against the
-    symbol's previous rollup, as the original consumer did per poll."""
+    symbol's previous rollup, as a polling reader does per poll."""
     columns = ["symbol", "last_timestamp", "last_close", "mean_volume", "mean_high", "mean_low", "mean_open",
                "mean_close", *STAT_ORDER]
     paired = stats.select(*columns).groupBy("symbol").applyInPandasWithState(
@@ -247,7 +247,7 @@ def weekly_statistics_stream(history: DataFrame, lateness: str = "14 days") -> D
 def start_per_trigger_statistics(spark: SparkSession, bars: DataFrame, table: str, checkpoint: str,
                                  available_now: bool = True) -> StreamingQuery:
     """Statistics per symbol over whatever decoded bars each trigger brings,
-    the interval-based batches of the original job, numbered by epoch."""
+    interval-based batches, numbered by epoch."""
     def write(batch: DataFrame, epoch: int) -> None:
         ranked = position_within(batch, ["symbol"], [F.col(c) for c in msg.ARRIVAL_ORDER], msg.message_chunk(),
                                  "position").withColumn("trigger_id", F.lit(epoch).cast("bigint"))
