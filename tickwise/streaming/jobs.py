@@ -28,7 +28,7 @@ from tickwise.operators.ordering import position_within
 from tickwise.sources import messages as msg
 from tickwise.session import path_has_files
 from tickwise.sources.history import kept_bars
-from tickwise.sources.price_files import bar_messages_from_lines, reject_lines
+from tickwise.sources.price_files import bar_messages_from_lines, parse_lines, reject_lines
 from tickwise.sources.topics import (
     BAR_TOPIC_PATTERN,
     STATS_TOPIC,
@@ -257,3 +257,26 @@ def start_per_trigger_statistics(spark: SparkSession, bars: DataFrame, table: st
     writer = (bars.writeStream.foreachBatch(write)
               .option("checkpointLocation", os.path.join(checkpoint, "per-trigger")).outputMode("append"))
     return _start(writer, available_now)
+
+
+def file_statistics_stream(lines: DataFrame, size: int = BARS_PER_BATCH) -> DataFrame:
+    """Streaming five-bar statistics per symbol from price file lines: kept
+    lines parsed into bars, ordered by date text then line number, the open
+    batch of each symbol held in state. A file arrives whole in one trigger,
+    so its bars are ordered as in the batch plan."""
+    bars = parse_lines(lines)
+    return bars.groupBy("symbol").applyInPandasWithState(
+        five_bar_batcher(["timestamp", "line_no"], size), BATCH_STATS_SCHEMA, OPEN_BATCH_STATE, "append",
+        "NoTimeout")
+
+
+def start_file_statistics_job(spark: SparkSession, lines: DataFrame, stats_table: str, quarantine: str,
+                              checkpoint: str, size: int = BARS_PER_BATCH,
+                              available_now: bool = True) -> list[StreamingQuery]:
+    """Start the file statistics job: one query writes the statistics of every
+    completed batch, another quarantines the lines that cannot form a bar."""
+    stats_writer = (file_statistics_stream(lines, size).writeStream.format("parquet").option("path", stats_table)
+                    .option("checkpointLocation", os.path.join(checkpoint, "file-statistics")).outputMode("append"))
+    rejects_writer = (reject_lines(lines).writeStream.format("parquet").option("path", quarantine)
+                      .option("checkpointLocation", os.path.join(checkpoint, "file-quarantine")).outputMode("append"))
+    return [_start(stats_writer, available_now), _start(rejects_writer, available_now)]
