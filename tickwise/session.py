@@ -19,9 +19,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job tables.
 
-    It is the session's ``spark.checkpoint.dir``. A local session without one
-    gets a fresh folder of its own; a cluster session without one is an error,
-    because a machine-local folder would not survive the loss of an executor.
+    It is the session's ``spark.checkpoint.dir`` (or the checkpoint folder set
+    on its context). A local session without one gets a fresh folder of its
+    own; a cluster session without one is an error, because a machine-local
+    folder would not survive the loss of an executor.
     """
     folder = spark.conf.get(CHECKPOINT_SETTING, None)
     if folder:
@@ -36,7 +37,6 @@ def shared_folder(spark: SparkSession) -> str:
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a shared folder before running jobs that keep state")
     folder = tempfile.mkdtemp(prefix="tickwise-")
-    spark.conf.set(CHECKPOINT_SETTING, folder)
     context.setCheckpointDir(folder)
     return folder
 
