@@ -73,7 +73,7 @@ def _rollup_aggregates(rows: Column, last_by: str, count_name: str) -> list[Colu
 
 
 def _with_previous_group(df: DataFrame, keys: Sequence[str], group: str, aggregates, last_by: str,
-                         count_name: str, extra: Sequence[Column]) -> DataFrame:
+                         count_name: str) -> DataFrame:
     """Aggregate each ``(keys, group)`` and, in the same pass, the statistic of
     ``group - 1`` as ``previous`` (0.0 for a key's first group).
 
@@ -83,16 +83,14 @@ def _with_previous_group(df: DataFrame, keys: Sequence[str], group: str, aggrega
     own = F.col("_shift") == 0
     shifted = df.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_shift")).withColumn(
         group, F.col(group) + F.col("_shift"))
-    # Count, four means and mean volume of the previous group; its last values are not needed.
-    prior = [a.alias(f"_prior_{i}") for i, a in enumerate(aggregates(~own, last_by, "_prior_count")[:6])]
-    out = shifted.groupBy(*keys, group).agg(*aggregates(own, last_by, count_name), *prior, *extra)
-    names = {"_prior_count": "_prior_0", "mean_open": "_prior_1", "mean_high": "_prior_2", "mean_low": "_prior_3",
-             "mean_close": "_prior_4", "mean_volume": "_prior_5"}
-    previous = F.when(F.col(names["_prior_count"]) > 0, aggregated_statistic(
-        F.col(names["mean_volume"]), F.col(names["mean_high"]), F.col(names["mean_low"]),
-        F.col(names["mean_open"]), F.col(names["mean_close"]))).otherwise(F.lit(0.0))
-    return out.filter(F.col(count_name) > 0).withColumn("previous", previous).drop(
-        *[f"_prior_{i}" for i in range(6)])
+    # Count, four means and mean volume of the previous group, in that order; its last values are not needed.
+    prior_names = [f"_prior_{i}" for i in range(6)]
+    prior = [a.alias(n) for a, n in zip(aggregates(~own, last_by, "_prior_count")[:6], prior_names)]
+    out = shifted.groupBy(*keys, group).agg(*aggregates(own, last_by, count_name), *prior)
+    count, mean_open, mean_high, mean_low, mean_close, mean_volume = (F.col(n) for n in prior_names)
+    previous = F.when(count > 0, aggregated_statistic(mean_volume, mean_high, mean_low, mean_open, mean_close))
+    return out.filter(F.col(count_name) > 0).withColumn("previous", previous.otherwise(F.lit(0.0))).drop(
+        *prior_names)
 
 
 def summarise_bars(bars: DataFrame, keys: Sequence[str], group: str, last_by: str,
@@ -110,7 +108,9 @@ def summarise_bars(bars: DataFrame, keys: Sequence[str], group: str, last_by: st
     statistic of the key's preceding group.
     """
     if previous:
-        return _with_previous_group(bars, keys, group, _bar_aggregates, last_by, count_name, extra)
+        if extra:
+            raise ValueError("extra aggregates are not combined with previous")
+        return _with_previous_group(bars, keys, group, _bar_aggregates, last_by, count_name)
     return bars.groupBy(*keys, group).agg(*_bar_aggregates(F.lit(True), last_by, count_name), *extra)
 
 
@@ -121,7 +121,7 @@ def roll_up(summaries: DataFrame, keys: Sequence[str], group: str, last_by: str,
     summed and divided by the row count, and the last values of the row that
     is last by ``last_by``. ``previous`` as in :func:`summarise_bars`."""
     if previous:
-        return _with_previous_group(summaries, keys, group, _rollup_aggregates, last_by, count_name, ())
+        return _with_previous_group(summaries, keys, group, _rollup_aggregates, last_by, count_name)
     return summaries.groupBy(*keys, group).agg(*_rollup_aggregates(F.lit(True), last_by, count_name))
 
 
