@@ -212,3 +212,40 @@ def test_signal_stream_any_trigger_split_equals_batch(spark, cuts, restart):
     batch = signals_from_statistics(decode_stat_messages(spark.createDataFrame(rows, TOPIC_SCHEMA)))
     cols = ["symbol", "rollup_id", "last_timestamp", "last_close", "statistic", "delta_percentage", "position", "line"]
     assert _rows(streamed, cols) == _rows(batch, cols)
+
+
+def test_landing_files_stream_like_the_batch_plan(spark, work):
+    from tickwise.plans.files import file_signals_from_lines
+    from tickwise.sources.price_files import parse_lines, reject_lines
+
+    # Made-up price files: Windows line ends, a repeated header, a short line, no final line end.
+    files = {
+        "/landing/eod/acme.csv": "Date,Open,High,Low,Close,Volume,Adj Close\r\n" + "".join(
+            f"2024-02-{d:02d},{d},{d + 2},{d - 1},{d + 1},{100 * d},{d + 0.5}\r\n" for d in range(1, 13))
+        + "Date,Open,High,Low,Close,Volume,Adj Close\r\n2024-02-20,1,2\r\n2024-02-21,5,6,4,5,70,4.5",
+        "/landing/eod/BETA.csv": "".join(f"2024-03-{d:02d},{d},{d},{d},{d},{d % 3},{d}\n" for d in range(28, 0, -1)),
+    }
+    landing = os.path.join(work, "landing")
+    for path, text in files.items():
+        folder = os.path.join(landing, "file_path=" + path.replace("/", "%2F"))
+        os.makedirs(folder)
+        with open(os.path.join(folder, "part-0.txt"), "w", newline="") as f:
+            f.write(text)
+    lines = jobs.read_landing_stream(spark, landing, files_per_trigger=1)
+    q = lines.writeStream.format("memory").queryName("landing_lines").trigger(availableNow=True).start()
+    jobs.await_all([q])
+    got = spark.sql("select * from landing_lines")
+    expected = [(p, i + 1, line) for p, text in files.items() for i, line in enumerate(text.replace("\r\n", "\n")
+                                                                                        .rstrip("\n").split("\n"))]
+    assert sorted(tuple(r) for r in got.select("file_path", "line_no", "line").collect()) == sorted(expected)
+    batch_lines = spark.createDataFrame(expected, "file_path string, line_no bigint, line string")
+    jobs.await_all(jobs.start_file_statistics_job(spark, jobs.read_landing_stream(spark, landing, 1),
+                                                  f"{work}/stats", f"{work}/quarantine", f"{work}/ckpt"))
+    assert spark.read.parquet(f"{work}/quarantine").count() == reject_lines(batch_lines).count() == 1
+    streamed = spark.read.schema(BATCH_STATS_SCHEMA).parquet(f"{work}/stats")
+    full = {r.symbol: r["count"] // 5 for r in parse_lines(batch_lines).groupBy("symbol").count().collect()}
+    batch = file_signals_from_lines(batch_lines).collect()
+    want = sorted((r.symbol, r.batch_id, r.last_timestamp, r.last_close, r.mean_volume) for r in batch
+                  if r.batch_id < full[r.symbol])
+    assert sorted((r.symbol, r.batch_id, r.last_timestamp, r.last_close, r.mean_volume)
+                  for r in streamed.collect()) == want
