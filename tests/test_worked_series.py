@@ -98,3 +98,18 @@ def test_documented_signal_lines(spark):
     assert lines == ["2014-05-09,orcl,41.040001,-0.11007555956311095,buy",
                      "2014-05-16,orcl,41.689999,0.10516324601700763,sell",
                      "2014-06-02,orcl,41.970001,0.004958062178341045,hold"]
+
+
+def test_split_dates_finds_a_two_for_one_split(spark):
+    from tickwise.plans.history import split_dates_from_history
+
+    # A made-up symbol whose close halves against its adjusted close on 2024-01-08.
+    rows = []
+    for i, day in enumerate(["2024-01-03", "2024-01-04", "2024-01-05", "2024-01-08", "2024-01-09"]):
+        adj = 10.0 + i * 0.1
+        close = adj * (2.0 if day < "2024-01-08" else 1.0)
+        rows.append(("spl", i + 1, day, close, close, close, close, 100, adj))
+    rows.append(("spl", 9, "2024-01-02", 20.0, 20.0, 20.0, 20.0, 100, 10.0))
+    got = split_dates_from_history(spark.createDataFrame(rows, HISTORY_SCHEMA)).collect()
+    assert [(r.symbol, r.timestamp) for r in got] == [("spl", "2024-01-08")]
+    assert got[0].factor == pytest.approx(2.0)

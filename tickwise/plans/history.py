@@ -22,7 +22,7 @@ from tickwise.operators.batches import (
     week_start,
 )
 from tickwise.operators.merge import merge_into
-from tickwise.operators.ordering import attach_previous, max_before, position_within
+from tickwise.operators.ordering import attach_previous, max_before, position_within, text_chunk
 from tickwise.operators.signals import with_signals
 from tickwise.session import read_table, run_folder
 from tickwise.sources.history import history_chunk, kept_bars, rejected_bars
@@ -360,3 +360,29 @@ def upsert_statistics_by_batch(spark: SparkSession, folder: str, runs: int = 2)
     for _ in range(runs):
         current = merge_into(spark, table, batch_statistics(spark, folder), ["symbol", "batch_id"])
     return current
+
+
+# A two-for-one split halves the close relative to the adjusted close; these bound the accepted factor.
+SPLIT_FACTOR_LOW = 1.8
+SPLIT_FACTOR_HIGH = 2.2
+
+
+def split_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates where a symbol's close parts from its adjusted close by about a
+    factor of two relative to the bar before (in date order, then seq): a
+    two-for-one split, before which raw-close means are not comparable with
+    those after it."""
+    return split_dates_from_history(history(spark, folder))
+
+
+def split_dates_from_history(history_bars: DataFrame) -> DataFrame:
+    """:func:`split_dates` over a DataFrame of stored bars."""
+    bars = kept_bars(history_bars).filter(F.col("adj_close") > 0)
+    ranked = position_within(bars.withColumn("ratio", F.col("close") / F.col("adj_close")), ["symbol"],
+                             [F.col("timestamp"), F.col("seq")], text_chunk(F.col("timestamp")), "bar_index")
+    paired = attach_previous(ranked.select("symbol", "bar_index", "seq", "timestamp", "ratio"), ["symbol"],
+                             "bar_index", "ratio", "ratio_before", default=None)
+    factor = F.col("ratio_before") / F.col("ratio")
+    splits = paired.filter(factor.between(SPLIT_FACTOR_LOW, SPLIT_FACTOR_HIGH))
+    return splits.select("symbol", "seq", "timestamp", "ratio_before", F.col("ratio").alias("ratio_after"),
+                         factor.alias("factor"))
