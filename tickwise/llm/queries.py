@@ -81,13 +81,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     host = url_filter.host_of(F.col("url"))
     spam = F.arrays_overlap(F.split(host, "[.-]"), F.array(*map(F.lit, SPAM_WORDS)))
     lists = {
-        verdict: spark.createDataFrame([(key,) for key, v in URL_RULES.items() if v == verdict], "key string") for verdict in ("allow", "block")
-    } | {"spam": pages.where(spam).select(F.concat(host, F.lit("/")).alias("key"))}
+        "rule": spark.createDataFrame([(key,) for key in URL_RULES], "key string"),
+        "spam": pages.where(spam).select(F.concat(host, F.lit("/")).alias("key")),
+    }
     found = url_filter.match_lists(pages, lists)
-    allowed = F.coalesce(F.length("allow"), F.lit(0)) > F.coalesce(F.length("block"), F.lit(0))
-    rule = F.when(allowed, F.col("allow")).otherwise(F.col("block"))
-    blocked = F.when(rule.isNotNull(), ~allowed).otherwise(F.col("spam").isNotNull())
-    return found.select("page_id", "host", "path", rule.alias("rule"), F.when(blocked, "block").otherwise("allow").alias("verdict"))
+    decided = F.create_map(*[F.lit(x) for rule in URL_RULES.items() for x in rule])[F.col("rule")]
+    verdict = F.coalesce(decided, F.when(F.col("spam").isNotNull(), "block").otherwise("allow"))
+    return found.select("page_id", "host", "path", "rule", verdict.alias("verdict"))
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:

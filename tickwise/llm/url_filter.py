@@ -87,28 +87,30 @@ def _level(keys: DataFrame, count: int, rate: float, number: int) -> Level:
     return level
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame) -> list[Level]:
-    """The cascade for the string column ``key`` of ``listed``, exact for every key of
-    ``universe`` and ``listed``. Keys may repeat.
+def key_table(lists: dict[str, DataFrame], universe: DataFrame) -> DataFrame:
+    """Every different ``key`` of ``universe`` and of the ``lists``, with one boolean column for each
+    list that says whether it holds the key."""
+    marked = universe.select("key", F.lit(None).cast("string").alias("list"))
+    for name, listed in lists.items():
+        marked = marked.unionByName(listed.select("key", F.lit(name).alias("list")))
+    flags = [F.coalesce(F.bool_or(F.col("list") == name), F.lit(False)).alias(name) for name in lists]
+    return store(marked.where("key IS NOT NULL").groupBy("key").agg(*flags), "url-keys")
+
 
-    Its size follows the listed keys: the first filter is strict enough to leave
-    about as many false keys as there are listed ones. More than ``MAX_LISTED``
-    different keys are refused; ``listed_keys`` then joins instead.
+def build_cascade(keys: DataFrame, name: str, inside: int, outside: int) -> list[Level]:
+    """The cascade for the list ``name`` of a ``key_table`` that has ``inside`` listed keys and ``outside`` others.
+
+    Its size follows the listed keys: the first filter is strict enough to leave about as many
+    false keys as there are listed ones, and each later filter leaves one in 256.
     """
-    marked = listed.select("key", F.lit(True).alias("listed")).unionByName(universe.select("key", F.lit(False).alias("listed")))
-    keys = store(marked.where("key IS NOT NULL").groupBy("key").agg(F.max("listed").alias("listed")), "url-keys")
-    count = {row["listed"]: row["count"] for row in keys.groupBy("listed").count().collect()}
-    inside, outside = count.get(True, 0), count.get(False, 0)
-    if inside > MAX_LISTED:
-        raise ValueError(f"{inside} listed keys; one cascade holds {MAX_LISTED}")
     levels: list[Level] = []
-    encoded, rest = keys.where("listed"), keys.where("NOT listed")
+    encoded, rest = keys.where(F.col(name)).select("key"), keys.where(~F.col(name)).select("key")
     rate = min(0.5, max(inside, 1) / max(outside, 1) / math.sqrt(2))
     while inside:
         level = _level(encoded, inside, rate, len(levels))
         levels.append(level)
         encoded, rest = store(rest.where(level.passes(F.col("key"))), "url-keys"), encoded
-        inside, rate = encoded.count(), 0.5
+        inside, rate = encoded.count(), 1 / 256
     return levels
 
 
@@ -133,13 +135,14 @@ def match_lists(urls: DataFrame, lists: dict[str, DataFrame], url_column: str =
     A list of more than ``MAX_LISTED`` different keys is matched by a shuffled join.
     """
     out = urls.withColumn("host", host_of(F.col(url_column))).withColumn("path", path_of(F.col(url_column)))
-    keys = keys_of(F.col("host"), F.col("path"))
-    universe = store(out.select(F.explode(keys).alias("key")).distinct(), "url-universe")
-    for name, listed in lists.items():
-        if listed.distinct().count() <= MAX_LISTED:
-            out = out.withColumn(name, longest_listed(build_cascade(listed, universe), keys))
+    covering = keys_of(F.col("host"), F.col("path"))
+    keys = key_table(lists, out.select(F.explode(covering).alias("key")))
+    total, *inside = keys.agg(F.count(F.lit(1)), *[F.count_if(name) for name in lists]).first()
+    for (name, listed), count in zip(lists.items(), inside):
+        if count <= MAX_LISTED:
+            out = out.withColumn(name, longest_listed(build_cascade(keys, name, count, total - count), covering))
         else:
-            out = _match_by_join(out, listed, name, keys)
+            out = _match_by_join(out, listed, name, covering)
     return out
 
 
