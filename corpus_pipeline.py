@@ -19,7 +19,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Without lines that an earlier document has; ``n_chars`` follows the text."""
+    """Without lines that an earlier document has; ``n_chars`` follows the text. A copy is left
+    with an empty text, and the next stage keeps one of those."""
     kept = line_dedup.drop_repeated_lines(docs)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
