@@ -2,8 +2,9 @@
 
 Both decoders parse every field as text first, because producers write the
 numbers either as JSON strings or as bare JSON numbers; the number rules of
-:mod:`tickwise.functions.numbers` then give the typed values. A corrupt-record
-field tells malformed JSON apart from an object that merely lacks fields.
+:mod:`tickwise.functions.numbers` then give the typed values. A payload is
+parsed as a list of one object, so text after the object, a second object or a
+bare ``NaN`` makes it malformed, apart from an object that merely lacks fields.
 """
 
 from __future__ import annotations
@@ -19,12 +20,11 @@ BAR_FIELDS = ["timestamp", "open", "high", "low", "close", "volume", "lastClose"
 # Field names of a statistics message, in wire order.
 STAT_FIELDS = ["lastTimestamp", "meanHigh", "meanLow", "meanOpen", "meanClose", "meanVolume", "lastClose"]
 
-CORRUPT = "_corrupt"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _text_schema(fields: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields] + [T.StructField(CORRUPT, T.StringType())])
+    return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
 
 BAR_TEXT_SCHEMA = _text_schema(BAR_FIELDS)
@@ -32,13 +32,14 @@ STAT_TEXT_SCHEMA = _text_schema(STAT_FIELDS)
 
 
 def parse_text_fields(value_text: Column, schema: T.StructType) -> Column:
-    """Parse a JSON object into a struct of text fields (numbers keep their text)."""
-    return F.from_json(value_text, schema, _PARSE_OPTIONS)
+    """Parse JSON objects into structs of text fields (numbers keep their text)."""
+    return F.from_json(F.concat(F.lit("["), value_text, F.lit("]")), T.ArrayType(schema), _PARSE_OPTIONS)
 
 
 def is_json_object(value_text: Column, parsed: Column) -> Column:
     """True for text that parses as one JSON object."""
-    return value_text.rlike(r"^\s*\{") & parsed.getField(CORRUPT).isNull()
+    text = F.btrim(value_text, F.lit(" \t\r\n"))
+    return F.coalesce(text.startswith("{") & text.endswith("}") & (F.size(parsed) == 1), F.lit(False))
 
 
 def encode_bar_json(timestamp: Column, open_: Column, high: Column, low: Column, close: Column,

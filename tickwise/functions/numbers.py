@@ -12,9 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional point, optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A whole number: optional sign and digits only.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+# The range of a bigint; whole numbers beyond it read as its nearest end.
+_LEAST, _MOST = -(1 << 63), (1 << 63) - 1
 
 
 def is_number_text(text: Column) -> Column:
@@ -29,8 +31,11 @@ def price_from_text(text: Column) -> Column:
 
 def whole_from_text(text: Column) -> Column:
     """Whole value of a number text: whole numbers as they are, decimals
-    truncated toward zero (``12.7`` gives 12), any other text 0."""
-    as_double = text.try_cast("double").try_cast("bigint")
+    truncated toward zero (``12.7`` gives 12), any other text 0. Numbers
+    beyond the range of a bigint read as its nearest end."""
+    value = text.try_cast("double")
+    as_double = F.when(value >= float(_MOST), F.lit(_MOST)).when(value <= float(_LEAST), F.lit(_LEAST)).otherwise(
+        value.try_cast("bigint"))
     return (
         F.when(text.rlike(WHOLE_NUMBER), F.coalesce(text.try_cast("bigint"), as_double))
         .when(is_number_text(text), as_double)
@@ -50,10 +55,10 @@ def exact_mean(value: Column, scale: int = 6) -> Column:
     """Arithmetic mean from an exact decimal sum, so the result does not
     depend on how rows are split across tasks or in which order they are
     added. ``scale`` is the number of decimals the values carry; bar prices
-    carry six."""
-    precision = 18 if scale <= 6 else 38
-    total = F.sum(value.cast(f"decimal({precision},{scale})"))
-    return total.cast("double") / F.count(F.lit(1))
+    carry six. If any value does not fit, the mean is the plain one of doubles."""
+    exact = value.try_cast(f"decimal({18 if scale <= 6 else 38},{scale})")
+    fits = F.coalesce(F.bool_and(value.isNull() | F.coalesce(exact.cast("double") == value, F.lit(False))), F.lit(True))
+    return F.when(fits, F.sum(F.when(value.isNotNull(), exact)).cast("double") / F.count(value)).otherwise(F.avg(value))
 
 
 def whole_div(numerator: Column, denominator: Column) -> Column:
@@ -63,4 +68,9 @@ def whole_div(numerator: Column, denominator: Column) -> Column:
 
 def truncated_mean(value: Column) -> Column:
     """Sum of whole values divided by the row count, fraction dropped."""
-    return whole_div(F.sum(value), F.count(F.lit(1)))
+    return whole_div(whole_sum(value), F.count(F.lit(1)))
+
+
+def whole_sum(value: Column) -> Column:
+    """Sum of whole values, wide enough for any number of them."""
+    return F.sum(value.cast("decimal(19,0)"))

@@ -32,7 +32,7 @@ def delta_percentage(statistic: Column, previous: Column, mean_volume: Column) -
         .when(diff < 0, F.lit(float("-inf")))
         .otherwise(F.lit(float("nan")))
     )
-    scaled = diff / (F.lit(100) * mean_volume.cast("bigint")).cast("double")
+    scaled = diff / (F.lit(100.0) * mean_volume.cast("bigint").cast("double"))
     return F.when(mean_volume == 0, by_zero).otherwise(scaled)
 
 

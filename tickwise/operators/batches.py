@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions.numbers import whole_div
+from tickwise.functions.numbers import exact_mean, whole_div, whole_sum
 from tickwise.functions.signal import aggregated_statistic
 from tickwise.operators.ordering import position_within
 
@@ -28,7 +28,7 @@ MEAN_SCALE = 18
 MEAN_COLUMNS = ["mean_open", "mean_high", "mean_low", "mean_close"]
 
 
-def assign_batches(bars: DataFrame, keys: Sequence[str], order: Sequence[Column], chunk: Column,
+def assign_batches(bars: DataFrame, keys: Sequence[str], order: Sequence[Column], chunk: Column | None = None,
                    size: int = BARS_PER_BATCH, position: str = "position",
                    batch: str = "batch_id") -> DataFrame:
     """Number each key's rows from 0 in ``order`` and cut them into batches
@@ -42,7 +42,7 @@ def _bar_aggregates(rows: Column, last_by: str, count_name: str) -> list[Column]
     n = F.count(F.when(rows, F.lit(1)))
 
     def mean(c: str) -> Column:
-        return F.sum(F.when(rows, F.col(c).cast("decimal(18,6)"))).cast("double") / n
+        return exact_mean(F.when(rows, F.col(c)), PRICE_SCALE)
 
     return [
         n.alias(count_name),
@@ -50,7 +50,7 @@ def _bar_aggregates(rows: Column, last_by: str, count_name: str) -> list[Column]
         mean("high").alias("mean_high"),
         mean("low").alias("mean_low"),
         mean("close").alias("mean_close"),
-        whole_div(F.sum(F.when(rows, F.col("volume"))), n).alias("mean_volume"),
+        whole_div(whole_sum(F.when(rows, F.col("volume"))), n).alias("mean_volume"),
         F.max_by(F.when(rows, F.col("timestamp")), F.when(rows, F.col(last_by))).alias("last_timestamp"),
         F.max_by(F.when(rows, F.col("adj_close")), F.when(rows, F.col(last_by))).alias("last_close"),
     ]
@@ -61,12 +61,12 @@ def _rollup_aggregates(rows: Column, last_by: str, count_name: str) -> list[Colu
     n = F.count(F.when(rows, F.lit(1)))
 
     def mean(c: str) -> Column:
-        return F.sum(F.when(rows, F.col(c).cast(f"decimal(38,{MEAN_SCALE})"))).cast("double") / n
+        return exact_mean(F.when(rows, F.col(c)), MEAN_SCALE)
 
     return [
         n.alias(count_name),
         *[mean(c).alias(c) for c in MEAN_COLUMNS],
-        whole_div(F.sum(F.when(rows, F.col("mean_volume"))), n).alias("mean_volume"),
+        whole_div(whole_sum(F.when(rows, F.col("mean_volume"))), n).alias("mean_volume"),
         F.max_by(F.when(rows, F.col("last_timestamp")), F.when(rows, F.col(last_by))).alias("last_timestamp"),
         F.max_by(F.when(rows, F.col("last_close")), F.when(rows, F.col(last_by))).alias("last_close"),
     ]

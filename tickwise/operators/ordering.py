@@ -4,10 +4,10 @@ A plain ``row_number() over (partition by symbol order by ...)`` sends every
 row of a symbol to one task. A shared label or a very active symbol can hold a
 third of a table, so these operators use a two-level form instead:
 
-1. rows are cut into chunks by a caller-given ``chunk`` column that never
-   decreases along the order within a key (a coarse time bucket or a range of
-   sequence numbers); the window runs per ``(key, chunk)``, so no task sees
-   more than one chunk of a key;
+1. rows are cut into chunks: ranges of equally many rows or, where a column
+   bounds the rows of a chunk by itself (a range of unique sequence numbers),
+   a caller-given ``chunk``; the window runs per ``(key, chunk)``, so no task
+   sees more than one chunk of a key;
 2. a small per-``(key, chunk)`` table of counts (or maxima) gives each chunk
    what came before it, with a prefix window over chunks only;
 3. one join adds that prefix back. The join key is the window's own
@@ -25,6 +25,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.session import store
+
+_ROW = "_row_number"
 _CHUNK = "_chunk"
 _LOCAL = "_local"
 _SIZE = "_size"
@@ -35,39 +38,58 @@ _SHIFT = "_shift"
 _PRIOR = "_prior"
 
 
-def position_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], chunk: Column,
-                    name: str = "position") -> DataFrame:
+def _in_ranges(df: DataFrame, keys: list[str], order: Sequence[Column], ranges: int | None) -> DataFrame:
+    """``df`` stored with its chunk: the number of one of many ranges of about
+    equally many rows in the order of ``keys`` and ``order``. Rows that tie may
+    fall into neighbouring ranges, so copies of one row cannot fill a range."""
+    numbered = df.withColumn(_ROW, F.monotonically_increasing_id())
+    by = [*keys, *order, _ROW]
+    ranged = numbered.repartitionByRange(ranges, *by) if ranges else numbered.repartitionByRange(*by)
+    return store(ranged.withColumn(_CHUNK, F.spark_partition_id()).drop(_ROW), "ordered-ranges")
+
+
+def _with_chunk_values(local: DataFrame, chunks: DataFrame, keys: list[str]) -> DataFrame:
+    """Join the per-chunk table; null keys and chunks match too, so no row is lost."""
+    names = [*keys, _CHUNK]
+    right = chunks.withColumnsRenamed({c: f"_of{c}" for c in names})
+    same = [F.col(c).eqNullSafe(F.col(f"_of{c}")) for c in names]
+    return local.join(right, on=same, how="inner").drop(*[f"_of{c}" for c in names])
+
+
+def position_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], chunk: Column | None = None,
+                    name: str = "position", ranges: int | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row among the rows with the
     same ``keys``, following ``order``. Rows that tie on ``order`` take
     consecutive positions in either order, so ties should be identical rows.
 
     ``chunk`` must never decrease along ``order`` within a key; its width
-    bounds the work of one task. Keys must be non-null.
+    bounds the work of one task. Without it the rows are cut into ``ranges``
+    of equal size (by default as many as the session's shuffles have).
     """
     keys = list(keys)
-    chunked = df.withColumn(_CHUNK, chunk)
+    chunked = _in_ranges(df, keys, order, ranges) if chunk is None else df.withColumn(_CHUNK, chunk)
     local_order = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
     local = chunked.withColumn(_LOCAL, F.row_number().over(local_order) - 1)
     sizes = chunked.groupBy(*keys, _CHUNK).agg(F.count(F.lit(1)).alias(_SIZE))
     earlier = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, _CHUNK, F.coalesce(F.sum(_SIZE).over(earlier), F.lit(0)).alias(_OFFSET))
-    joined = local.join(offsets, on=[*keys, _CHUNK], how="inner")
+    joined = _with_chunk_values(local, offsets, keys)
     return joined.withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL)).cast("bigint")).drop(_CHUNK, _LOCAL, _OFFSET)
 
 
-def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column], chunk: Column, value: str,
-               name: str) -> DataFrame:
+def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column], chunk: Column | None, value: str,
+               name: str, ranges: int | None = None) -> DataFrame:
     """Add ``name``: the greatest ``value`` among earlier rows of the same
     ``keys`` in ``order`` (null for a key's first row). Same chunking rules as
     :func:`position_within`."""
     keys = list(keys)
-    chunked = df.withColumn(_CHUNK, chunk)
+    chunked = _in_ranges(df, keys, order, ranges) if chunk is None else df.withColumn(_CHUNK, chunk)
     local_frame = Window.partitionBy(*keys, _CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = chunked.withColumn(_LOCAL, F.max(value).over(local_frame))
     chunk_max = chunked.groupBy(*keys, _CHUNK).agg(F.max(value).alias(_CHUNK_MAX))
     earlier = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     prefix = chunk_max.select(*keys, _CHUNK, F.max(_CHUNK_MAX).over(earlier).alias(_EARLIER))
-    joined = local.join(prefix, on=[*keys, _CHUNK], how="inner")
+    joined = _with_chunk_values(local, prefix, keys)
     return joined.withColumn(name, F.greatest(F.col(_LOCAL), F.col(_EARLIER))).drop(_CHUNK, _LOCAL, _EARLIER)
 
 
@@ -104,14 +126,3 @@ def attach_previous(df: DataFrame, keys: Sequence[str], index: str, value: str,
 def seq_chunk(seq: Column, width: int) -> Column:
     """Chunk of a sequence number: ``seq div width``."""
     return F.call_function("div", seq, F.lit(int(width)))
-
-
-def time_chunk(ts: Column, width_seconds: int = 3600) -> Column:
-    """Chunk of a timestamp: the index of its fixed ``width_seconds`` bucket."""
-    return F.call_function("div", F.unix_micros(ts), F.lit(int(width_seconds) * 1_000_000))
-
-
-def text_chunk(text: Column, length: int = 7) -> Column:
-    """Chunk of a text: its first ``length`` characters (``YYYY-MM`` of a
-    date), which never decreases in code-point order."""
-    return F.substring(text, 1, length)

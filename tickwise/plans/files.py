@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickwise.functions.lines import symbol_from_path
 from tickwise.functions.signal import DEFAULT_THRESHOLD
 from tickwise.operators.batches import BARS_PER_BATCH, assign_batches, summarise_bars
-from tickwise.operators.ordering import text_chunk
 from tickwise.operators.signals import with_signals
 from tickwise.session import read_table, run_folder, store
 from tickwise.sources.topics import BAR_TOPIC_PATTERN, write_topic_table
@@ -22,8 +21,6 @@ from tickwise.sources.price_files import (
 )
 
 
-# Partitions of the bar topic table written by the ingest job.
-TOPIC_PARTITIONS = 8
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +54,7 @@ def tag_symbol_from_path(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_price_files(spark: SparkSession, folder: str, topic: str = BAR_TOPIC_PATTERN,
-                       partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+                       partitions: int | None = None) -> DataFrame:
     """The ingest job: one keyed JSON bar message per kept line, written to a
     bar topic table (key = symbol, messages of a file in line order), with the
     rejected lines quarantined beside it. Returns the published messages."""
@@ -99,8 +96,7 @@ def file_signals_from_lines(price_lines: DataFrame, size: int = BARS_PER_BATCH,
     line number), and signals. The parsed bars are stored once, since the
     ordering pass reads them twice."""
     bars = store(parse_lines(price_lines), "parsed-bars")
-    batched = assign_batches(bars, ["symbol"], [F.col("timestamp"), F.col("line_no")],
-                             text_chunk(F.col("timestamp")), size)
+    batched = assign_batches(bars, ["symbol"], [F.col("timestamp"), F.col("line_no")], size=size)
     stats = summarise_bars(batched, ["symbol"], "batch_id", "position", previous=True)
     signals = with_signals(stats, ["symbol"], "batch_id", threshold)
     return signals.select("symbol", "batch_id", "last_timestamp", "last_close", "mean_volume", "statistic",

@@ -22,7 +22,7 @@ from tickwise.operators.batches import (
     week_start,
 )
 from tickwise.operators.merge import merge_into
-from tickwise.operators.ordering import attach_previous, max_before, position_within, text_chunk
+from tickwise.operators.ordering import attach_previous, max_before, position_within
 from tickwise.operators.signals import with_signals
 from tickwise.session import read_table, run_folder
 from tickwise.sources.history import history_chunk, kept_bars, rejected_bars
@@ -38,8 +38,6 @@ DELTA_QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 # Fixed four-week windows start on this Monday or a multiple of 28 days from it.
 WINDOW_ORIGIN = "1970-01-05"
 WINDOW_DAYS = 28
-# Partitions of the topic tables the encoders publish to.
-TOPIC_PARTITIONS = 8
 
 
 def history(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +123,7 @@ def batch_last_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_position_report(spark: SparkSession, folder: str, threshold: float = 0.05) -> DataFrame:
     """The deltas of the five-bar signals classified at a caller's threshold."""
-    signals = price_signals(spark, folder)
+    signals = price_signals_from_history(history(spark, folder))
     return signals.select("symbol", "batch_id", "delta_percentage",
                           classify_position(F.col("delta_percentage"), threshold).alias("position"))
 
@@ -155,7 +153,7 @@ def threshold_sweep(spark: SparkSession, folder: str, thresholds: list[float] |
         pos = classify_position(delta, t)
         for p in POSITIONS:
             counts.append(F.count(F.when(pos == p, F.lit(1))).alias(f"c{i}_{p}"))
-    wide = price_signals(spark, folder).agg(*counts)
+    wide = price_signals_from_history(history(spark, folder)).agg(*counts)
     entries = []
     for i, t in enumerate(thresholds):
         for p in POSITIONS:
@@ -170,7 +168,7 @@ def approx_delta_quantiles(spark: SparkSession, folder: str, quantiles: list[flo
     ``1 / accuracy`` of their number, from one mergeable sketch."""
     quantiles = DELTA_QUANTILES if quantiles is None else quantiles
     delta = F.col("delta_percentage")
-    finite = price_signals(spark, folder).filter(~F.isnan(delta) & (F.abs(delta) != F.lit(float("inf"))))
+    finite = price_signals_from_history(history(spark, folder)).filter(~F.isnan(delta) & (F.abs(delta) != F.lit(float("inf"))))
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     sketch = finite.agg(F.percentile_approx(delta, qs, accuracy).alias("values"))
     pairs = sketch.select(F.explode(F.arrays_zip(qs.alias("q"), F.col("values").alias("delta"))).alias("p"))
@@ -179,7 +177,7 @@ def approx_delta_quantiles(spark: SparkSession, folder: str, quantiles: list[flo
 
 def latest_signal_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's most recent five-bar signal."""
-    signals = price_signals(spark, folder)
+    signals = price_signals_from_history(history(spark, folder))
     latest = signals.groupBy("symbol").agg(
         F.max_by(F.struct("batch_id", "last_timestamp", "last_close", "delta_percentage", "position"),
                  "batch_id").alias("s"))
@@ -188,7 +186,7 @@ def latest_signal_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
 
 def signal_breadth_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Sell, buy and hold counts across all symbols per signal date."""
-    signals = price_signals(spark, folder)
+    signals = price_signals_from_history(history(spark, folder))
     pos = F.col("position")
     return signals.groupBy("last_timestamp").agg(
         F.count(F.when(pos == SELL, 1)).alias("sells"),
@@ -200,7 +198,7 @@ def signal_breadth_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def signal_counts_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's signal counts and first and last signal dates."""
-    signals = price_signals(spark, folder)
+    signals = price_signals_from_history(history(spark, folder))
     pos = F.col("position")
     return signals.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("signals"),
@@ -214,7 +212,7 @@ def signal_counts_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
 
 def position_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Batches where a symbol's position differs from the batch before."""
-    signals = price_signals(spark, folder).select("symbol", "batch_id", "last_timestamp", "position")
+    signals = price_signals_from_history(history(spark, folder)).select("symbol", "batch_id", "last_timestamp", "position")
     paired = attach_previous(signals, ["symbol"], "batch_id", "position", "from_position", default=None)
     changed = paired.filter(F.col("from_position").isNotNull() & (F.col("from_position") != F.col("position")))
     return changed.select("symbol", "batch_id", "last_timestamp", "from_position",
@@ -324,7 +322,7 @@ def four_week_rollups(spark: SparkSession, folder: str, threshold: float = DEFAU
 # ---------------------------------------------------------------- encoders
 
 def encode_bar_messages(spark: SparkSession, folder: str, topic: str = BAR_TOPIC_PATTERN,
-                        partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+                        partitions: int | None = None) -> DataFrame:
     """Every stored bar as a JSON bar message as the ingest stage writes it (all fields strings),
     published to a bar topic table keyed by symbol in seq order. Returns the
     published messages."""
@@ -338,7 +336,7 @@ def encode_bar_messages(spark: SparkSession, folder: str, topic: str = BAR_TOPIC
 
 
 def encode_stat_messages(spark: SparkSession, folder: str, topic: str = STATS_TOPIC,
-                         partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+                         partitions: int | None = None) -> DataFrame:
     """Every five-bar batch statistic as a JSON statistics message, as the signal stage reads it,
     published to a statistics topic table keyed by symbol in batch order.
     Returns the published messages."""
@@ -379,7 +377,7 @@ def split_dates_from_history(history_bars: DataFrame) -> DataFrame:
     """:func:`split_dates` over a DataFrame of stored bars."""
     bars = kept_bars(history_bars).filter(F.col("adj_close") > 0)
     ranked = position_within(bars.withColumn("ratio", F.col("close") / F.col("adj_close")), ["symbol"],
-                             [F.col("timestamp"), F.col("seq")], text_chunk(F.col("timestamp")), "bar_index")
+                             [F.col("timestamp"), F.col("seq")], name="bar_index")
     paired = attach_previous(ranked.select("symbol", "bar_index", "seq", "timestamp", "ratio"), ["symbol"],
                              "bar_index", "ratio", "ratio_before", default=None)
     factor = F.col("ratio_before") / F.col("ratio")

@@ -23,8 +23,6 @@ STAT_OUTPUT = ["symbol", "batch_id", "bar_count", "last_timestamp", "mean_open",
                "mean_close", "mean_volume", "last_close"]
 # Width, in offsets, of one ordering chunk within a topic partition.
 OFFSET_CHUNK = 1 << 20
-# Partitions of the statistics topic table.
-TOPIC_PARTITIONS = 8
 
 
 def bar_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +87,7 @@ def late_bar_report(spark: SparkSession, folder: str) -> DataFrame:
     """Bars that arrive after a bar of the same symbol with a later date."""
     bars = stored_bars(spark, folder)
     order = [F.col(c) for c in msg.ARRIVAL_ORDER]
-    marked = max_before(bars, ["symbol"], order, msg.message_chunk(), "timestamp", "max_earlier")
+    marked = max_before(bars, ["symbol"], order, None, "timestamp", "max_earlier")
     late = marked.filter(F.col("timestamp") < F.col("max_earlier"))
     return late.select("topic", "partition", "offset", "symbol", "timestamp", "max_earlier")
 
@@ -139,12 +137,12 @@ def partition_batch_statistics(spark: SparkSession, folder: str, size: int = BAR
 
 
 def bar_statistics_from_bars(bars: DataFrame, size: int = BARS_PER_BATCH,
-                             chunk_seconds: int = msg.MESSAGE_CHUNK_SECONDS, previous: bool = False) -> DataFrame:
+                             previous: bool = False) -> DataFrame:
     """Per symbol, every ``size`` decoded bars in arrival order: statistics and
     the JSON statistics message (``value``); with ``previous``, also the
     statistic of the batch before."""
     order = [F.col(c) for c in msg.ARRIVAL_ORDER]
-    batched = assign_batches(bars, ["symbol"], order, msg.message_chunk(chunk_seconds), size)
+    batched = assign_batches(bars, ["symbol"], order, size=size)
     stats = summarise_bars(batched, ["symbol"], "batch_id", "position", previous=previous)
     value = encode_stat_json(F.col("last_timestamp"), F.col("mean_high"), F.col("mean_low"), F.col("mean_open"),
                              F.col("mean_close"), F.col("mean_volume"), F.col("last_close"))
@@ -174,8 +172,7 @@ def bar_statistics_job(spark: SparkSession, folder: str, pattern: str = BAR_TOPI
     out = run_folder(spark, "bar-statistics")
     msg.reject_bar_messages(messages).write.mode("overwrite").parquet(f"{out}/quarantine")
     stats = bar_statistics_from_bars(store(msg.decode_bar_messages(messages), "decoded-bars"))
-    write_topic_table(stats, f"{out}/statistics", STATS_TOPIC, F.col("symbol"), F.col("value"), TOPIC_PARTITIONS,
-                      order=["symbol", "batch_id"], mode="overwrite")
+    write_topic_table(stats, f"{out}/statistics", STATS_TOPIC, F.col("symbol"), F.col("value"), order=["symbol", "batch_id"], mode="overwrite")
     published = spark.read.parquet(f"{out}/statistics")
     return published.select(*STAT_OUTPUT, F.col("value").cast("string").alias("value"))
 

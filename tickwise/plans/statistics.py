@@ -61,7 +61,7 @@ def aggregated_statistic(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_statistics(stats: DataFrame, keys: list[str] | None = None, name: str = "rollup_id") -> DataFrame:
     """Decoded statistics with their 0-based rank per key in message order."""
     keys = ["symbol"] if keys is None else keys
-    return position_within(stats, keys, [F.col(c) for c in STAT_ORDER], msg.message_chunk(), name)
+    return position_within(stats, keys, [F.col(c) for c in STAT_ORDER], name=name)
 
 
 def signals_from_statistics(stats: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

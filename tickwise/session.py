@@ -60,21 +60,6 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a narrow batch input over the cluster's cores before CPU-heavy
-    row work (parsing JSON or text). An input already split wider than the
-    cluster's parallelism, and any stream, is returned as it is, so large
-    inputs never pay for an extra shuffle."""
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < cores
-    except Exception:  # a remote session exposes neither; leave the plan to the server
-        return df
-    return df.repartition(cores) if narrow else df
-
-
 def path_has_files(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the cluster's file system and holds something."""
     jvm = spark.sparkContext._jvm

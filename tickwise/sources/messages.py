@@ -21,15 +21,12 @@ from tickwise.functions.codec import (
     parse_text_fields,
 )
 from tickwise.functions.numbers import is_number_text, price_from_text, whole_from_text
-from tickwise.operators.ordering import time_chunk
-from tickwise.session import spread
+from tickwise.sources.topics import TOPIC_SCHEMA
 
 BAR_REQUIRED = ["timestamp", "open", "high", "low", "close", "volume"]
 STAT_REQUIRED = ["lastTimestamp", "meanHigh", "meanLow", "meanOpen", "meanClose", "meanVolume", "lastClose"]
 # The bar fields that can be read as zero when their text is not a number, in report order.
 ZERO_FILL_FIELDS = ["open", "high", "low", "close", "volume", "lastClose"]
-# Width, in seconds, of one ordering chunk of messages (by send time).
-MESSAGE_CHUNK_SECONDS = 3600
 
 ARRIVAL_ORDER = ["timestamp_sent", "topic", "partition", "offset"]
 
@@ -60,12 +57,12 @@ def classify_bar_messages(messages: DataFrame) -> DataFrame:
     """Add ``value_text``, ``reason`` (null when accepted), the typed bar
     fields and ``zero_fields``, parsing each payload once."""
     value_text = F.col("value").cast("string")
-    parsed_df = spread(messages).withColumn("value_text", value_text).withColumn(
+    parsed_df = messages.select(*TOPIC_SCHEMA.names).withColumn("value_text", value_text).withColumn(
         "parsed", parse_text_fields(F.col("value_text"), BAR_TEXT_SCHEMA))
-    p = F.col("parsed")
+    p = F.get("parsed", F.lit(0))
     reason = (
         F.when(F.col("value").isNull(), F.lit("no value"))
-        .when(~is_json_object(F.col("value_text"), p), F.lit("bad json"))
+        .when(~is_json_object(F.col("value_text"), F.col("parsed")), F.lit("bad json"))
         .when(_any_null(p, BAR_REQUIRED), F.lit("missing field"))
         .when(F.col("key").isNull(), F.lit("no key"))
     )
@@ -117,11 +114,11 @@ def classify_stat_messages(messages: DataFrame) -> DataFrame:
     """Add ``value_text``, ``reason`` and the typed statistics fields,
     parsing each payload once."""
     value_text = F.col("value").cast("string")
-    parsed_df = spread(messages).withColumn("value_text", value_text).withColumn(
+    parsed_df = messages.select(*TOPIC_SCHEMA.names).withColumn("value_text", value_text).withColumn(
         "parsed", parse_text_fields(F.col("value_text"), STAT_TEXT_SCHEMA))
-    p = F.col("parsed")
+    p = F.get("parsed", F.lit(0))
     reason = (
-        F.when(F.col("value").isNull() | ~is_json_object(F.col("value_text"), p), F.lit("bad json"))
+        F.when(F.col("value").isNull() | ~is_json_object(F.col("value_text"), F.col("parsed")), F.lit("bad json"))
         .when(_any_null(p, STAT_REQUIRED), F.lit("missing field"))
         .when(F.col("key").isNull(), F.lit("no key"))
     )
@@ -155,7 +152,3 @@ def reject_stat_messages(messages: DataFrame) -> DataFrame:
         "partition", "offset", F.col("value_text").alias("value"), "reason"
     )
 
-
-def message_chunk(width_seconds: int = MESSAGE_CHUNK_SECONDS) -> Column:
-    """Ordering chunk of messages: a fixed bucket of their send time."""
-    return time_chunk(F.col("timestamp_sent"), width_seconds)

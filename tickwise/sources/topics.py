@@ -25,6 +25,8 @@ TOPIC_SCHEMA = T.StructType([
 # Default topic names: the bar topics (matched as a pattern) and the statistics topic.
 BAR_TOPIC_PATTERN = "prices"
 STATS_TOPIC = "stats"
+# Offsets that one writing task may use up in an epoch: as many as a task can number rows.
+OFFSETS_PER_EPOCH = 1 << 33
 
 
 def topic_matches(topic: Column, pattern: str) -> Column:
@@ -99,12 +101,20 @@ def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
     df.select("key", "value").write.format("kafka").options(**kafka_sink_options(bootstrap_servers, topic)).save()
 
 
-def write_topic_table(df: DataFrame, path: str, topic: str, key: Column, value: Column, partitions: int,
-                      order: list[str] | None = None, mode: str = "append") -> None:
+def write_topic_table(df: DataFrame, path: str, topic: str, key: Column, value: Column,
+                      partitions: int | None = None, order: list[str] | None = None, mode: str = "append",
+                      epoch: int = 0) -> None:
     """Write messages to a stored topic table: a key always in the same
-    partition and, within a partition, rows written in ``order`` (for example
-    a file's line order)."""
-    rows = with_topic_columns(df, topic, key, value, partitions).repartition(int(partitions), "partition")
+    partition and, within a partition, offsets that follow ``order`` (for
+    example a file's line order). The table has every column of a topic, so
+    the next stage reads it like any other.
+
+    ``partitions`` is by default the session's number of shuffle partitions.
+    Offsets of a later ``epoch`` are higher, and a replayed epoch gets its own again."""
+    partitions = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = with_topic_columns(df, topic, key, value, partitions).repartition(partitions, "partition")
     if order:
         rows = rows.sortWithinPartitions("partition", *order)
+    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit(OFFSETS_PER_EPOCH - 1))
+    rows = rows.withColumns({"offset": in_task + F.lit(epoch * OFFSETS_PER_EPOCH), "timestamp": F.current_timestamp()})
     rows.write.mode(mode).parquet(path)

@@ -34,7 +34,6 @@ from tickwise.sources.topics import (
     STATS_TOPIC,
     subscribe_pattern,
     subscribe_topic,
-    with_topic_columns,
     write_topic_table,
 )
 from tickwise.streaming.state import (
@@ -47,7 +46,6 @@ from tickwise.streaming.state import (
     poll_roller,
 )
 
-TOPIC_PARTITIONS = 8
 STAT_ORDER = ["timestamp_sent", "partition", "offset"]
 # Columns of the signal tables the signal jobs write.
 SIGNAL_TABLE_SCHEMA = T.StructType(STATISTIC_SCHEMA.fields + [
@@ -91,21 +89,19 @@ def bar_statistics_stream(messages: DataFrame, pattern: str = BAR_TOPIC_PATTERN,
     return stats.withColumn("value", value)
 
 
-def as_statistics_topic(stats: DataFrame, topic: str = STATS_TOPIC, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
-    """Statistics rows as messages of the statistics topic: ``key`` (the
-    symbol), ``value`` (the JSON message), ``topic`` and ``partition``, with
-    the typed columns kept beside them for readers that want them."""
-    return with_topic_columns(stats, topic, F.col("symbol"), F.col("value"), partitions)
-
-
 def start_bar_statistics_job(spark: SparkSession, messages: DataFrame, stats_table: str, quarantine: str,
                              checkpoint: str, pattern: str = BAR_TOPIC_PATTERN, size: int = BARS_PER_BATCH,
                              available_now: bool = True) -> list[StreamingQuery]:
     """Start the statistics job: one query writes a statistics message per
     complete batch to ``stats_table``, another quarantines the bar messages
     that cannot be decoded. Each has its own checkpoint."""
-    stats = as_statistics_topic(bar_statistics_stream(messages, pattern, size))
-    stats_writer = (stats.writeStream.format("parquet").option("path", stats_table)
+    stats = bar_statistics_stream(messages, pattern, size)
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        write_topic_table(batch, os.path.join(stats_table, f"epoch={epoch}"), STATS_TOPIC, F.col("symbol"),
+                          F.col("value"), order=["symbol", "batch_id"], mode="overwrite", epoch=epoch)
+
+    stats_writer = (stats.writeStream.foreachBatch(publish)
                     .option("checkpointLocation", os.path.join(checkpoint, "statistics")).outputMode("append"))
     rejects = msg.reject_bar_messages(subscribe_pattern(messages, pattern))
     rejects_writer = (rejects.writeStream.format("parquet").option("path", quarantine)
@@ -188,7 +184,7 @@ def read_landing_stream(spark: SparkSession, landing: str, files_per_trigger: in
 
 def start_paced_ingest(spark: SparkSession, landing: str, topic_table: str, quarantine: str, checkpoint: str,
                        files_per_trigger: int, topic: str = BAR_TOPIC_PATTERN,
-                       partitions: int = TOPIC_PARTITIONS, available_now: bool = True) -> StreamingQuery:
+                       partitions: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Stream price files into the bar topic table at a bounded number of
     files per trigger. Per trigger, kept lines become keyed JSON bar messages
     written in line order within each file, and rejected lines go to the
@@ -198,7 +194,8 @@ def start_paced_ingest(spark: SparkSession, landing: str, topic_table: str, quar
     def write(batch: DataFrame, epoch: int) -> None:
         messages = bar_messages_from_lines(batch)
         write_topic_table(messages, os.path.join(topic_table, f"epoch={epoch}"), topic, F.col("symbol"),
-                          F.col("value"), partitions, order=["file_path", "line_no"], mode="overwrite")
+                          F.col("value"), partitions, order=["file_path", "line_no"], mode="overwrite",
+                          epoch=epoch)
         reject_lines(batch).write.mode("overwrite").parquet(os.path.join(quarantine, f"epoch={epoch}"))
 
     writer = (lines.writeStream.foreachBatch(write)
@@ -249,8 +246,7 @@ def start_per_trigger_statistics(spark: SparkSession, bars: DataFrame, table: st
     """Statistics per symbol over whatever decoded bars each trigger brings,
     interval-based batches, numbered by epoch."""
     def write(batch: DataFrame, epoch: int) -> None:
-        ranked = position_within(batch, ["symbol"], [F.col(c) for c in msg.ARRIVAL_ORDER], msg.message_chunk(),
-                                 "position").withColumn("trigger_id", F.lit(epoch).cast("bigint"))
+        ranked = position_within(batch, ["symbol"], [F.col(c) for c in msg.ARRIVAL_ORDER]).withColumn("trigger_id", F.lit(epoch).cast("bigint"))
         stats = summarise_bars(ranked, ["symbol"], "trigger_id", "position")
         stats.write.mode("overwrite").parquet(os.path.join(table, f"epoch={epoch}"))
 
