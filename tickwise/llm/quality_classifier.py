@@ -12,10 +12,8 @@ score that the network gives to it. With no labelled document all scores are one
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,30 +23,76 @@ from pyspark.sql import functions as F
 ROWS, SIZE = 4096, 32
 #: Labelled documents that the network learns from at most, those of the least hash.
 MAX_LABELLED = 20_000
-_TOKEN = re.compile(rb"[A-Za-z\x80-\xff]+|[0-9]+|[^\sA-Za-z0-9\x80-\xff]+|\n")
-_BLOCK = 50_000
-_SIGNS = np.random.default_rng(7).choice(np.array([-1, 1], np.int32), (ROWS + 1, SIZE))
-_SIGNS[ROWS] = 0  # the gap between texts
-
-
-def token_rows(text: str | None) -> np.ndarray:
-    """The table row of each word, number, run of signs and line end. Words in capitals differ from others."""
-    found = _TOKEN.findall((text or "").encode("utf-8", "surrogatepass"))
-    return np.fromiter(map(crc32, found), np.uint32, len(found)).astype(np.int64) % ROWS
-
-
-def neighbour_sums(rows: np.ndarray) -> np.ndarray:
+#: Bytes that are cut into words at a time. A run of more bytes without a space counts as several words.
+BLOCK = 1 << 17
+# What bytes belong together: spaces, letters, digits, signs; a line end and a gap between texts stand alone.
+_SPACE, _LETTER, _DIGIT, _SIGN, _LINE_END, _GAP = range(6)
+_KIND = np.full(256, _SIGN, np.uint8)
+_KIND[list(b" \t\r\f\v")], _KIND[ord("\n")], _KIND[0xFF] = _SPACE, _LINE_END, _GAP
+_KIND[[*range(65, 91), *range(97, 123), *range(128, 255)]], _KIND[48:58] = _LETTER, _DIGIT
+_FACTOR = 0x9E3779B97F4A7C15
+_VECTORS = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (ROWS + 1, SIZE))
+_VECTORS[ROWS] = 0  # the gap between texts
+
+
+def token_rows(data: bytes) -> np.ndarray:
+    """The table row of each word, number, run of signs and line end in UTF-8 ``data``, and ``ROWS``
+    for each gap byte 0xFF. Words in capitals differ from others.
+
+    A word's hash is the polynomial of its bytes, taken for all words at once: powers count from
+    the start of ``data``, and the inverse power of a word's own start removes that offset.
+    """
+    if not data:
+        return np.zeros(0, np.int64)
+    codes = np.frombuffer(data, np.uint8)
+    kinds = _KIND[codes]
+    starts = np.flatnonzero(np.concatenate([[True], (kinds[1:] != kinds[:-1]) | (kinds[1:] >= _LINE_END)]))
+    starts_kind = kinds[starts]
+    power = np.cumprod(np.full(len(codes), _FACTOR, np.uint64))
+    inverse = np.cumprod(np.full(len(codes), pow(_FACTOR, -1, 1 << 64), np.uint64))
+    sums = np.add.reduceat(power * (codes + np.uint64(1)), starts) * inverse[starts]
+    rows = ((sums ^ (sums >> np.uint64(29))) * np.uint64(_FACTOR) >> np.uint64(52)).astype(np.int64)
+    return np.where(starts_kind == _GAP, ROWS, rows)[starts_kind != _SPACE]
+
+
+def text_blocks(texts: Iterable[str | None]) -> Iterator[bytes]:
+    """The texts in UTF-8, a gap byte after each, in blocks of about ``BLOCK`` bytes. Short texts share
+    a block; a long one has blocks of its own, so where it is cut depends on nothing but itself."""
+    waiting, held = [], 0
+    for text in texts:
+        data = (text or "").encode("utf-8", "surrogatepass")
+        if held and held + len(data) > BLOCK:
+            yield b"".join(waiting)
+            waiting, held = [], 0
+        at = 0
+        while len(data) - at > BLOCK:
+            end = data.rfind(b" ", at, at + BLOCK) + 1 or at + BLOCK
+            yield data[at:end]
+            at = end
+        waiting += [data[at:], b"\xff"]
+        held += len(data) - at + 1
+    if waiting:
+        yield b"".join(waiting)
+
+
+def neighbour_sums(blocks: Iterable[np.ndarray]) -> np.ndarray:
     """For each table row, how often it occurs and the sum of the random vectors up to two places away."""
-    sums = np.zeros((ROWS + 1, 1 + SIZE), np.int64)
-    rows = np.concatenate([[ROWS] * 2, rows, [ROWS] * 2])
-    for at in range(2, len(rows) - 2, _BLOCK):
-        here = rows[at : min(at + _BLOCK, len(rows) - 2)]
-        near = sum(_SIGNS[rows[at + shift : at + shift + len(here)]] for shift in (-2, -1, 1, 2))
-        order = np.argsort(here.astype(np.uint16), kind="stable")
-        starts = np.flatnonzero(np.diff(here[order], prepend=-1))
-        sums[here[order][starts], 1:] += np.add.reduceat(near[order], starts)
-        sums[:, 0] += np.bincount(here, minlength=ROWS + 1)
-    return sums[:ROWS]
+    often, pairs = np.zeros(ROWS + 1, np.int64), np.zeros((ROWS + 1) ** 2, np.int64)
+    last = np.full(2, ROWS)
+    for rows in blocks:
+        often += np.bincount(rows, minlength=ROWS + 1)
+        rows = np.concatenate([last, rows])
+        np.add.at(pairs, rows[1:-1] * (ROWS + 1) + rows[2:], 1)
+        np.add.at(pairs, rows[:-2] * (ROWS + 1) + rows[2:], 1)
+        last = rows[-2:]
+    pairs = pairs.reshape(ROWS + 1, ROWS + 1)
+    vectors, sums = _VECTORS.astype(float), np.zeros((ROWS + 1, SIZE))
+    seen = np.flatnonzero(often)
+    for some in np.array_split(seen, len(seen) // 256 + 1):  # whole numbers below 2**53 stay exact
+        follow = pairs[some].astype(float)
+        sums[some] += follow @ vectors
+        sums += follow.T @ vectors[some]
+    return np.column_stack([often, sums.astype(np.int64)])[:ROWS]
 
 
 def word_vectors(docs: DataFrame, text_column: str = "text") -> np.ndarray:
@@ -57,16 +101,8 @@ def word_vectors(docs: DataFrame, text_column: str = "text") -> np.ndarray:
     names = [f"c{i}" for i in range(1 + SIZE)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, waiting, held = np.zeros((ROWS, 1 + SIZE), np.int64), [], 0
-        for batch in batches:
-            for text in batch.column(0):
-                waiting += [token_rows(text.as_py()), np.array([ROWS, ROWS])]
-                held += len(waiting[-2])
-                if held > _BLOCK:
-                    total += neighbour_sums(np.concatenate(waiting))
-                    waiting, held = [], 0
-        if waiting:
-            total += neighbour_sums(np.concatenate(waiting))
+        texts = (text.as_py() for batch in batches for text in batch.column(0))
+        total = neighbour_sums(map(token_rows, text_blocks(texts)))
         seen = np.flatnonzero(total[:, 0])
         yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, total[seen].T)], ["row", *names])
 
@@ -80,15 +116,18 @@ def word_vectors(docs: DataFrame, text_column: str = "text") -> np.ndarray:
     return (vectors * 1e-2 / (1e-2 + often / max(often.sum(), 1))).astype(np.float32)
 
 
-def pooled(text: str | None, vectors: np.ndarray) -> np.ndarray:
-    """The mean and the standard deviation of a text's word vectors."""
-    rows = np.bincount(token_rows(text), minlength=ROWS)
-    used = np.flatnonzero(rows)
-    if not len(used):
-        return np.zeros(2 * SIZE, np.float32)
-    share, words = rows[used] / rows.sum(), vectors[used]
-    mean = share @ words
-    return np.concatenate([mean, np.sqrt(np.maximum(share @ words**2 - mean**2, 0))]).astype(np.float32)
+def pooled(texts: Iterable[str | None], vectors: np.ndarray) -> Iterator[np.ndarray]:
+    """The mean and the standard deviation of each text's word vectors."""
+    table, counts = np.hstack([vectors, vectors**2]), np.zeros(ROWS, np.int64)
+    for block in text_blocks(texts):
+        *whole, rest = np.split(rows := token_rows(block), np.flatnonzero(rows == ROWS) + 1)
+        for rows in whole:
+            counts += np.bincount(rows[:-1], minlength=ROWS)
+            used = np.flatnonzero(counts)
+            mean, square = np.split((counts[used] / max(counts.sum(), 1)).astype(np.float32) @ table[used], 2)
+            yield np.concatenate([mean, np.sqrt(np.maximum(square - mean**2, 0))])
+            counts[:] = 0
+        counts += np.bincount(rest, minlength=ROWS)
 
 
 @dataclass
@@ -153,7 +192,7 @@ def score_documents(docs: DataFrame, labelled: DataFrame, label_column: str = "q
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [pooled(text.as_py(), vectors).tobytes() for text in batch.column(1)]
+            rows = [row.tobytes() for row in pooled((text.as_py() for text in batch.column(1)), vectors)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], [batch.schema.names[0], "pooled"])
 
     known = labelled.where(F.col(label_column).isNotNull() & F.col("doc_id").isNotNull()).select(
@@ -165,7 +204,7 @@ def score_documents(docs: DataFrame, labelled: DataFrame, label_column: str = "q
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.array([pooled(text.as_py(), vectors) for text in batch.column(1)], np.float32).reshape(-1, 2 * SIZE)
+            rows = np.array([*pooled((text.as_py() for text in batch.column(1)), vectors)], np.float32).reshape(-1, 2 * SIZE)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(net.probability(rows))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
