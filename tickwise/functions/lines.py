@@ -39,3 +39,8 @@ def symbol_from_path(path: Column) -> Column:
     is kept, so ``ABCDE.csv`` and ``abcde.csv`` are different symbols."""
     name = F.regexp_extract(path, r"([^/]*)\z", 1)
     return F.regexp_replace(name, r"\.csv\z", "")
+
+
+def calendar_date(text: Column) -> Column:
+    """The date that ``text`` writes as ``YYYY-MM-DD``, null if it writes none."""
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))

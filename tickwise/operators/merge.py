@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.session import store
+
 
 def _versions(spark: SparkSession, table: str) -> list[int]:
     """Complete versions of the table, listed through the cluster's file system."""
@@ -38,20 +40,31 @@ def read_current(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(f"{table}/v={versions[-1]:05d}") if versions else None
 
 
-def merge_into(spark: SparkSession, table: str, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """One row per key: the greatest by ``order``, then by the other columns, so repeats have a defined result."""
+    rest = [*order, *(c for c in rows.columns if c not in keys and c not in order)]
+    return rows.groupBy(*keys).agg(F.max(F.struct(*rest)).alias("_latest")).select(*keys, "_latest.*").select(*rows.columns)
+
+
+def merge_into(spark: SparkSession, table: str, updates: DataFrame, keys: Sequence[str],
+               order: Sequence[str] = ()) -> DataFrame:
     """Merge ``updates`` into ``table`` by ``keys`` and return the new version.
 
-    Within ``updates`` a key must appear once. The anti-join and the union
-    are shuffles on the key, so no key range gathers in one task.
+    Updates replace stored rows; with ``order``, the row that is greatest by those columns wins
+    instead, stored or new, so updates may come in any order and more than once. A key that repeats
+    within ``updates`` keeps one row (see :func:`latest_rows`). All steps are shuffles on the key,
+    so no key range gathers in one task.
     """
     keys = list(keys)
     versions = _versions(spark, table)
     current = read_current(spark, table)
     if current is None:
-        merged = updates
+        merged = latest_rows(updates, keys, order)
+    elif order:
+        merged = latest_rows(current.unionByName(updates.select(*current.columns)), keys, order)
     else:
-        kept = current.join(updates.select(*keys), on=keys, how="left_anti")
-        merged = kept.unionByName(updates.select(*current.columns))
+        updates = store(latest_rows(updates, keys), "updates")
+        merged = current.join(updates.select(*keys), on=keys, how="left_anti").unionByName(updates.select(*current.columns))
     target = f"{table}/v={(versions[-1] + 1) if versions else 0:05d}"
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.lines import symbol_from_path
+from tickwise.functions.lines import calendar_date, symbol_from_path
 from tickwise.functions.signal import DEFAULT_THRESHOLD
 from tickwise.operators.batches import BARS_PER_BATCH, assign_batches, summarise_bars
+from tickwise.operators.ordering import position_within
 from tickwise.operators.signals import with_signals
 from tickwise.session import read_table, run_folder, store
 from tickwise.sources.topics import BAR_TOPIC_PATTERN, write_topic_table
@@ -109,3 +110,25 @@ def file_signals(spark: SparkSession, folder: str) -> DataFrame:
     price_lines = lines(spark, folder)
     reject_lines(price_lines).write.mode("overwrite").parquet(run_folder(spark, "file-quarantine"))
     return file_signals_from_lines(price_lines)
+
+
+def missing_days(bars: DataFrame) -> DataFrame:
+    """Per symbol, the trading days between its first and last bar on which it has none. A trading day
+    is a date with a bar of any symbol; ``symbols`` says how many have one.
+
+    Trading days are numbered, so a gap is a jump in a symbol's day numbers, and only the days within
+    gaps are listed. A symbol has at most one row per calendar day here.
+    """
+    dated = bars.select("symbol", calendar_date(F.col("timestamp")).alias("day")).where(F.col("day").isNotNull())
+    own = store(dated.distinct(), "bar-days")
+    days = own.groupBy("day").agg(F.count(F.lit(1)).alias("symbols"))
+    days = store(position_within(days, [], [F.col("day")], F.year("day"), "number"), "trading-days")
+    before = F.lag("number").over(Window.partitionBy("symbol").orderBy("number"))
+    gaps = own.join(days, "day").select("symbol", "number", before.alias("before")).where(F.col("number") - F.col("before") > 1)
+    missing = gaps.select("symbol", F.explode(F.sequence(F.col("before") + 1, F.col("number") - 1)).alias("number"))
+    return missing.join(days, "number").select("symbol", F.col("day").alias("missing_date"), "symbols")
+
+
+def missing_trading_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The trading days that a symbol's price files lack, to be downloaded again."""
+    return missing_days(parse_lines(lines(spark, folder)))

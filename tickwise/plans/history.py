@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.codec import encode_stat_json, encode_typed_bar_json
+from tickwise.functions.lines import calendar_date
 from tickwise.functions.signal import BUY, DEFAULT_THRESHOLD, HOLD, POSITIONS, SELL, classify_position
 from tickwise.operators.batches import (
     BARS_PER_BATCH,
@@ -272,14 +273,10 @@ def rollup_signals(spark: SparkSession, folder: str) -> DataFrame:
     return rollup_signals_from_history(history(spark, folder))
 
 
-def _valid_date(text):
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
-
-
 def weekly_statistics_from_history(bars: DataFrame) -> DataFrame:
     """Batch statistics per symbol and calendar week (Monday start) of the bar
     date; the last values come from the bar with the greatest seq."""
-    dated = kept_bars(bars).withColumn("bar_date", _valid_date(F.col("timestamp"))).filter(
+    dated = kept_bars(bars).withColumn("bar_date", calendar_date(F.col("timestamp"))).filter(
         F.col("bar_date").isNotNull())
     weekly = summarise_bars(dated.withColumn("week_start", week_start(F.col("bar_date"))),
                             ["symbol"], "week_start", "seq")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tickwise.functions.codec import encode_stat_json
 from tickwise.functions.signal import DEFAULT_THRESHOLD
 from tickwise.operators.batches import BARS_PER_BATCH, assign_batches, summarise_bars
-from tickwise.operators.ordering import max_before, seq_chunk
+from tickwise.operators.merge import merge_into
+from tickwise.operators.ordering import max_before, position_within, seq_chunk
 from tickwise.operators.signals import with_signals
 from tickwise.session import read_table, run_folder, store
 from tickwise.sources import messages as msg
@@ -23,6 +24,8 @@ STAT_OUTPUT = ["symbol", "batch_id", "bar_count", "last_timestamp", "mean_open",
                "mean_close", "mean_volume", "last_close"]
 # Width, in offsets, of one ordering chunk within a topic partition.
 OFFSET_CHUNK = 1 << 20
+# Length of a live batch.
+INTERVAL_MS = 5000
 
 
 def bar_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,3 +190,46 @@ def reject_reasons_by_topic(spark: SparkSession, folder: str) -> DataFrame:
     rejects = per_topic.filter(F.col("reason").isNotNull()).join(totals, "topic")
     return rejects.select("topic", "reason", "messages",
                           (F.col("messages") / F.col("topic_messages")).alias("share"))
+
+
+def interval_statistics_from_bars(bars: DataFrame, interval_ms: int = INTERVAL_MS) -> DataFrame:
+    """Statistics of decoded bars per symbol and interval of send time. Intervals start at whole
+    multiples of ``interval_ms`` since 1970 in UTC, whatever the session's time zone."""
+    sent = F.unix_millis("timestamp_sent")
+    timed = bars.withColumns({"interval_start": F.timestamp_millis(sent - F.pmod(sent, F.lit(int(interval_ms)))),
+                              "arrival": F.struct(*msg.ARRIVAL_ORDER)})
+    return summarise_bars(timed, ["symbol"], "interval_start", "arrival")
+
+
+def interval_signals(spark: SparkSession, folder: str, interval_ms: int = INTERVAL_MS,
+                     threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Statistics and a signal per symbol and interval of send time. Publishes a statistics message per
+    row to a topic table and quarantines the messages that cannot be decoded. The live form is
+    :func:`tickwise.streaming.jobs.start_interval_statistics`."""
+    messages, out = price_topics(spark, folder), run_folder(spark, "interval-signals")
+    msg.reject_bar_messages(messages).write.parquet(f"{out}/quarantine")
+    stats = interval_statistics_from_bars(msg.decode_bar_messages(messages), interval_ms)
+    ranked = position_within(stats, ["symbol"], [F.col("interval_start")], name="interval_id")
+    value = encode_stat_json(*[F.col(c) for c in ("last_timestamp", "mean_high", "mean_low", "mean_open", "mean_close",
+                                                  "mean_volume", "last_close")])
+    signals = with_signals(ranked, ["symbol"], "interval_id", threshold).withColumn("value", value)
+    write_topic_table(signals, f"{out}/statistics", STATS_TOPIC, F.col("symbol"), F.col("value"), order=["interval_start"])
+    return spark.read.parquet(f"{out}/statistics").select(
+        "symbol", "interval_start", "bar_count", "mean_open", "mean_high", "mean_low", "mean_close", "mean_volume",
+        "last_timestamp", "last_close", "statistic", "delta_percentage", "position")
+
+
+def load_bar_history(spark: SparkSession, table: str, bars: DataFrame) -> DataFrame:
+    """Merge decoded bars into the stored history ``table``, which has one bar per symbol and date: the
+    one sent last. Pieces may come in any order and more than once. Returns the history."""
+    return merge_into(spark, table, bars, ["symbol", "timestamp"], order=msg.ARRIVAL_ORDER)
+
+
+def build_bar_history(spark: SparkSession, folder: str) -> DataFrame:
+    """A history with one bar per symbol and date from all bar messages; re-sent and corrected bars
+    replace earlier ones. Messages that cannot be decoded are quarantined beside the table."""
+    messages, out = price_topics(spark, folder), run_folder(spark, "bar-history")
+    msg.reject_bar_messages(messages).write.parquet(f"{out}/quarantine")
+    return load_bar_history(spark, f"{out}/history", msg.decode_bar_messages(messages)).select(
+        "symbol", "timestamp", "open", "high", "low", "close", "volume", "adj_close", "timestamp_sent", "topic",
+        "partition", "offset")

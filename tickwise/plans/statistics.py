@@ -112,7 +112,7 @@ def write_signal_lines_to(signals: DataFrame, path: str) -> None:
 
 def write_signal_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write the signal lines to a text folder and return what was written."""
-    signals = format_signal_lines(spark, folder)
+    signals = store(format_signal_lines(spark, folder), "signals")
     target = run_folder(spark, "signal-lines")
     write_signal_lines_to(signals, target)
     return signals
