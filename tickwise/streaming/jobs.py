@@ -21,14 +21,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.functions.codec import encode_stat_json
+from tickwise.functions.lines import calendar_date
 from tickwise.functions.numbers import exact_mean, truncated_mean
 from tickwise.functions.signal import DEFAULT_THRESHOLD, classify_position, delta_percentage, signal_line
-from tickwise.operators.batches import BARS_PER_BATCH, PRICE_SCALE, summarise_bars, week_start
+from tickwise.operators.batches import BARS_PER_BATCH, PRICE_SCALE, summarise_bars
 from tickwise.operators.ordering import position_within
+from tickwise.plans.messages import INTERVAL_MS
 from tickwise.sources import messages as msg
 from tickwise.session import path_has_files
 from tickwise.sources.history import kept_bars
-from tickwise.sources.price_files import bar_messages_from_lines, parse_lines, reject_lines
+from tickwise.sources.price_files import bar_messages_from_lines, parse_lines, reject_lines, source_path
 from tickwise.sources.topics import (
     BAR_TOPIC_PATTERN,
     STATS_TOPIC,
@@ -55,8 +57,12 @@ SIGNAL_TABLE_SCHEMA = T.StructType(STATISTIC_SCHEMA.fields + [
 ])
 
 
-def _start(writer, available_now: bool) -> StreamingQuery:
-    return writer.trigger(availableNow=True).start() if available_now else writer.start()
+def _start(writer, available_now: bool, interval: str | None = None) -> StreamingQuery:
+    """Start a query that stops after what is there now, or runs on: once per ``interval``
+    (such as ``"5 seconds"``) or, without one, as fast as it can."""
+    if available_now:
+        return writer.trigger(availableNow=True).start()
+    return (writer.trigger(processingTime=interval) if interval else writer).start()
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
@@ -91,7 +97,7 @@ def bar_statistics_stream(messages: DataFrame, pattern: str = BAR_TOPIC_PATTERN,
 
 def start_bar_statistics_job(spark: SparkSession, messages: DataFrame, stats_table: str, quarantine: str,
                              checkpoint: str, pattern: str = BAR_TOPIC_PATTERN, size: int = BARS_PER_BATCH,
-                             available_now: bool = True) -> list[StreamingQuery]:
+                             available_now: bool = True, interval: str | None = None) -> list[StreamingQuery]:
     """Start the statistics job: one query writes a statistics message per
     complete batch to ``stats_table``, another quarantines the bar messages
     that cannot be decoded. Each has its own checkpoint."""
@@ -106,7 +112,34 @@ def start_bar_statistics_job(spark: SparkSession, messages: DataFrame, stats_tab
     rejects = msg.reject_bar_messages(subscribe_pattern(messages, pattern))
     rejects_writer = (rejects.writeStream.format("parquet").option("path", quarantine)
                       .option("checkpointLocation", os.path.join(checkpoint, "quarantine")).outputMode("append"))
-    return [_start(stats_writer, available_now), _start(rejects_writer, available_now)]
+    return [_start(stats_writer, available_now, interval), _start(rejects_writer, available_now, interval)]
+
+
+def start_interval_statistics(messages: DataFrame, stats_table: str, quarantine: str, checkpoint: str,
+                              interval_ms: int = INTERVAL_MS, lateness: str = "1 minute", pattern: str = BAR_TOPIC_PATTERN,
+                              available_now: bool = True) -> list[StreamingQuery]:
+    """Statistics per symbol and interval of send time, published once per interval to ``stats_table``.
+
+    The live form of :func:`tickwise.plans.messages.interval_signals`, with the same values. An interval
+    is published when a message is sent more than ``lateness`` after its end, so the last ones stay open;
+    messages that arrive later than that are left out. A second query quarantines undecodable messages.
+    """
+    chosen, length = subscribe_pattern(messages, pattern), f"{int(interval_ms)} milliseconds"
+    bars = msg.decode_bar_messages(chosen).withWatermark("timestamp_sent", lateness).withColumns(
+        {"interval": F.window("timestamp_sent", length), "arrival": F.struct(*msg.ARRIVAL_ORDER)})
+    stats = summarise_bars(bars, ["symbol"], "interval", "arrival").withColumn("interval_start", F.col("interval.start")).drop("interval")
+    value = encode_stat_json(F.col("last_timestamp"), F.col("mean_high"), F.col("mean_low"), F.col("mean_open"),
+                             F.col("mean_close"), F.col("mean_volume"), F.col("last_close"))
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        write_topic_table(batch, os.path.join(stats_table, f"epoch={epoch}"), STATS_TOPIC, F.col("symbol"),
+                          F.col("value"), order=["symbol", "interval_start"], mode="overwrite", epoch=epoch)
+
+    stats_writer = (stats.withColumn("value", value).writeStream.foreachBatch(publish)
+                    .option("checkpointLocation", os.path.join(checkpoint, "interval-statistics")).outputMode("append"))
+    rejects_writer = (msg.reject_bar_messages(chosen).writeStream.format("parquet").option("path", quarantine)
+                      .option("checkpointLocation", os.path.join(checkpoint, "interval-quarantine")).outputMode("append"))
+    return [_start(stats_writer, available_now, length), _start(rejects_writer, available_now, length)]
 
 
 # ---------------------------------------------------------------- signals
@@ -134,7 +167,7 @@ def signals_from_pairs(paired: DataFrame, threshold: float = DEFAULT_THRESHOLD)
 
 def start_signal_job(spark: SparkSession, stats: DataFrame, signals_table: str, lines_folder: str,
                      checkpoint: str, order: list[str], threshold: float = DEFAULT_THRESHOLD,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Start the signal job: per trigger, the new signals go to
     ``signals_table`` and their lines to ``lines_folder`` as text, one folder
     per epoch so a replayed epoch replaces its own output."""
@@ -149,7 +182,7 @@ def start_signal_job(spark: SparkSession, stats: DataFrame, signals_table: str,
 
     writer = (signals.writeStream.foreachBatch(write)
               .option("checkpointLocation", os.path.join(checkpoint, "signals")).outputMode("append"))
-    return _start(writer, available_now)
+    return _start(writer, available_now, interval)
 
 
 def decoded_statistics_stream(messages: DataFrame, topic: str = STATS_TOPIC) -> DataFrame:
@@ -182,16 +215,24 @@ def read_landing_stream(spark: SparkSession, landing: str, files_per_trigger: in
     return lines.select("file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def start_paced_ingest(spark: SparkSession, landing: str, topic_table: str, quarantine: str, checkpoint: str,
-                       files_per_trigger: int, topic: str = BAR_TOPIC_PATTERN,
-                       partitions: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Stream price files into the bar topic table at a bounded number of
-    files per trigger. Per trigger, kept lines become keyed JSON bar messages
-    written in line order within each file, and rejected lines go to the
-    quarantine; both land in the epoch's own folder."""
-    lines = read_landing_stream(spark, landing, files_per_trigger)
+def read_price_folder_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the lines of ordinary CSV files in ``folder`` as ``file_path, part_start, line``. Large
+    files are read in several parts, each from ``part_start`` on."""
+    reader = spark.readStream.option("maxFilesPerTrigger", int(files_per_trigger)) if files_per_trigger else spark.readStream
+    return reader.text(folder).select(source_path().alias("file_path"),
+                                      F.col("_metadata.file_block_start").alias("part_start"), F.col("value").alias("line"))
 
+
+def start_ingest(lines: DataFrame, topic_table: str, quarantine: str, checkpoint: str, topic: str = BAR_TOPIC_PATTERN,
+                 partitions: int | None = None, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Publish a stream of price file lines to a bar topic table. Per trigger, kept lines become keyed
+    JSON bar messages in line order within each file, and rejected lines go to the quarantine; both
+    land in the epoch's own folder, so a replayed epoch replaces its own output.
+
+    Lines without a ``line_no`` get their place in the file instead: its part, then the row there."""
     def write(batch: DataFrame, epoch: int) -> None:
+        if "line_no" not in batch.columns:
+            batch = batch.withColumn("line_no", F.struct("part_start", F.monotonically_increasing_id().alias("row")))
         messages = bar_messages_from_lines(batch)
         write_topic_table(messages, os.path.join(topic_table, f"epoch={epoch}"), topic, F.col("symbol"),
                           F.col("value"), partitions, order=["file_path", "line_no"], mode="overwrite",
@@ -200,7 +241,16 @@ def start_paced_ingest(spark: SparkSession, landing: str, topic_table: str, quar
 
     writer = (lines.writeStream.foreachBatch(write)
               .option("checkpointLocation", os.path.join(checkpoint, "ingest")).outputMode("append"))
-    return _start(writer, available_now)
+    return _start(writer, available_now, interval)
+
+
+def start_paced_ingest(spark: SparkSession, landing: str, topic_table: str, quarantine: str, checkpoint: str,
+                       files_per_trigger: int, topic: str = BAR_TOPIC_PATTERN,
+                       partitions: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Stream price files of a landing folder (see :func:`read_landing_stream`) into the bar topic
+    table at a bounded number of files per trigger."""
+    return start_ingest(read_landing_stream(spark, landing, files_per_trigger), topic_table, quarantine, checkpoint,
+                        topic, partitions, available_now)
 
 
 def history_statistics_stream(history: DataFrame, size: int = BARS_PER_BATCH) -> DataFrame:
@@ -224,9 +274,9 @@ def weekly_statistics_stream(history: DataFrame, lateness: str = "14 days") -> D
     (the bar date). The watermark trails the latest bar date by
     ``lateness``: a week is emitted once the watermark passes its end, and a
     bar older than the watermark is dropped."""
+    # Midnight in UTC, so that weeks start on Monday in every session time zone.
     dated = kept_bars(history).withColumn(
-        "event_time", F.when(F.col("timestamp").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                             F.try_to_timestamp(F.col("timestamp"), F.lit("yyyy-MM-dd"))))
+        "event_time", F.timestamp_seconds(F.unix_date(calendar_date(F.col("timestamp"))) * F.lit(86400).cast("long")))
     weekly = (dated.filter(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
               .groupBy("symbol", F.window("event_time", "7 days", startTime="4 days").alias("week"))
               .agg(F.count(F.lit(1)).alias("bar_count"),
@@ -237,7 +287,8 @@ def weekly_statistics_stream(history: DataFrame, lateness: str = "14 days") -> D
                    truncated_mean(F.col("volume")).alias("mean_volume"),
                    F.max_by("timestamp", "seq").alias("last_timestamp"),
                    F.max_by("adj_close", "seq").alias("last_close")))
-    return weekly.select("symbol", week_start(F.col("week.start")).alias("week_start"), "bar_count", "mean_open",
+    start = F.date_from_unix_date((F.unix_seconds("week.start") / 86400).cast("int"))
+    return weekly.select("symbol", start.alias("week_start"), "bar_count", "mean_open",
                          "mean_high", "mean_low", "mean_close", "mean_volume", "last_timestamp", "last_close")
 
 
