@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickwise.operators.ordering import max_before, position_within
 from tickwise.plans.messages import bar_statistics_from_bars
 from tickwise.plans.statistics import signals_from_statistics
+from tickwise.session import read_table
 from tickwise.sources import messages as msg
 from tickwise.sources.price_files import bar_messages_from_lines
 from tickwise.sources.topics import TOPIC_SCHEMA, subscribe_pattern, subscribe_topic, write_topic_table
@@ -83,3 +84,14 @@ def test_one_key_with_many_copies_is_cut_into_even_ranges(spark, monkeypatch):
     assert max(sizes) < 2 * 4000 / 8
     earlier = max_before(rows.fillna(0), ["key"], [F.col("at")], None, "at", "before", ranges=8)
     assert earlier.where("at > 5 AND before > at").count() == 0 and earlier.count() == 4000
+
+
+def test_split_messages_equal_separate_decoding_and_quarantine(spark, sf0001):
+    broken = spark.createDataFrame([(b"a", b"junk", "t", 0, 1, None)], TOPIC_SCHEMA)  # made up
+    bars, stats = (read_table(spark, sf0001, t).select(*TOPIC_SCHEMA.names).union(broken) for t in ("bar_messages", "stat_messages"))
+    for messages, split, decode, reject in [(bars, msg.split_bar_messages, msg.decode_bar_messages, msg.reject_bar_messages),
+                                            (stats, msg.split_stat_messages, msg.decode_stat_messages, msg.reject_stat_messages)]:
+        for found, expected in zip(split(messages), (decode(messages), reject(messages))):
+            assert found.columns == expected.columns and found.count() == expected.count() > 0
+            assert not found.exceptAll(expected).count()
+            assert "from_json" not in found._jdf.queryExecution().toString()

@@ -173,8 +173,9 @@ def bar_statistics_job(spark: SparkSession, folder: str, pattern: str = BAR_TOPI
     checkpointed streaming form is :func:`tickwise.streaming.jobs.start_bar_statistics_job`."""
     messages = price_topics(spark, folder, pattern)
     out = run_folder(spark, "bar-statistics")
-    msg.reject_bar_messages(messages).write.mode("overwrite").parquet(f"{out}/quarantine")
-    stats = bar_statistics_from_bars(store(msg.decode_bar_messages(messages), "decoded-bars"))
+    bars, rejects = msg.split_bar_messages(messages)
+    rejects.write.parquet(f"{out}/quarantine")
+    stats = bar_statistics_from_bars(bars)
     write_topic_table(stats, f"{out}/statistics", STATS_TOPIC, F.col("symbol"), F.col("value"), order=["symbol", "batch_id"], mode="overwrite")
     published = spark.read.parquet(f"{out}/statistics")
     return published.select(*STAT_OUTPUT, F.col("value").cast("string").alias("value"))
@@ -206,9 +207,10 @@ def interval_signals(spark: SparkSession, folder: str, interval_ms: int = INTERV
     """Statistics and a signal per symbol and interval of send time. Publishes a statistics message per
     row to a topic table and quarantines the messages that cannot be decoded. The live form is
     :func:`tickwise.streaming.jobs.start_interval_statistics`."""
-    messages, out = price_topics(spark, folder), run_folder(spark, "interval-signals")
-    msg.reject_bar_messages(messages).write.parquet(f"{out}/quarantine")
-    stats = interval_statistics_from_bars(msg.decode_bar_messages(messages), interval_ms)
+    out = run_folder(spark, "interval-signals")
+    bars, rejects = msg.split_bar_messages(price_topics(spark, folder))
+    rejects.write.parquet(f"{out}/quarantine")
+    stats = interval_statistics_from_bars(bars, interval_ms)
     ranked = position_within(stats, ["symbol"], [F.col("interval_start")], name="interval_id")
     value = encode_stat_json(*[F.col(c) for c in ("last_timestamp", "mean_high", "mean_low", "mean_open", "mean_close",
                                                   "mean_volume", "last_close")])
@@ -228,8 +230,9 @@ def load_bar_history(spark: SparkSession, table: str, bars: DataFrame) -> DataFr
 def build_bar_history(spark: SparkSession, folder: str) -> DataFrame:
     """A history with one bar per symbol and date from all bar messages; re-sent and corrected bars
     replace earlier ones. Messages that cannot be decoded are quarantined beside the table."""
-    messages, out = price_topics(spark, folder), run_folder(spark, "bar-history")
-    msg.reject_bar_messages(messages).write.parquet(f"{out}/quarantine")
-    return load_bar_history(spark, f"{out}/history", msg.decode_bar_messages(messages)).select(
+    out = run_folder(spark, "bar-history")
+    bars, rejects = msg.split_bar_messages(price_topics(spark, folder))
+    rejects.write.parquet(f"{out}/quarantine")
+    return load_bar_history(spark, f"{out}/history", bars).select(
         "symbol", "timestamp", "open", "high", "low", "close", "volume", "adj_close", "timestamp_sent", "topic",
         "partition", "offset")

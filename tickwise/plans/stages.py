@@ -15,7 +15,7 @@ from tickwise.operators.batches import BARS_PER_BATCH
 from tickwise.plans.files import lines
 from tickwise.plans.messages import bar_statistics_from_bars
 from tickwise.plans.statistics import SIGNAL_OUTPUT, signals_from_statistics, write_signal_lines_to
-from tickwise.session import run_folder, store
+from tickwise.session import run_folder
 from tickwise.sources import messages as msg
 from tickwise.sources.price_files import bar_messages_from_lines, reject_lines
 from tickwise.sources.topics import (
@@ -47,19 +47,18 @@ def publish_bars(price_lines: DataFrame, out: str, topic: str = BAR_TOPIC_PATTER
 def publish_statistics(messages: DataFrame, out: str, pattern: str = BAR_TOPIC_PATTERN, topic: str = STATS_TOPIC,
                        size: int = BARS_PER_BATCH, bootstrap_servers: str | None = None) -> None:
     """Second stage: a statistics message for every ``size`` bars of a symbol, a short last batch too."""
-    bars = subscribe_pattern(messages, pattern)
-    msg.reject_bar_messages(bars).write.parquet(f"{out}/quarantine")
-    stats = bar_statistics_from_bars(store(msg.decode_bar_messages(bars), "decoded-bars"), size)
-    _publish(stats, f"{out}/topic", topic, ["batch_id"], bootstrap_servers)
+    bars, rejects = msg.split_bar_messages(subscribe_pattern(messages, pattern))
+    rejects.write.parquet(f"{out}/quarantine")
+    _publish(bar_statistics_from_bars(bars, size), f"{out}/topic", topic, ["batch_id"], bootstrap_servers)
 
 
 def write_signals(messages: DataFrame, out: str, topic: str = STATS_TOPIC,
                   threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Third stage: a signal for every statistics message, stored in ``<out>/signals`` and as text lines
     in ``<out>/lines``. Returns the stored signals."""
-    stats = subscribe_topic(messages, topic)
-    msg.reject_stat_messages(stats).write.parquet(f"{out}/quarantine")
-    signals_from_statistics(store(msg.decode_stat_messages(stats), "decoded-statistics"), threshold).write.parquet(f"{out}/signals")
+    stats, rejects = msg.split_stat_messages(subscribe_topic(messages, topic))
+    rejects.write.parquet(f"{out}/quarantine")
+    signals_from_statistics(stats, threshold).write.parquet(f"{out}/signals")
     stored = messages.sparkSession.read.parquet(f"{out}/signals")
     write_signal_lines_to(stored, f"{out}/lines")
     return stored

@@ -91,9 +91,9 @@ def signal_job(spark: SparkSession, folder: str, threshold: float = DEFAULT_THRE
     output lines are written as a text folder. Returns the stored signals.
     The checkpointed streaming form is :func:`tickwise.streaming.jobs.start_signal_job`."""
     out = run_folder(spark, "signal-job")
-    reject_stat_messages(spark, folder).write.mode("overwrite").parquet(f"{out}/quarantine")
-    signals = signals_from_statistics(stored_statistics(spark, folder), threshold)
-    signals.write.mode("overwrite").parquet(f"{out}/signals")
+    stats, rejects = msg.split_stat_messages(stats_topic(spark, folder))
+    rejects.write.parquet(f"{out}/quarantine")
+    signals_from_statistics(stats, threshold).write.parquet(f"{out}/signals")
     stored = spark.read.parquet(f"{out}/signals")
     write_signal_lines_to(stored, f"{out}/lines")
     return stored

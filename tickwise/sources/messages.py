@@ -21,6 +21,7 @@ from tickwise.functions.codec import (
     parse_text_fields,
 )
 from tickwise.functions.numbers import is_number_text, price_from_text, whole_from_text
+from tickwise.session import store
 from tickwise.sources.topics import TOPIC_SCHEMA
 
 BAR_REQUIRED = ["timestamp", "open", "high", "low", "close", "volume"]
@@ -84,7 +85,11 @@ def classify_bar_messages(messages: DataFrame) -> DataFrame:
 
 def decode_bar_messages(messages: DataFrame) -> DataFrame:
     """Typed bars from accepted bar messages, one per message, repeats kept."""
-    return classify_bar_messages(messages).filter(F.col("reason").isNull()).select(
+    return _accepted_bars(classify_bar_messages(messages))
+
+
+def _accepted_bars(classified: DataFrame) -> DataFrame:
+    return classified.filter(F.col("reason").isNull()).select(
         "topic", "partition", "offset",
         F.col("timestamp").alias("timestamp_sent"),
         F.col("key").cast("string").alias("symbol"),
@@ -105,9 +110,24 @@ def zero_filled_fields(parsed: Column) -> Column:
 
 def reject_bar_messages(messages: DataFrame) -> DataFrame:
     """The bar quarantine: ``topic, partition, offset, value, reason``."""
-    return classify_bar_messages(messages).filter(F.col("reason").isNotNull()).select(
-        "topic", "partition", "offset", F.col("value_text").alias("value"), "reason"
-    )
+    return _rejects(classify_bar_messages(messages), ["topic", "partition", "offset"])
+
+
+def _rejects(classified: DataFrame, place: list[str]) -> DataFrame:
+    return classified.filter(F.col("reason").isNotNull()).select(*place, F.col("value_text").alias("value"), "reason")
+
+
+def _store_classified(classified: DataFrame, name: str) -> DataFrame:
+    """Store classified messages, with the payload of rejected ones only."""
+    text = F.when(F.col("reason").isNotNull(), F.col("value_text"))
+    return store(classified.drop("value").withColumn("value_text", text), name)
+
+
+def split_bar_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The results of :func:`decode_bar_messages` and :func:`reject_bar_messages`, for jobs that need
+    both or read them more than once: every message is parsed once and stored."""
+    classified = _store_classified(classify_bar_messages(messages), "classified-bars")
+    return _accepted_bars(classified), _rejects(classified, ["topic", "partition", "offset"])
 
 
 def classify_stat_messages(messages: DataFrame) -> DataFrame:
@@ -138,7 +158,11 @@ def classify_stat_messages(messages: DataFrame) -> DataFrame:
 def decode_stat_messages(messages: DataFrame) -> DataFrame:
     """Typed statistics rows from accepted messages; the mean volume is read
     as a whole number truncated toward zero."""
-    return classify_stat_messages(messages).filter(F.col("reason").isNull()).select(
+    return _accepted_statistics(classify_stat_messages(messages))
+
+
+def _accepted_statistics(classified: DataFrame) -> DataFrame:
+    return classified.filter(F.col("reason").isNull()).select(
         "partition", "offset",
         F.col("timestamp").alias("timestamp_sent"),
         F.col("key").cast("string").alias("symbol"),
@@ -148,7 +172,10 @@ def decode_stat_messages(messages: DataFrame) -> DataFrame:
 
 def reject_stat_messages(messages: DataFrame) -> DataFrame:
     """The statistics quarantine: ``partition, offset, value, reason``."""
-    return classify_stat_messages(messages).filter(F.col("reason").isNotNull()).select(
-        "partition", "offset", F.col("value_text").alias("value"), "reason"
-    )
+    return _rejects(classify_stat_messages(messages), ["partition", "offset"])
+
 
+def split_stat_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Statistics rows and rejected messages, parsed once and stored (see :func:`split_bar_messages`)."""
+    classified = _store_classified(classify_stat_messages(messages), "classified-statistics")
+    return _accepted_statistics(classified), _rejects(classified, ["partition", "offset"])
