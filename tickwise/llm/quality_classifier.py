@@ -198,7 +198,8 @@ def score_documents(docs: DataFrame, labelled: DataFrame, label_column: str = "q
     known = labelled.where(F.col(label_column).isNotNull() & F.col("doc_id").isNotNull()).select(
         F.col("doc_id").alias("__id"), F.col(label_column).cast("int").alias("__label"))
     chosen = known.orderBy(F.xxhash64("__id"), "__id", "__label").limit(MAX_LABELLED)
-    texts = docs.join(chosen, docs["doc_id"] == F.col("__id")).select(F.col("__label").alias("label"), docs["text"])
+    # At most MAX_LABELLED ids and labels, so every task can have them and no text moves.
+    texts = docs.join(F.broadcast(chosen), docs["doc_id"] == F.col("__id")).select(F.col("__label").alias("label"), docs["text"])
     sample = texts.mapInArrow(pool, "label int, pooled binary").orderBy(F.xxhash64("pooled"), "pooled", "label").limit(MAX_LABELLED).toPandas()
     net = train(np.frombuffer(b"".join(sample["pooled"]), np.float32), sample["label"].to_numpy(float))
 
