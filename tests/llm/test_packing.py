@@ -7,10 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from corpus import TEXTS, documents
-from tickwise.llm.packing import best_fit, byte_encoder, pack_documents
+from tickwise.llm.packing import ByteEncoder, best_fit, pack_documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
+#: Made up for the tests: texts that spell out an added token, and one with a very long run of white space.
+ODD = ["a<|endoftext|>b", "<|endoftext|>", " <|endoftext|> <|endoftext|", "x" + " \n" * 600_000 + "y"]
+
 
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(1, 16), max_size=60))
@@ -27,14 +30,14 @@ def test_every_piece_goes_to_the_tightest_open_window(lengths):
 def test_ids_equal_those_of_the_vocabulary_library():
     from tokenizers import Tokenizer
 
-    plain, fast = Tokenizer.from_file(PATH), byte_encoder(PATH)
-    for text in ["", " ", "a  b\n\n c\t", "It's 12345 o'clock, d'accord?", "éàü ñ 漢字 🙂🙂", "\x00\x7f\u00a0 \u2003x", "A" * 300] + [t or "" for _, t in TEXTS]:
-        assert fast.encode_ordinary(text) == plain.encode(text, add_special_tokens=False).ids
+    plain, fast = Tokenizer.from_file(PATH), ByteEncoder(PATH)
+    for text in ["", " ", "a  b\n\n c\t", "It's 12345 o'clock, d'accord?", "éàü ñ 漢字 🙂🙂", "\x00\x7f\u00a0 \u2003x", "A" * 300] + ODD + [t or "" for _, t in TEXTS]:
+        assert fast.encode(text) == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_windows_hold_every_token_once(spark):
-    encoder = byte_encoder(PATH)
-    expected = Counter((i, np.array([*encoder.encode_ordinary(t or ""), 1], "<u4").tobytes()) for i, t in TEXTS)
+    encoder = ByteEncoder(PATH)
+    expected = Counter((i, np.array([*encoder.encode(t or ""), 1], "<u4").tobytes()) for i, t in TEXTS)
     docs = documents(spark, length=1, ids="x").repartition(2)
     rows = pack_documents(docs, PATH, window=64, group_size=50, with_ids=True).collect()
     windows, texts = defaultdict(list), defaultdict(list)
@@ -51,3 +54,8 @@ def test_windows_hold_every_token_once(spark):
         assert len(whole) == 4 * tokens and expected[i, whole] == copies
     assert sum(r["length"] for r in rows) == sum(len(ids) // 4 * n for (_, ids), n in expected.items())
     assert pack_documents(documents(spark, []), PATH).collect() == []
+
+
+def test_an_added_token_in_a_text_is_one_id(spark):
+    row = pack_documents(documents(spark, [(1, ODD[0])]), PATH, with_ids=True).first()
+    assert np.frombuffer(row["ids"], "<u4").tolist() == [64, 50256, 65, 1] and row["doc_tokens"] == 4

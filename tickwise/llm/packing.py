@@ -14,6 +14,7 @@ packed once each.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -28,18 +29,32 @@ WINDOW = 2048
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_encoder(path: str):
-    """The encoder of a byte-level vocabulary stored as JSON. It gives the ids that
-    the ``tokenizers`` library gives, several times as fast."""
-    import tiktoken
-    from tokenizers import Tokenizer
+#: White space runs from this length on are left to ``tokenizers``, as ``tiktoken`` fails on runs near 1,000,000.
+LONG_SPACE = 500_000
+_LONG_SPACE = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
 
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as their own character
-    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-    vocabulary = Tokenizer.from_file(path)
-    special = {t.content for t in vocabulary.get_added_tokens_decoder().values()}
-    ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.get_vocab().items() if token not in special}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+class ByteEncoder:
+    """The ids that the ``tokenizers`` library gives for a byte-level vocabulary stored as JSON.
+
+    Most texts go through ``tiktoken``, which is several times as fast. Texts that hold an added
+    token, which has an id of its own, or a very long run of white space go through ``tokenizers``."""
+
+    def __init__(self, path: str):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as their own character
+        byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+        self.vocabulary = Tokenizer.from_file(path)
+        self.added = {t.content for t in self.vocabulary.get_added_tokens_decoder().values()}
+        ranks = {bytes(byte[c] for c in token): i for token, i in self.vocabulary.get_vocab().items() if token not in self.added}
+        self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        if any(token in text for token in self.added) or len(text) >= LONG_SPACE and _LONG_SPACE.search(text):
+            return self.vocabulary.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
 
 
 class OpenWindows:
@@ -114,7 +129,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", t
     types = [pa.int64()] * 7 + [pa.binary()] * with_ids
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = byte_encoder(tokenizer), np.array([end_token], "<u4")
+        encoder, end = ByteEncoder(tokenizer), np.array([end_token], "<u4")
         sequence = TaskContext.get().partitionId() << 33
 
         def placed(pieces: list[tuple]) -> pa.RecordBatch:
@@ -128,7 +143,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", t
         pieces: list[tuple] = []
         for batch in batches:
             for number, text in zip(batch.column(0), batch.column(1)):
-                ids = np.concatenate([np.asarray(encoder.encode_ordinary(text.as_py() or ""), "<u4"), end])
+                ids = np.concatenate([np.asarray(encoder.encode(text.as_py() or ""), "<u4"), end])
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window].tobytes()
                     pieces.append((number.as_py(), start, len(piece) // 4, zlib.crc32(piece), len(ids), piece)[: 5 + with_ids])
