@@ -31,8 +31,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Without documents that hold a benchmark item."""
-    return decontamination.drop_contaminated(docs, read_table(spark, folder, "benchmark"))
+    """Without documents that hold a benchmark item, or what is left of one that lost repeated lines."""
+    items = decontamination.with_line_runs(read_table(spark, folder, "benchmark"))
+    return decontamination.drop_contaminated(docs, items)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

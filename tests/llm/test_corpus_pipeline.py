@@ -18,3 +18,12 @@ def test_stages_hand_on_what_they_keep(spark, tmp_path):
     assert {r["doc_id"] for r in packed} == {r["doc_id"] for r in docs.collect()}
     # A copy loses all its lines; of the empty texts that leaves, one stays.
     assert {r["doc_id"] for r in packed} == {*range(40), 100}
+
+
+def test_an_item_that_lost_a_repeated_line_is_still_dropped(spark, tmp_path):
+    item = [prose(500, 20), prose(501, 20), prose(502, 20)]
+    texts = [(1, prose(1) + "\n" + item[1]), (2, "\n".join([prose(2), *item])), (3, prose(3))]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "\n".join(item))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {3}

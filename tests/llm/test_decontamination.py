@@ -3,7 +3,7 @@ from hypothesis import strategies as st
 
 from corpus import documents, prose
 from tickwise.llm import decontamination
-from tickwise.llm.decontamination import ItemIndex, drop_contaminated, edit_distance_within, find_items
+from tickwise.llm.decontamination import ItemIndex, drop_contaminated, edit_distance_within, find_items, line_runs, with_line_runs
 
 
 def plain_distance(item, text):
@@ -46,3 +46,16 @@ def test_edited_items_are_found_and_other_documents_stay(spark, monkeypatch):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4, 5, 6]
     assert drop_contaminated(documents(spark, []), items).collect() == []
     assert drop_contaminated(documents(spark, texts), items.limit(0)).count() == len(texts)
+
+
+def test_runs_of_lines_are_the_shortest_that_are_long_enough():
+    assert line_runs("aaaa\nbb\n\ncc\ndddddd\nee", 5) == ["aaaa\nbb", "bb\ncc", "dddddd"]
+    assert line_runs("aaaa\nbb", 8) == line_runs("", 1) == []
+
+
+def test_an_item_that_lost_a_line_is_found_by_the_others(spark):
+    lines = [prose(50, 12), prose(51, 12), "short one", prose(52, 12)]
+    items = spark.createDataFrame([(7, "\n".join(lines)), (8, None)], "item_id long, text string")
+    texts = [(i, "\n".join([prose(i), *lines[:i], *lines[i + 1 :]])) for i in range(4)] + [(4, prose(4) + "\nshort one"), (5, prose(5))]
+    kept = drop_contaminated(documents(spark, texts), with_line_runs(items))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [4, 5]

@@ -162,6 +162,32 @@ def _searcher(shared, error_share: float):
     return search
 
 
+def line_runs(text: str, least: int) -> list[str]:
+    """The shortest runs of whole lines of ``text`` that have at least ``least`` bytes. Blank lines do not count."""
+    lines = [line for line in text.split("\n") if normal_form(line)]
+    sizes = [len(normal_form(line)) + 1 for line in lines]
+    runs, start, size = [], 0, -1
+    for end, more in enumerate(sizes, 1):
+        size += more
+        if size >= least:
+            while size - sizes[start] >= least:
+                size -= sizes[start]
+                start += 1
+            runs.append("\n".join(lines[start:end]))
+            size -= sizes[start]
+            start += 1
+    return runs
+
+
+def with_line_runs(items: DataFrame, least: int = 50) -> DataFrame:
+    """``item_id`` and ``text`` of the test items and, under the same ids, of their runs of lines.
+
+    These also find an item in a document that has lost some of its lines. Runs under ``least``
+    bytes are left out, since clean documents may hold them too."""
+    runs = F.udf(lambda text: line_runs(text or "", least), "array<string>")
+    return items.select("item_id", "text").unionByName(items.select("item_id", F.explode(runs("text")).alias("text"))).distinct()
+
+
 def drop_contaminated(docs: DataFrame, items: DataFrame, error_share: float = 0.05) -> DataFrame:
     """``docs`` without the documents that hold a test item."""
     found = find_items(docs, items, error_share).select(F.col("doc_id").alias("__id")).distinct()
