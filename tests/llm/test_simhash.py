@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from corpus import TEXTS, documents
+from corpus import TEXTS, documents, prose
 from tickwise.llm import simhash
 from tickwise.llm.components import roots
 from tickwise.llm.simhash import choose_plan, fingerprint, keep_one_each, near_duplicates, pairs_by_distance
@@ -40,6 +40,12 @@ def test_odd_rows_equal_brute_force(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
 
+def test_one_row_stays_of_repeated_rows_and_of_null_ids(spark):
+    texts = [(1, prose(1)), (1, prose(1)), (2, prose(1)), (3, prose(3)), (3, prose(4)), (None, prose(1)), (None, prose(5)), (None, prose(5)), (None, prose(6))]
+    kept = keep_one_each(documents(spark, texts).repartition(3)).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter(set(texts) - {(2, prose(1)), (None, prose(1))})
+
+
 @pytest.mark.parametrize("max_bits", [0, 1, 3, 5])
 def test_clusters_chains_and_large_buckets_equal_brute_force(spark, monkeypatch, max_bits):
     random = np.random.default_rng(max_bits)

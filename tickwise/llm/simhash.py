@@ -61,15 +61,18 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int(np.packbits(2 * ones > count, bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id`` and the signed long ``fingerprint`` of every row."""
+def fingerprints(docs: DataFrame, shingle: int = 3, id_column: str = "doc_id", text_column: str = "text",
+                 with_text_id: bool = False) -> DataFrame:
+    """``doc_id`` and the signed long ``fingerprint`` of every row. ``with_text_id`` adds a hash of the text as ``text_id``."""
+    names = ["doc_id", "fingerprint"] + ["text_id"] * with_text_id
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((fingerprint(t.as_py(), shingle) for t in batch.column(1)), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64)), *batch.columns[2:]], names)
 
-    return docs.select(F.col(id_column).cast("long"), F.col(text_column)).mapInArrow(mark, "doc_id long, fingerprint long")
+    columns = [F.col(id_column).cast("long"), F.col(text_column)] + [F.xxhash64(text_column)] * with_text_id
+    return docs.select(*columns).mapInArrow(mark, ", ".join(f"{name} long" for name in names))
 
 
 def _prints(batch: pa.RecordBatch) -> np.ndarray:
@@ -237,10 +240,8 @@ def _bucket_links(entries: DataFrame, max_bits: int) -> DataFrame:
     return dealt.repartition(*group).sortWithinPartitions(*group, "fingerprint").mapInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, max_bits: int = 3, shingle: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``fingerprint`` (signed long) and ``component_id`` for every row: the smallest id
-    that a chain of fingerprints within ``max_bits`` of each other reaches, its own included."""
-    marked = store(fingerprints(docs, shingle, id_column, text_column), "fingerprints")
+def _components(marked: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint``, ``root`` (a fingerprint that names its component) and ``least``, the smallest id that has it."""
     nodes = store(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "fingerprint-nodes")
     total = nodes.count()
     segments = group_bits(_summed(nodes, 64, _agreeing_pairs), total)
@@ -248,15 +249,30 @@ def near_duplicates(docs: DataFrame, max_bits: int = 3, shingle: int = 3, id_col
         [np.bincount(_values(prints, bits).astype(np.int64), minlength=1 << WIDTH) for bits in segments], 1))
     plan = choose_plan(segments, [pairs_by_distance(column) for column in counts.T], total, max_bits)
     links = roots(_bucket_links(store(_entries(nodes, plan), "fingerprint-buckets"), max_bits))
-
-    linked = nodes.join(links, nodes["fingerprint"] == links["a"], "left").select(
+    return nodes.join(links, nodes["fingerprint"] == links["a"], "left").select(
         "fingerprint", "least", F.coalesce("b", "fingerprint").alias("root"))
+
+
+def near_duplicates(docs: DataFrame, max_bits: int = 3, shingle: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``doc_id``, ``fingerprint`` (signed long) and ``component_id`` for every row: the smallest id
+    that a chain of fingerprints within ``max_bits`` of each other reaches, its own included."""
+    marked = store(fingerprints(docs, shingle, id_column, text_column), "fingerprints")
+    linked = _components(marked, max_bits)
     named = linked.groupBy("root").agg(F.min("least").alias("component_id"))
     classes = linked.join(named, "root").select(F.col("fingerprint").alias("__print"), "component_id")
     return marked.join(classes, F.col("fingerprint") == F.col("__print")).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_each(docs: DataFrame, max_bits: int = 3, shingle: int = 3) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest id."""
-    kept = near_duplicates(docs, max_bits, shingle).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("__id"))
-    return docs.join(kept.distinct(), docs["doc_id"].eqNullSafe(F.col("__id")), "left_semi")
+    """``docs`` with one row of each component: the one with the smallest id, null ids last.
+
+    Of rows that share this id, the text with the smallest hash stays, and of rows that
+    share the text too, any one. A component with only null ids keeps one row as well."""
+    marked = store(fingerprints(docs, shingle, with_text_id=True), "fingerprints")
+    links = _components(marked, max_bits).select(F.col("fingerprint").alias("__print"), "root")
+    key = {"__no_id": F.col("doc_id").isNull(), "__id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), "__text_id": F.col("text_id")}
+    least = F.min(F.struct(*[column.alias(name) for name, column in key.items()]))
+    kept = marked.join(links, F.col("fingerprint") == F.col("__print")).groupBy("root").agg(least.alias("row")).select("row.*")
+    # Repeated rows are merged before they are dealt out, so many copies of one row do not meet in one task.
+    rows = docs.withColumns(key | {"__text_id": F.xxhash64("text")}).dropDuplicates([*key])
+    return rows.join(kept, [*key]).select(docs.columns)
