@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from corpus import documents
-from tickwise.llm.personal_data import beliefs, find_personal_data, fixed_spans
+from tickwise.llm.personal_data import beliefs, find_personal_data, fixed_spans, loose_candidates
 
 
 def luhn(digits):
@@ -35,6 +35,13 @@ def test_long_runs_take_linear_time():
         fixed_spans(run)
 
 
+def test_long_secrets_are_candidates_as_a_whole():
+    # Made-up tokens: one of 300 characters, one whose first digit comes late, and a very long one.
+    for secret in ("aB3" * 100, "aBcD" * 15 + "7x", "aB" * 150_000 + "1"):
+        assert [c[:3] for c in loose_candidates(f"token {secret}.", [])] == [(6, 6 + len(secret), "secret")]
+    assert loose_candidates("1 " + "no-digit-" * 50, []) == []
+
+
 def test_labelers_add_spans_and_fixed_ones_stay(spark):
     # Credentials and numbers below are made up.
     secrets = [(i, f'é token = "{i:08d}{"ab12cd34" * 4}" and mail me{i}@example.org') for i in range(60)]

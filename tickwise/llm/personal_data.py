@@ -35,7 +35,7 @@ _DIGIT = re.compile("[0-9]")
 #: Kinds that the labelers decide: a wide pattern, an exact shape, listed parts and words before.
 LOOSE = {
     "secret": (
-        r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])[A-Za-z0-9_-]{20,200}(?![A-Za-z0-9_-])",
+        r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+",
         r"[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9_-]{24,}",
         r"sk-|pk-|ghp_|gho_|xox[bp]-|AKIA|AIza|eyJ",
         r"token|secret|key|password|passwd|auth|bearer|credential",
