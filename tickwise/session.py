@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,9 +47,9 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_folder(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table in a new folder under the shared folder
-    and read it back.
+    and read it back. Columns in ``partition_by`` get a folder for each value.
 
     Steps that read their input more than once (the two-level ordering
     passes) then scan the stored columns instead of recomputing the rows, and
@@ -56,8 +57,8 @@ def store(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def path_has_files(spark: SparkSession, path: str) -> bool:
