@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import decontamination, line_dedup, packing, personal_data, quality_classifier, quality_rules
-from tickwise.llm import sharding, simhash, url_filter, warc
+from tickwise.llm import decontamination, lexical_search, line_dedup, packing, passage_dedup, personal_data
+from tickwise.llm import quality_classifier, quality_rules, sharding, simhash, spelling, url_filter, warc
 from tickwise.session import read_table, run_folder
 
 #: URL keys of the standing rules, and what they decide.
@@ -115,3 +115,22 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint and the smallest document id that its near-duplicates reach."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses because an earlier one has the same 13 in a row, and a digest of the others."""
+    kept = passage_dedup.remove_known_passages(read_table(spark, folder, "documents"), window=13)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The longer words of all documents, each with the common word that it is probably a misspelling of.
+    One run of letters in 31 loses a letter first, so that there are misspellings to find."""
+    words = spelling.count_words(read_table(spark, folder, "documents"), min_chars=7, min_count=2, slip=31)
+    return spelling.group_variants(words, ratio=10)
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item by their words."""
+    index = lexical_search.index_documents(read_table(spark, folder, "documents"))
+    return lexical_search.search(index, read_table(spark, folder, "benchmark"), k=50)
