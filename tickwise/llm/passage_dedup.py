@@ -24,7 +24,8 @@ Rows that repeat an id are one document, so they take nothing from each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from functools import reduce
+from itertools import chain, groupby
 from zlib import crc32
 
 import numpy as np
@@ -37,6 +38,8 @@ from tickwise.session import store
 
 GRAM = 5
 SHARD_ROWS = 10_000
+#: Words that a worker handles at once.
+BLOCK_WORDS = 200_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -96,48 +99,59 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
-def _gram_hashes(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each run of ``GRAM`` words and the lowest one in each window."""
-    if len(words) < window:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    single = np.fromiter(map(crc32, words), np.uint64, len(words))
-    count = len(words) - GRAM + 1
-    grams = np.zeros(count, np.uint64)
+def anchors(texts: list[list[bytes]], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors of all texts: hash, place, and the first and the number of the windows that each stands for.
+    Places count through the words of all texts."""
+    words = np.fromiter(map(crc32, chain.from_iterable(texts)), np.uint64)
+    count = len(words) - window + 1
+    if count < 1:
+        return np.zeros(0, np.int64), *[np.zeros(0, np.intp)] * 3
+    grams = np.zeros(len(words) - GRAM + 1, np.uint64)
     for i in range(GRAM):
-        grams = (grams ^ single[i : i + count]) * _FACTOR
+        grams = (grams ^ words[i : i + len(grams)]) * _FACTOR
         grams ^= grams >> np.uint64(31)
-    windows = len(words) - window + 1
-    lowest = grams[:windows]
-    for i in range(1, window - GRAM + 1):
-        lowest = np.minimum(lowest, grams[i : i + windows])
-    return grams, lowest
-
-
-def anchors(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of a text: hash, place, and the first and last window that each stands for."""
-    grams, lowest = _gram_hashes(words, window)
-    first, last = np.full(len(grams), len(grams)), np.full(len(grams), -1)
-    starts = np.arange(len(lowest))
-    for i in range(window - GRAM + 1 if len(lowest) else 0):
-        held = starts[grams[i : i + len(lowest)] == lowest]
-        np.minimum.at(first, held + i, held)
-        np.maximum.at(last, held + i, held)
-    places = np.flatnonzero(last >= 0)
-    return grams[places].view(np.int64), places, first[places], last[places]
+    offsets = range(window - GRAM + 1)
+    lowest = reduce(np.minimum, (grams[i : i + count] for i in offsets))
+    text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    whole = text[:count] == text[window - 1 :]
+    first, windows = np.zeros(len(grams), np.intp), np.zeros(len(grams), np.intp)
+    for i in offsets:
+        held = np.flatnonzero((grams[i : i + count] == lowest) & whole)
+        first[held + i] = held
+        windows[held + i] += 1
+    places = np.flatnonzero(windows)
+    return grams[places].view(np.int64), places, first[places], windows[places]
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch], text_at: int) -> Iterator[tuple[list[tuple], list[list[bytes]], np.ndarray]]:
+    """Rows in blocks of about ``BLOCK_WORDS`` words, with their texts as words and where each begins."""
+    rows, texts, held = [], [], 0
+    for batch in batches:
+        for row in zip(*batch.columns):
+            rows.append(row)
+            texts.append(split_words(row[text_at].as_py()))
+            held += len(texts[-1])
+            if held > BLOCK_WORDS:
+                yield rows, texts, np.cumsum([0, *map(len, texts)])
+                rows, texts, held = [], [], 0
+    if rows:
+        yield rows, texts, np.cumsum([0, *map(len, texts)])
 
 
 def _find_anchors(window: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()  # a task's copies of one text are read once
-        for batch in batches:
-            for name, text in zip(batch.column(0), batch.column(1)):
-                if name.as_py() in seen:
-                    continue
-                seen.add(name.as_py())
-                hashes, places, _, _ = anchors(split_words(text.as_py()), window)
-                if len(hashes):
-                    names = pa.repeat(name, len(hashes))
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes), names, pa.array(places, pa.int32())], ["anchor", "text_id", "place"])
+
+        def unseen():
+            for batch in batches:
+                new = [row for row, name in enumerate(batch.column(0).to_pylist()) if name not in seen and not seen.add(name)]
+                yield batch.take(pa.array(new, pa.int64()))
+
+        for rows, texts, begins in _in_blocks(unseen(), 1):
+            hashes, places, _, _ = anchors(texts, window)
+            text = np.searchsorted(begins, places, "right") - 1
+            names = pa.array([row[0].as_py() for row in rows], pa.binary()).take(pa.array(text))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), names, pa.array(places - begins[text], pa.int32())], ["anchor", "text_id", "place"])
 
     return find
 
@@ -164,25 +178,31 @@ def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _cut_passages(window: int):
-    """The words of the windows of each marked anchor; for ``hot`` ones each window by itself."""
+    """The words of the windows of each marked anchor. A ``hot`` one gets a row without words for all its windows and one
+    for each of them, both without the anchor."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, number, text, marks in zip(*batch.columns):
-                words = split_words(text.as_py())
-                marked = {mark["place"]: mark["hot"] for mark in marks.as_py()}
-                rows = []
-                for anchor, place, first, last in zip(*(x.tolist() for x in anchors(words, window))):
-                    hot = marked.get(place)
-                    if hot:
-                        rows += [(anchor, True, start, b" ".join(words[start : start + window])) for start in range(first, last + 1)]
-                    elif hot is not None:
-                        rows.append((anchor, False, first, b" ".join(words[first : last + window])))
-                columns = zip((pa.int64(), pa.bool_(), pa.int32(), pa.binary()), zip(*rows))
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(name, len(rows)), pa.repeat(number, len(rows)), *(pa.array(x, t) for t, x in columns)],
-                        ["text_id", "id", "anchor", "hot", "start", "words"])
+        for rows, texts, begins in _in_blocks(batches, 2):
+            mark = np.zeros(begins[-1] + 1, np.int8)
+            for begin, row in zip(begins, rows):
+                mark[begin + row[3].values.field("place").to_numpy()] = 1 + row[3].values.field("hot").to_numpy(zero_copy_only=False)
+            words, out = list(chain.from_iterable(texts)), []
+            found = anchors(texts, window)
+            chosen = np.flatnonzero(mark[found[1]])
+            text = np.searchsorted(begins, found[1][chosen], "right") - 1
+            for at, anchor, place, first, count in zip(text.tolist(), *(x[chosen].tolist() for x in found)):
+                begin = first - int(begins[at])
+                if mark[place] == 1:
+                    out.append((at, anchor, begin, count, b" ".join(words[first : first + count + window - 1])))
+                else:
+                    out.append((at, None, begin, count, None))
+                    out += [(at, None, begin + i, 1, b" ".join(words[first + i : first + i + window])) for i in range(count)]
+            columns = list(zip(*out)) or [()] * 5
+            at = pa.array(columns[0], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row[0].as_py() for row in rows], pa.binary()).take(at), pa.array([row[1].as_py() for row in rows], pa.int64()).take(at),
+                 *(pa.array(x, t) for x, t in zip(columns[1:], (pa.int64(), pa.int32(), pa.int32(), pa.binary())))],
+                ["text_id", "id", "anchor", "start", "windows", "words"])
 
     return cut
 
@@ -205,20 +225,28 @@ def _match_passages(window: int):
                 for _, _, name, start, passage in same:
                     words = passage.split(b" ")
                     sizes = list(automaton.matches(words)) if len(automaton.next) > 1 else [0]
-                    known += [(name, start + end + 1 - window) for end, size in enumerate(sizes) if size >= window]
+                    known += _runs(name, [start + end + 1 - window for end, size in enumerate(sizes) if size >= window])
                     if sizes[-1] < len(words):
                         waiting.append(words)
             if len(known) > 50_000:
-                yield _windows(known)
+                yield _as_batch(known)
                 known = []
-        yield _windows(known)
+        yield _as_batch(known)
 
     return match
 
 
-def _windows(known: list[tuple[bytes, int]]) -> pa.RecordBatch:
-    names, starts = zip(*known) if known else ((), ())
-    return pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(starts, pa.int32())], ["text_id", "start"])
+def _runs(name: bytes, starts: list[int]) -> list[tuple[bytes, int, int]]:
+    """Windows next to each other as one row: text, start and number of windows."""
+    if starts and starts[-1] - starts[0] == len(starts) - 1:
+        return [(name, starts[0], len(starts))]
+    return [(name, start, 1) for start in starts]
+
+
+def _as_batch(known: list[tuple[bytes, int, int]]) -> pa.RecordBatch:
+    columns = list(zip(*known)) or [()] * 3
+    return pa.RecordBatch.from_arrays(
+        [pa.array(x, t) for x, t in zip(columns, (pa.binary(), pa.int32(), pa.int32()))], ["text_id", "start", "windows"])
 
 
 def _text_id(text: Column) -> Column:
@@ -226,37 +254,44 @@ def _text_id(text: Column) -> Column:
 
 
 def known_windows(docs: DataFrame, firsts: DataFrame, window: int) -> DataFrame:
-    """``text_id`` and ``start`` of the windows that a text shares with one of smaller id. ``docs`` has ``text_id``, ``id``
-    and ``text``, and ``firsts`` the smallest ``id`` of each text."""
+    """The windows that a text shares with one of smaller id, as ``text_id``, ``start`` and the number of ``windows``; rows with
+    0 windows take the one at ``start`` out again. ``docs`` has ``text_id``, ``id`` and ``text``, ``firsts`` the smallest ``id`` of each text."""
     places = store(docs.select("text_id", "text").mapInArrow(_find_anchors(window), "anchor long, text_id binary, place int"), "anchors")
     shared = places.repartitionByRange("anchor", "text_id", "place").mapInArrow(_shared_anchors, "text_id binary, place int, hot boolean")
     marks = shared.groupBy("text_id").agg(F.collect_set(F.struct("place", "hot")).alias("marks"))
     marked = docs.join(marks.join(firsts, "text_id").withColumnRenamed("id", "first"), "text_id").where(F.col("id").eqNullSafe(F.col("first")))
     passages = store(marked.select("text_id", "id", "text", "marks").mapInArrow(
-        _cut_passages(window), "text_id binary, id long, anchor long, hot boolean, start int, words binary"), "passages")
+        _cut_passages(window), "text_id binary, id long, anchor long, start int, windows int, words binary"), "passages")
 
-    by_anchor = passages.where("NOT hot").select("anchor", "id", "text_id", "start", "words").repartition("anchor")
+    by_anchor = passages.where("anchor IS NOT NULL").select("anchor", "id", "text_id", "start", "words").repartition("anchor")
     in_order = by_anchor.sortWithinPartitions("anchor", F.asc_nulls_last("id"))
-    matched = in_order.mapInArrow(_match_passages(window), "text_id binary, start int")
+    matched = in_order.mapInArrow(_match_passages(window), "text_id binary, start int, windows int")
 
-    single = passages.where("hot").select("text_id", "id", "start", F.unhex(F.md5("words")).alias("key"))
-    least = single.groupBy("key").agg(F.min("id").alias("least"))
-    later = F.col("least").isNotNull() & (F.col("id").isNull() | (F.col("id") > F.col("least")))
-    return matched.unionByName(single.join(least, "key").where(later).select("text_id", "start"))
+    # Windows of hot anchors are known, except where they stand in the first document that has them.
+    hot = passages.where("anchor IS NULL")
+    single = hot.where("words IS NOT NULL").select(F.unhex(F.md5("words")).alias("key"), "id", "text_id", "start")
+    least = single.groupBy("key").agg(F.min("id").alias("least")).withColumnRenamed("key", "of")
+    new = single.join(least, (F.col("key") == F.col("of")) & F.col("id").eqNullSafe(F.col("least"))).select("text_id", "start", F.lit(0).alias("windows"))
+    return matched.unionByName(hot.where("words IS NULL").select("text_id", "start", "windows")).unionByName(new)
 
 
 def _remove(window: int, text_at: int, schema: pa.Schema):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts, removed = [], [], []
-            for text, copied, starts in zip(batch.column(text_at), *batch.columns[-2:]):
+            for text, copied, runs in zip(batch.column(text_at), *batch.columns[-2:]):
                 words = split_words(text.as_py())
                 keep = np.ones(len(words), bool)
                 if copied.as_py():
                     keep[:] = len(words) < window
-                elif starts.is_valid:
+                elif runs.is_valid:
+                    start, windows = (runs.values.field(i).to_numpy() for i in (0, 1))
                     change = np.zeros(len(words) + 1, np.int64)
-                    begin = np.unique(starts.values.to_numpy())
+                    np.add.at(change, start, windows > 0)
+                    np.subtract.at(change, start + windows, windows > 0)
+                    known = np.cumsum(change) > 0
+                    known[start[windows == 0]] = False
+                    begin, change = np.flatnonzero(known), np.zeros(len(words) + 1, np.int64)
                     change[begin] += 1
                     change[begin + window] -= 1
                     keep = np.cumsum(change[:-1]) == 0
@@ -277,13 +312,13 @@ def remove_known_passages(docs: DataFrame, window: int = 13, id_column: str = "d
     docs = docs.drop("n_words", "n_removed")
     keyed = docs.select(_text_id(F.col(text_column)).alias("text_id"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     firsts = store(keyed.groupBy("text_id").agg(F.min("id").alias("id")), "first-ids")
-    windows = known_windows(keyed, firsts, window).groupBy("text_id").agg(F.collect_list("start").alias("__starts"))
-    known = firsts.join(windows, "text_id", "left").select(F.col("text_id").alias("__text_id"), F.col("id").alias("__first"), "__starts")
+    windows = known_windows(keyed, firsts, window).groupBy("text_id").agg(F.collect_list(F.struct("start", "windows")).alias("__runs"))
+    known = firsts.join(windows, "text_id", "left").select(F.col("text_id").alias("__text_id"), F.col("id").alias("__first"), "__runs")
 
     joined = docs.join(known, _text_id(docs[text_column]) == known["__text_id"])
     number = docs[id_column].cast("long")
     copied = known["__first"].isNotNull() & (number.isNull() | (number > known["__first"]))
     out = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     names = pa.schema([(name, pa.null()) for name in out.names])
-    return joined.select(*[docs[c] for c in docs.columns], copied, known["__starts"]).mapInArrow(
+    return joined.select(*[docs[c] for c in docs.columns], copied, known["__runs"]).mapInArrow(
         _remove(window, docs.columns.index(text_column), names), out)
