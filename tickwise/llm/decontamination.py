@@ -1,6 +1,7 @@
 """Finding test items of a benchmark inside documents, small edits included.
 
-An item may differ from the text by ``error_share`` of its length. It is split into one
+An item may differ from the text by ``error_share`` of its length, but by less than one edit
+for every ``SEED_LENGTHS[-1]`` bytes. It is split into one
 piece more than that many edits, so at least one piece stands in the text unchanged.
 Every place where a piece occurs exactly is then checked by the bit-parallel edit
 distance of Myers, over the part of the text where the whole item would lie.
@@ -72,10 +73,10 @@ class ItemIndex:
     """The pieces of a block of items, found by the hash of their first bytes."""
 
     def __init__(self, items: list[tuple[int, bytes]], error_share: float):
-        self.items = [(number, item, int(len(item) * error_share)) for number, item in items if len(item) >= SEED_LENGTHS[-1]]
+        shortest = SEED_LENGTHS[-1]
+        self.items = [(number, item, min(int(len(item) * error_share), len(item) // shortest - 1)) for number, item in items if len(item) >= shortest]
         pieces: dict[int, list[tuple[int, int, int, int]]] = {length: [] for length in SEED_LENGTHS}
         for at, (_, item, edits) in enumerate(self.items):
-            edits = min(edits, len(item) // SEED_LENGTHS[-1] - 1)
             cuts = [len(item) * i // (edits + 1) for i in range(edits + 2)]
             for start, end in zip(cuts, cuts[1:]):
                 seed = next(length for length in SEED_LENGTHS if length <= end - start)
@@ -189,6 +190,7 @@ def with_line_runs(items: DataFrame, least: int = 50) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, error_share: float = 0.05) -> DataFrame:
-    """``docs`` without the documents that hold a test item."""
-    found = find_items(docs, items, error_share).select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("__id")), "left_anti")
+    """``docs`` without the rows that hold a test item. Rows are told apart by id and text, so one without an id goes only for its own text."""
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    found = find_items(docs.select(row.alias("doc_id"), "text"), items, error_share).select(F.col("doc_id").alias("__row")).distinct()
+    return docs.join(found, row == found["__row"], "left_anti")
