@@ -19,9 +19,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Without lines that an earlier document has; ``n_chars`` follows the text. A copy is left
-    with an empty text, and the next stage keeps one of those."""
+    """Without lines that an earlier document has; ``n_chars`` follows the text. A document goes as a
+    whole if too few words are left of it."""
     kept = line_dedup.drop_repeated_lines(docs)
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    kept = kept.where((F.col("n_dropped") == 0) | (words >= quality_rules.MIN_WORDS))
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
