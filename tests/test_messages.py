@@ -37,11 +37,12 @@ def test_bar_reasons_and_coercions(spark):
         ("a", '{"timestamp":"d","open":"null","high":"null","low":"null","close":"null","volume":"null",'
               '"lastClose":"null"}'),
         ("a", '{"timestamp":"d","open":1,"high":2,"low":1,"close":2,"volume":7,"src":"x"}'),
+        *[("a", FULL + more) for more in ("] junk {}", '][{"a":1}', ",{}", ',{"timestamp":"d"}] {}')],
     ]
     df = messages(spark, rows)
     reasons = {r.offset: r.reason for r in reject_bar_messages(df).collect()}
     assert reasons == {1: "no value", 2: "bad json", 3: "bad json", 4: "bad json", 5: "missing field",
-                       6: "missing field", 7: "no key"}
+                       6: "missing field", 7: "no key", **{i: "bad json" for i in range(11, 15)}}
     bars = {r.offset: r for r in decode_bar_messages(df).collect()}
     assert set(bars) == {0, 8, 9, 10}
     assert (bars[0].open, bars[0].volume, bars[0].adj_close) == (41.040001, 23294900, 39.876543)

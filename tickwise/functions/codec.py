@@ -3,8 +3,9 @@
 Both decoders parse every field as text first, because producers write the
 numbers either as JSON strings or as bare JSON numbers; the number rules of
 :mod:`tickwise.functions.numbers` then give the typed values. A payload is
-parsed as a list of one object, so text after the object, a second object or a
-bare ``NaN`` makes it malformed, apart from an object that merely lacks fields.
+parsed as a list that ends in a mark made from the payload itself, so text after the
+object, a second object or a bare ``NaN`` makes it malformed, apart from an object
+that merely lacks fields.
 """
 
 from __future__ import annotations
@@ -31,15 +32,21 @@ BAR_TEXT_SCHEMA = _text_schema(BAR_FIELDS)
 STAT_TEXT_SCHEMA = _text_schema(STAT_FIELDS)
 
 
+def _mark(value_text: Column) -> Column:
+    return F.xxhash64(value_text).cast("string")
+
+
 def parse_text_fields(value_text: Column, schema: T.StructType) -> Column:
-    """Parse JSON objects into structs of text fields (numbers keep their text)."""
-    return F.from_json(F.concat(F.lit("["), value_text, F.lit("]")), T.ArrayType(schema), _PARSE_OPTIONS)
+    """Parse JSON objects into structs of text fields (numbers keep their text), each followed by its mark."""
+    mark = F.concat(F.lit(f',{{"{schema.names[0]}":"'), _mark(value_text), F.lit('"}]'))
+    return F.from_json(F.concat(F.lit("["), value_text, mark), T.ArrayType(schema), _PARSE_OPTIONS)
 
 
-def is_json_object(value_text: Column, parsed: Column) -> Column:
-    """True for text that parses as one JSON object."""
+def is_json_object(value_text: Column, parsed: Column, schema: T.StructType) -> Column:
+    """True for text that parses as one JSON object: :func:`parse_text_fields` gives it and the mark, and nothing else."""
+    marked = F.get(parsed, F.lit(1)).getField(schema.names[0])
     text = F.btrim(value_text, F.lit(" \t\r\n"))
-    return F.coalesce(text.startswith("{") & text.endswith("}") & (F.size(parsed) == 1), F.lit(False))
+    return F.coalesce(text.startswith("{") & text.endswith("}") & (F.size(parsed) == 2) & (marked == _mark(value_text)), F.lit(False))
 
 
 def encode_bar_json(timestamp: Column, open_: Column, high: Column, low: Column, close: Column,

@@ -55,10 +55,11 @@ def exact_mean(value: Column, scale: int = 6) -> Column:
     """Arithmetic mean from an exact decimal sum, so the result does not
     depend on how rows are split across tasks or in which order they are
     added. ``scale`` is the number of decimals the values carry; bar prices
-    carry six. If any value does not fit, the mean is the plain one of doubles."""
+    carry six. If any value or the sum does not fit, the mean is the plain one of doubles."""
     exact = value.try_cast(f"decimal({18 if scale <= 6 else 38},{scale})")
     fits = F.coalesce(F.bool_and(value.isNull() | F.coalesce(exact.cast("double") == value, F.lit(False))), F.lit(True))
-    return F.when(fits, F.sum(F.when(value.isNotNull(), exact)).cast("double") / F.count(value)).otherwise(F.avg(value))
+    mean = F.when(fits, F.try_sum(F.when(value.isNotNull(), exact)).cast("double") / F.count(value))
+    return F.coalesce(mean, F.avg(value))
 
 
 def whole_div(numerator: Column, denominator: Column) -> Column:

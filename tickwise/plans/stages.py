@@ -8,7 +8,6 @@ can therefore run long after the one before, and on another cluster.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwise.functions.signal import DEFAULT_THRESHOLD
 from tickwise.operators.batches import BARS_PER_BATCH
@@ -21,27 +20,18 @@ from tickwise.sources.price_files import bar_messages_from_lines, reject_lines
 from tickwise.sources.topics import (
     BAR_TOPIC_PATTERN,
     STATS_TOPIC,
+    publish,
     subscribe_pattern,
     subscribe_topic,
-    write_kafka,
-    write_topic_table,
 )
 
 
-def _publish(messages: DataFrame, table: str, topic: str, order: list[str], bootstrap_servers: str | None) -> None:
-    if bootstrap_servers is None:
-        write_topic_table(messages, table, topic, F.col("symbol"), F.col("value"), order=order)
-    else:
-        ordered = messages.repartition("symbol").sortWithinPartitions("symbol", *order)
-        write_kafka(ordered.select(F.col("symbol").alias("key"), "value"), bootstrap_servers, topic)
-
-
 def publish_bars(price_lines: DataFrame, out: str, topic: str = BAR_TOPIC_PATTERN,
                  bootstrap_servers: str | None = None) -> None:
     """First stage: a bar message for every kept line, in the order of files and lines. The topic table
     is ``<out>/topic``; rejected lines go to ``<out>/quarantine``."""
     reject_lines(price_lines).write.parquet(f"{out}/quarantine")
-    _publish(bar_messages_from_lines(price_lines), f"{out}/topic", topic, ["file_path", "line_no"], bootstrap_servers)
+    publish(bar_messages_from_lines(price_lines), f"{out}/topic", topic, ["file_path", "line_no"], bootstrap_servers)
 
 
 def publish_statistics(messages: DataFrame, out: str, pattern: str = BAR_TOPIC_PATTERN, topic: str = STATS_TOPIC,
@@ -49,7 +39,7 @@ def publish_statistics(messages: DataFrame, out: str, pattern: str = BAR_TOPIC_P
     """Second stage: a statistics message for every ``size`` bars of a symbol, a short last batch too."""
     bars, rejects = msg.split_bar_messages(subscribe_pattern(messages, pattern))
     rejects.write.parquet(f"{out}/quarantine")
-    _publish(bar_statistics_from_bars(bars, size), f"{out}/topic", topic, ["batch_id"], bootstrap_servers)
+    publish(bar_statistics_from_bars(bars, size), f"{out}/topic", topic, ["batch_id"], bootstrap_servers)
 
 
 def write_signals(messages: DataFrame, out: str, topic: str = STATS_TOPIC,

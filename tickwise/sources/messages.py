@@ -63,7 +63,7 @@ def classify_bar_messages(messages: DataFrame) -> DataFrame:
     p = F.get("parsed", F.lit(0))
     reason = (
         F.when(F.col("value").isNull(), F.lit("no value"))
-        .when(~is_json_object(F.col("value_text"), F.col("parsed")), F.lit("bad json"))
+        .when(~is_json_object(F.col("value_text"), F.col("parsed"), BAR_TEXT_SCHEMA), F.lit("bad json"))
         .when(_any_null(p, BAR_REQUIRED), F.lit("missing field"))
         .when(F.col("key").isNull(), F.lit("no key"))
     )
@@ -138,7 +138,7 @@ def classify_stat_messages(messages: DataFrame) -> DataFrame:
         "parsed", parse_text_fields(F.col("value_text"), STAT_TEXT_SCHEMA))
     p = F.get("parsed", F.lit(0))
     reason = (
-        F.when(F.col("value").isNull() | ~is_json_object(F.col("value_text"), F.col("parsed")), F.lit("bad json"))
+        F.when(F.col("value").isNull() | ~is_json_object(F.col("value_text"), F.col("parsed"), STAT_TEXT_SCHEMA), F.lit("bad json"))
         .when(_any_null(p, STAT_REQUIRED), F.lit("missing field"))
         .when(F.col("key").isNull(), F.lit("no key"))
     )

@@ -25,8 +25,8 @@ TOPIC_SCHEMA = T.StructType([
 # Default topic names: the bar topics (matched as a pattern) and the statistics topic.
 BAR_TOPIC_PATTERN = "prices"
 STATS_TOPIC = "stats"
-# Offsets that one writing task may use up in an epoch: as many as a task can number rows.
-OFFSETS_PER_EPOCH = 1 << 33
+# Offsets that one writing task may use up: more than the rows it can write.
+OFFSETS_PER_TASK = 1 << 31
 
 
 def topic_matches(topic: Column, pattern: str) -> Column:
@@ -101,20 +101,39 @@ def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
     df.select("key", "value").write.format("kafka").options(**kafka_sink_options(bootstrap_servers, topic)).save()
 
 
+def publish(df: DataFrame, table: str, topic: str, order: list[str], bootstrap_servers: str | None = None,
+            epoch: int | None = None) -> None:
+    """Publish ``value`` under the key ``symbol``, each symbol's messages in ``order``: to the topic table ``table`` or,
+    with ``bootstrap_servers``, to a live topic. An ``epoch`` has a folder of its own in the table, which a replay
+    replaces; a broker gets replayed messages again."""
+    if bootstrap_servers is not None:
+        ordered = df.repartition("symbol").sortWithinPartitions("symbol", *order)
+        write_kafka(ordered.select(F.col("symbol").alias("key"), "value"), bootstrap_servers, topic)
+    elif epoch is None:
+        write_topic_table(df, table, topic, F.col("symbol"), F.col("value"), order=order)
+    else:
+        df.persist()  # ranges are measured before rows are written, and stateful steps should run once
+        write_topic_table(df, f"{table}/epoch={epoch}", topic, F.col("symbol"), F.col("value"), order=order, mode="overwrite", epoch=epoch)
+        df.unpersist()
+
+
 def write_topic_table(df: DataFrame, path: str, topic: str, key: Column, value: Column,
                       partitions: int | None = None, order: list[str] | None = None, mode: str = "append",
-                      epoch: int = 0) -> None:
+                      epoch: int = 0, tasks: int | None = None) -> None:
     """Write messages to a stored topic table: a key always in the same
     partition and, within a partition, offsets that follow ``order`` (for
     example a file's line order). The table has every column of a topic, so
     the next stage reads it like any other.
 
-    ``partitions`` is by default the session's number of shuffle partitions.
-    Offsets of a later ``epoch`` are higher, and a replayed epoch gets its own again."""
-    partitions = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = with_topic_columns(df, topic, key, value, partitions).repartition(partitions, "partition")
-    if order:
-        rows = rows.sortWithinPartitions("partition", *order)
-    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit(OFFSETS_PER_EPOCH - 1))
-    rows = rows.withColumns({"offset": in_task + F.lit(epoch * OFFSETS_PER_EPOCH), "timestamp": F.current_timestamp()})
+    Each of ``tasks`` tasks writes a range of (partition, ``order``), so one that holds
+    most rows is shared by several, and later ranges have higher offsets. Both numbers are by
+    default that of the session's shuffle partitions. Offsets of a later ``epoch`` are higher, and a
+    replayed epoch gets its own again."""
+    default = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks, place = int(tasks or default), ["partition", *(order or ["value"])]
+    rows = with_topic_columns(df, topic, key, value, int(partitions or default))
+    rows = rows.repartitionByRange(tasks, *place).sortWithinPartitions(*place)
+    task = (F.spark_partition_id() + F.lit(epoch * tasks)).cast("long")
+    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit(OFFSETS_PER_TASK - 1))
+    rows = rows.withColumns({"offset": task * OFFSETS_PER_TASK + in_task, "timestamp": F.current_timestamp()})
     rows.write.mode(mode).parquet(path)

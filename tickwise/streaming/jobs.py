@@ -34,9 +34,9 @@ from tickwise.sources.price_files import bar_messages_from_lines, parse_lines, r
 from tickwise.sources.topics import (
     BAR_TOPIC_PATTERN,
     STATS_TOPIC,
+    publish,
     subscribe_pattern,
     subscribe_topic,
-    write_topic_table,
 )
 from tickwise.streaming.state import (
     BATCH_STATS_SCHEMA,
@@ -97,17 +97,17 @@ def bar_statistics_stream(messages: DataFrame, pattern: str = BAR_TOPIC_PATTERN,
 
 def start_bar_statistics_job(spark: SparkSession, messages: DataFrame, stats_table: str, quarantine: str,
                              checkpoint: str, pattern: str = BAR_TOPIC_PATTERN, size: int = BARS_PER_BATCH,
-                             available_now: bool = True, interval: str | None = None) -> list[StreamingQuery]:
+                             available_now: bool = True, interval: str | None = None,
+                             bootstrap_servers: str | None = None) -> list[StreamingQuery]:
     """Start the statistics job: one query writes a statistics message per
-    complete batch to ``stats_table``, another quarantines the bar messages
+    complete batch to ``stats_table`` (or to a live topic, see :func:`tickwise.sources.topics.publish`), another quarantines the bar messages
     that cannot be decoded. Each has its own checkpoint."""
     stats = bar_statistics_stream(messages, pattern, size)
 
-    def publish(batch: DataFrame, epoch: int) -> None:
-        write_topic_table(batch, os.path.join(stats_table, f"epoch={epoch}"), STATS_TOPIC, F.col("symbol"),
-                          F.col("value"), order=["symbol", "batch_id"], mode="overwrite", epoch=epoch)
+    def write(batch: DataFrame, epoch: int) -> None:
+        publish(batch, stats_table, STATS_TOPIC, ["symbol", "batch_id"], bootstrap_servers, epoch)
 
-    stats_writer = (stats.writeStream.foreachBatch(publish)
+    stats_writer = (stats.writeStream.foreachBatch(write)
                     .option("checkpointLocation", os.path.join(checkpoint, "statistics")).outputMode("append"))
     rejects = msg.reject_bar_messages(subscribe_pattern(messages, pattern))
     rejects_writer = (rejects.writeStream.format("parquet").option("path", quarantine)
@@ -117,8 +117,8 @@ def start_bar_statistics_job(spark: SparkSession, messages: DataFrame, stats_tab
 
 def start_interval_statistics(messages: DataFrame, stats_table: str, quarantine: str, checkpoint: str,
                               interval_ms: int = INTERVAL_MS, lateness: str = "1 minute", pattern: str = BAR_TOPIC_PATTERN,
-                              available_now: bool = True) -> list[StreamingQuery]:
-    """Statistics per symbol and interval of send time, published once per interval to ``stats_table``.
+                              available_now: bool = True, bootstrap_servers: str | None = None) -> list[StreamingQuery]:
+    """Statistics per symbol and interval of send time, published once per interval to ``stats_table`` or a live topic.
 
     The live form of :func:`tickwise.plans.messages.interval_signals`, with the same values. An interval
     is published when a message is sent more than ``lateness`` after its end, so the last ones stay open;
@@ -131,11 +131,10 @@ def start_interval_statistics(messages: DataFrame, stats_table: str, quarantine:
     value = encode_stat_json(F.col("last_timestamp"), F.col("mean_high"), F.col("mean_low"), F.col("mean_open"),
                              F.col("mean_close"), F.col("mean_volume"), F.col("last_close"))
 
-    def publish(batch: DataFrame, epoch: int) -> None:
-        write_topic_table(batch, os.path.join(stats_table, f"epoch={epoch}"), STATS_TOPIC, F.col("symbol"),
-                          F.col("value"), order=["symbol", "interval_start"], mode="overwrite", epoch=epoch)
+    def write(batch: DataFrame, epoch: int) -> None:
+        publish(batch, stats_table, STATS_TOPIC, ["symbol", "interval_start"], bootstrap_servers, epoch)
 
-    stats_writer = (stats.withColumn("value", value).writeStream.foreachBatch(publish)
+    stats_writer = (stats.withColumn("value", value).writeStream.foreachBatch(write)
                     .option("checkpointLocation", os.path.join(checkpoint, "interval-statistics")).outputMode("append"))
     rejects_writer = (msg.reject_bar_messages(chosen).writeStream.format("parquet").option("path", quarantine)
                       .option("checkpointLocation", os.path.join(checkpoint, "interval-quarantine")).outputMode("append"))
@@ -224,8 +223,8 @@ def read_price_folder_stream(spark: SparkSession, folder: str, files_per_trigger
 
 
 def start_ingest(lines: DataFrame, topic_table: str, quarantine: str, checkpoint: str, topic: str = BAR_TOPIC_PATTERN,
-                 partitions: int | None = None, available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Publish a stream of price file lines to a bar topic table. Per trigger, kept lines become keyed
+                 available_now: bool = True, interval: str | None = None, bootstrap_servers: str | None = None) -> StreamingQuery:
+    """Publish a stream of price file lines to a bar topic table or a live topic. Per trigger, kept lines become keyed
     JSON bar messages in line order within each file, and rejected lines go to the quarantine; both
     land in the epoch's own folder, so a replayed epoch replaces its own output.
 
@@ -234,9 +233,7 @@ def start_ingest(lines: DataFrame, topic_table: str, quarantine: str, checkpoint
         if "line_no" not in batch.columns:
             batch = batch.withColumn("line_no", F.struct("part_start", F.monotonically_increasing_id().alias("row")))
         messages = bar_messages_from_lines(batch)
-        write_topic_table(messages, os.path.join(topic_table, f"epoch={epoch}"), topic, F.col("symbol"),
-                          F.col("value"), partitions, order=["file_path", "line_no"], mode="overwrite",
-                          epoch=epoch)
+        publish(messages, topic_table, topic, ["file_path", "line_no"], bootstrap_servers, epoch)
         reject_lines(batch).write.mode("overwrite").parquet(os.path.join(quarantine, f"epoch={epoch}"))
 
     writer = (lines.writeStream.foreachBatch(write)
@@ -246,11 +243,11 @@ def start_ingest(lines: DataFrame, topic_table: str, quarantine: str, checkpoint
 
 def start_paced_ingest(spark: SparkSession, landing: str, topic_table: str, quarantine: str, checkpoint: str,
                        files_per_trigger: int, topic: str = BAR_TOPIC_PATTERN,
-                       partitions: int | None = None, available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True) -> StreamingQuery:
     """Stream price files of a landing folder (see :func:`read_landing_stream`) into the bar topic
     table at a bounded number of files per trigger."""
     return start_ingest(read_landing_stream(spark, landing, files_per_trigger), topic_table, quarantine, checkpoint,
-                        topic, partitions, available_now)
+                        topic, available_now)
 
 
 def history_statistics_stream(history: DataFrame, size: int = BARS_PER_BATCH) -> DataFrame:
