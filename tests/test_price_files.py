@@ -3,10 +3,11 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickwise.plans.files import file_signals_from_lines
-from tickwise.sources.price_files import parse_lines, read_price_files, reject_lines
+from tickwise.sources.price_files import parse_lines, price_file_lines, read_price_files, reject_lines, write_price_files
 
 # Dirty lines of a made-up price file, with what each must become.
 DIRTY = [
@@ -66,3 +67,21 @@ def test_file_signals_order_bars_by_date_then_line(spark):
     lines = spark.createDataFrame(rows, "file_path string, line_no bigint, line string")
     got = file_signals_from_lines(lines, size=2).orderBy("batch_id").collect()
     assert [(r.last_timestamp, r.last_close) for r in got] == [("2024-01-02", 1.0), ("2024-01-03", 2.0)]
+
+
+def test_exported_files_read_back_as_the_same_bars(spark, tmp_path):
+    """Made-up bars, some with dates that no price file can hold."""
+    rows = [("aa", 5, "2015-01-03", 1.5, 2.0, 1.0, 1.25, 100, 1e-4), ("aa", 7, "2015-01-02", 12345678.5, 2.0, 1.0, 1.25, 0, 1.0),
+            ("AA", 1, "2015-01-02", 1.0, None, 1.0, 1.0, None, None), ("a/b", 2, "x", 1.0, 1.0, 1.0, 1.0, 1, 1.0), ("dd", 3, "Date", 1.0, 1.0, 1.0, 1.0, 1, 1.0)]
+    rows += [("aa", 5, "2015-01-03", 1.5, 2.0, 1.0, 1.25, 100, 1e-4)]
+    schema = "symbol string, seq long, timestamp string, open double, high double, low double, close double, volume long, adj_close double"
+    lines = price_file_lines(spark.createDataFrame(rows, schema))
+    write_price_files(lines, f"{tmp_path}/files")
+    assert sorted(p.name for p in tmp_path.glob("files/*.csv")) == ["AA.csv", "a%2Fb.csv", "aa.csv", "dd.csv"]
+    assert (tmp_path / "files" / "dd.csv").read_text() == "Date,Open,High,Low,Close,Volume,Adj Close\n"
+    assert (tmp_path / "files" / "AA.csv").read_text().endswith("\n2015-01-02,1.0,null,1.0,1.0,null,null\n")
+    bars = parse_lines(read_price_files(spark, f"{tmp_path}/files/aa.csv")).orderBy("line_no").collect()
+    assert [(r["line_no"], r["timestamp"], r["open"], r["volume"], r["adj_close"]) for r in bars] == [
+        (2, "2015-01-02", 12345678.5, 0, 1.0), (3, "2015-01-03", 1.5, 100, 1e-4), (4, "2015-01-03", 1.5, 100, 1e-4)]
+    with pytest.raises(FileExistsError):
+        write_price_files(lines, f"{tmp_path}/files")

@@ -25,8 +25,9 @@ from tickwise.operators.batches import (
 from tickwise.operators.merge import merge_into
 from tickwise.operators.ordering import attach_previous, max_before, position_within
 from tickwise.operators.signals import with_signals
-from tickwise.session import read_table, run_folder
+from tickwise.session import read_table, run_folder, store
 from tickwise.sources.history import history_chunk, kept_bars, rejected_bars
+from tickwise.sources.price_files import fits_price_file, price_file_lines, write_price_files
 from tickwise.sources.topics import BAR_TOPIC_PATTERN, STATS_TOPIC, write_topic_table
 
 BATCH_STAT_COLUMNS = ["symbol", "batch_id", "bar_count", "mean_open", "mean_high", "mean_low", "mean_close",
@@ -332,6 +333,17 @@ def encode_bar_messages(spark: SparkSession, folder: str, topic: str = BAR_TOPIC
     return spark.read.parquet(target).select("symbol", "seq", F.col("value").cast("string").alias("value"))
 
 
+def export_price_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored history written back as one CSV price file per symbol, beside a quarantine of the bars that
+    would not read back. Returns the written lines."""
+    bars = history(spark, folder)
+    out = run_folder(spark, "price-export")
+    bars.where(~fits_price_file(F.col("timestamp"))).write.parquet(f"{out}/quarantine")
+    lines = store(price_file_lines(bars), "price-file-lines")
+    write_price_files(lines, f"{out}/files")
+    return lines
+
+
 def encode_stat_messages(spark: SparkSession, folder: str, topic: str = STATS_TOPIC,
                          partitions: int | None = None) -> DataFrame:
     """Every five-bar batch statistic as a JSON statistics message, as the signal stage reads it,
