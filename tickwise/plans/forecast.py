@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.signal import BUY, SELL
+from tickwise.functions.signal import BUY, SELL, classify_position
 from tickwise.operators.ordering import attach_previous, max_before, seq_chunk
-from tickwise.plans.history import batch_statistics, price_signals_from_history
+from tickwise.plans.history import SWEEP_THRESHOLDS, batch_statistics, price_signals_from_history
 from tickwise.session import read_table, run_folder, store
 
 # Width, in batches, of one ordering chunk of a symbol's signals.
@@ -27,22 +29,22 @@ def _is_price(value: Column) -> Column:
 
 # ---------------------------------------------------------------- backtest
 
-def backtest(signals: DataFrame) -> DataFrame:
-    """Per symbol, what following ``signals`` would have earned beside holding the stock throughout.
+def backtest(signals: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Per symbol (or other ``keys``), what following ``signals`` would have earned beside holding the stock throughout.
 
     A follower starts without the stock, holds it from a buy to the next sell, and trades at the
     batch's last close without costs. Both growths are null for a symbol with a close that is not
     a finite number above zero.
     """
     trade = F.when(F.col("position") == BUY, 2 * F.col("batch_id") + 1).when(F.col("position") == SELL, 2 * F.col("batch_id"))
-    marked = max_before(signals.select("symbol", "batch_id", "last_close", trade.alias("trade")), ["symbol"],
+    marked = max_before(signals.select(*keys, "batch_id", "last_close", trade.alias("trade")), keys,
                         [F.col("batch_id")], seq_chunk(F.col("batch_id"), BATCH_CHUNK), "trade", "trade_before")
-    paired = attach_previous(marked, ["symbol"], "batch_id", "last_close", "close_before", default=None)
+    paired = attach_previous(marked, keys, "batch_id", "last_close", "close_before", default=None)
     held = F.coalesce(F.col("trade_before") % 2 == 1, F.lit(False))
     holds = F.coalesce(F.col("trade") % 2 == 1, held)
     sound = F.min(_is_price(F.col("last_close")))
     factor = F.when(held, F.try_divide("last_close", "close_before"))
-    return paired.groupBy("symbol").agg(
+    return paired.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("signals"),
         F.count(F.when(holds & ~held, 1)).alias("buys"),
         F.count(F.when(held & ~holds, 1)).alias("sells"),
@@ -57,6 +59,36 @@ def backtest_signals(spark: SparkSession, folder: str) -> DataFrame:
     return backtest(store(price_signals_from_history(read_table(spark, folder, "bar_history")), "signals"))
 
 
+def tune_settings(bars: DataFrame, split_date: str = "2016-01-01", sizes: Sequence[int] = (1, 5, 10, 20),
+                  thresholds: Sequence[float] = SWEEP_THRESHOLDS) -> DataFrame:
+    """What each number of bars per batch and threshold would have earned before and from ``split_date`` on, as mean
+    growth over symbols. ``chosen`` marks the best settings of the earlier time, so the later growth tests the choice."""
+    earlier = F.col("timestamp") < split_date
+    signals = [
+        price_signals_from_history(bars.where(earlier if part else ~earlier), size).select(
+            F.lit(part).alias("earlier"), F.lit(size).alias("bars_per_batch"), "symbol", "batch_id", "last_close", "delta_percentage")
+        for size in sizes for part in (True, False)]
+    every = F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold")
+    tried = store(reduce(DataFrame.unionByName, signals), "tried-signals").select("*", every).withColumn(
+        "position", classify_position(F.col("delta_percentage"), F.col("threshold")))
+    settings = ["bars_per_batch", "threshold"]
+    earned = backtest(tried, ["earlier", *settings, "symbol"]).groupBy(*settings).agg(
+        F.avg(F.when(F.col("earlier"), F.col("growth"))).alias("earlier_growth"),
+        F.avg(F.when(~F.col("earlier"), F.col("growth"))).alias("later_growth"),
+        F.avg(F.when(~F.col("earlier"), F.col("buy_and_hold_growth"))).alias("later_buy_and_hold_growth"))
+    pairs = bars.sparkSession.createDataFrame([(s, float(t)) for s in sizes for t in thresholds], "bars_per_batch int, threshold double")
+    table = pairs.join(earned, settings, "left")
+    best = Window.partitionBy(F.lit(1))  # one row for each pair of settings
+    ties = F.col("earlier_growth") >= F.max("earlier_growth").over(best) * (1 - 1e-9)
+    first = F.min(F.when(F.col("ties"), F.struct(*settings))).over(best)
+    return table.withColumn("ties", ties).withColumn("chosen", F.coalesce(F.struct(*settings) == first, F.lit(False))).drop("ties")
+
+
+def tune_signal_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch size and threshold that would have earned most before 2016, tested on the prices since."""
+    return tune_settings(read_table(spark, folder, "bar_history"))
+
+
 # ---------------------------------------------------------------- forecast
 
 def _change(now: Column, before: Column) -> Column:

@@ -8,7 +8,7 @@ symbol in arrival (``seq``) order, a short last batch kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.codec import encode_stat_json, encode_typed_bar_json
@@ -274,13 +274,13 @@ def rollup_signals(spark: SparkSession, folder: str) -> DataFrame:
     return rollup_signals_from_history(history(spark, folder))
 
 
-def weekly_statistics_from_history(bars: DataFrame) -> DataFrame:
+def weekly_statistics_from_history(bars: DataFrame, last_by: str = "seq") -> DataFrame:
     """Batch statistics per symbol and calendar week (Monday start) of the bar
-    date; the last values come from the bar with the greatest seq."""
+    date; the last values come from the bar with the greatest ``last_by``."""
     dated = kept_bars(bars).withColumn("bar_date", calendar_date(F.col("timestamp"))).filter(
         F.col("bar_date").isNotNull())
     weekly = summarise_bars(dated.withColumn("week_start", week_start(F.col("bar_date"))),
-                            ["symbol"], "week_start", "seq")
+                            ["symbol"], "week_start", last_by)
     return weekly.select("symbol", "week_start", "bar_count", "mean_open", "mean_high", "mean_low", "mean_close",
                          "mean_volume", "last_timestamp", "last_close")
 
@@ -290,7 +290,7 @@ def weekly_bar_statistics(spark: SparkSession, folder: str) -> DataFrame:
     return weekly_statistics_from_history(history(spark, folder))
 
 
-def _calendar_signals(stats: DataFrame, period: str, threshold: float) -> DataFrame:
+def calendar_signals(stats: DataFrame, period: str, threshold: float) -> DataFrame:
     """Signals over calendar periods, comparing each with the symbol's previous
     period that has rows (empty periods are skipped, not zero)."""
     indexed = position_within(stats, ["symbol"], [F.col(period)], F.year(F.col(period)), "period_index")
@@ -299,19 +299,26 @@ def _calendar_signals(stats: DataFrame, period: str, threshold: float) -> DataFr
 
 def weekly_signals(spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Buy, sell or hold per symbol and calendar week."""
-    signals = _calendar_signals(weekly_bar_statistics(spark, folder), "week_start", threshold)
+    signals = calendar_signals(weekly_bar_statistics(spark, folder), "week_start", threshold)
     return signals.select("symbol", "week_start", "last_timestamp", "last_close", "statistic",
                           "delta_percentage", "position")
 
 
 def four_week_rollups(spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Weekly statistics rolled up into fixed 28-day windows, with a signal each."""
-    weekly = weekly_bar_statistics(spark, folder)
+    return four_week_rollups_from_weeks(weekly_bar_statistics(spark, folder), threshold)
+
+
+def four_week_window(week_start: Column) -> Column:
+    """The first day of the 28-day window that holds a week."""
     origin = F.to_date(F.lit(WINDOW_ORIGIN))
-    days = F.datediff(F.col("week_start"), origin)
-    start = F.date_add(origin, (F.floor(days / WINDOW_DAYS) * WINDOW_DAYS).cast("int"))
-    rolled = roll_up(weekly.withColumn("window_start", start), ["symbol"], "window_start", "week_start", "weeks")
-    signals = _calendar_signals(rolled, "window_start", threshold)
+    return F.date_add(origin, (F.floor(F.datediff(week_start, origin) / WINDOW_DAYS) * WINDOW_DAYS).cast("int"))
+
+
+def four_week_rollups_from_weeks(weekly: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """:func:`four_week_rollups` over weekly statistics."""
+    rolled = roll_up(weekly.withColumn("window_start", four_week_window(F.col("week_start"))), ["symbol"], "window_start", "week_start", "weeks")
+    signals = calendar_signals(rolled, "window_start", threshold)
     return signals.select("symbol", "window_start", "weeks", "mean_open", "mean_high", "mean_low", "mean_close",
                           "mean_volume", "last_timestamp", "last_close", "statistic", "delta_percentage",
                           "position")

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tickwise.functions.codec import encode_stat_json
 from tickwise.functions.signal import DEFAULT_THRESHOLD
 from tickwise.operators.batches import BARS_PER_BATCH, assign_batches, summarise_bars
-from tickwise.operators.merge import merge_into
+from tickwise.operators.merge import latest_rows, merge_into
 from tickwise.operators.ordering import max_before, position_within, seq_chunk
 from tickwise.operators.signals import with_signals
+from tickwise.plans.history import calendar_signals, weekly_statistics_from_history
 from tickwise.session import read_table, run_folder, store
 from tickwise.sources import messages as msg
 from tickwise.sources.topics import BAR_TOPIC_PATTERN, STATS_TOPIC, subscribe_pattern, write_topic_table
@@ -236,3 +237,24 @@ def build_bar_history(spark: SparkSession, folder: str) -> DataFrame:
     return load_bar_history(spark, f"{out}/history", bars).select(
         "symbol", "timestamp", "open", "high", "low", "close", "volume", "adj_close", "timestamp_sent", "topic",
         "partition", "offset")
+
+
+def signals_changed_by_bad_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly signals that repeated, corrected or unreadable bars have turned, beside the signal of the clean bars.
+
+    Clean bars have a number in every field and are the last one sent for their symbol and date."""
+    classified = store(msg.classify_bar_messages(price_topics(spark, folder)).where("reason IS NULL").select(
+        F.struct(F.col("timestamp").alias("timestamp_sent"), "topic", "partition", "offset").alias("sent"),
+        F.col("key").cast("string").alias("symbol"), F.col("bar_timestamp").alias("timestamp"),
+        "open", "high", "low", "close", "volume", "adj_close", (F.size("zero_fields") > 0).alias("unread")), "accepted-bars")
+    clean = latest_rows(classified.where("NOT unread"), ["symbol", "timestamp"], ["sent"])
+
+    def weekly(bars: DataFrame, name: str) -> DataFrame:
+        signals = calendar_signals(weekly_statistics_from_history(bars, "sent"), "week_start", DEFAULT_THRESHOLD)
+        return signals.select("symbol", "week_start", F.col("bar_count").alias(f"{name}_bars"),
+                              F.col("delta_percentage").alias(f"{name}_delta"), F.col("position").alias(f"{name}_position"))
+
+    both = weekly(classified, "raw").join(weekly(clean, "clean"), ["symbol", "week_start"], "left")
+    turned = both.where(~F.col("raw_position").eqNullSafe(F.col("clean_position")))
+    return turned.select("symbol", "week_start", "raw_bars", F.coalesce("clean_bars", F.lit(0)).alias("clean_bars"),
+                         "raw_delta", "clean_delta", "raw_position", "clean_position")

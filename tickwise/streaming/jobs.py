@@ -25,11 +25,13 @@ from tickwise.functions.lines import calendar_date
 from tickwise.functions.numbers import exact_mean, truncated_mean
 from tickwise.functions.signal import DEFAULT_THRESHOLD, classify_position, delta_percentage, signal_line
 from tickwise.operators.batches import BARS_PER_BATCH, PRICE_SCALE, summarise_bars
+from tickwise.operators.merge import latest_rows
 from tickwise.operators.ordering import position_within
+from tickwise.plans.history import four_week_rollups_from_weeks, four_week_window
 from tickwise.plans.messages import INTERVAL_MS
 from tickwise.sources import messages as msg
 from tickwise.session import path_has_files
-from tickwise.sources.history import kept_bars
+from tickwise.sources.history import kept_bars, rejected_bars
 from tickwise.sources.price_files import bar_messages_from_lines, parse_lines, reject_lines, source_path
 from tickwise.sources.topics import (
     BAR_TOPIC_PATTERN,
@@ -266,15 +268,17 @@ def start_history_replay(spark: SparkSession, history: DataFrame, stats_table: s
     return _start(writer, available_now)
 
 
-def weekly_statistics_stream(history: DataFrame, lateness: str = "14 days") -> DataFrame:
+def weekly_statistics_stream(history: DataFrame, lateness: str | None = "14 days") -> DataFrame:
     """Weekly statistics per symbol on a stream of stored bars, in event time
     (the bar date). The watermark trails the latest bar date by
     ``lateness``: a week is emitted once the watermark passes its end, and a
-    bar older than the watermark is dropped."""
+    bar older than the watermark is dropped. Without ``lateness`` no bar is too late, and
+    the state keeps a row for every week."""
     # Midnight in UTC, so that weeks start on Monday in every session time zone.
     dated = kept_bars(history).withColumn(
         "event_time", F.timestamp_seconds(F.unix_date(calendar_date(F.col("timestamp"))) * F.lit(86400).cast("long")))
-    weekly = (dated.filter(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
+    dated = dated.filter(F.col("event_time").isNotNull())
+    weekly = ((dated.withWatermark("event_time", lateness) if lateness else dated)
               .groupBy("symbol", F.window("event_time", "7 days", startTime="4 days").alias("week"))
               .agg(F.count(F.lit(1)).alias("bar_count"),
                    exact_mean(F.col("open"), PRICE_SCALE).alias("mean_open"),
@@ -289,6 +293,41 @@ def weekly_statistics_stream(history: DataFrame, lateness: str = "14 days") -> D
                          "mean_high", "mean_low", "mean_close", "mean_volume", "last_timestamp", "last_close")
 
 
+def start_live_rollups(history: DataFrame, table: str, quarantine: str, checkpoint: str, threshold: float = DEFAULT_THRESHOLD,
+                       available_now: bool = True, interval: str | None = None) -> list[StreamingQuery]:
+    """Keep the four-week rollups of every symbol, with their signals, up to date while stored bars stream in.
+
+    The statistics of each week are kept in state, so a late bar changes its week at any time. Per trigger, the
+    weeks that changed are added to ``<table>/weeks``, and the rollups from their windows on to
+    ``<table>/rollups``; :func:`read_live_rollups` gives the current row of each. A replayed trigger replaces its own rows.
+    A second query quarantines bars that lack a value."""
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark, weeks = batch.sparkSession, f"{table}/weeks"
+        batch.write.mode("overwrite").parquet(f"{weeks}/epoch={epoch}")
+        changed = spark.read.parquet(f"{weeks}/epoch={epoch}")
+        since = changed.groupBy("symbol").agg(F.min(four_week_window(F.col("week_start"))).alias("since"))
+        current = _newest(spark.read.parquet(weeks).where(F.col("epoch") <= epoch).join(since.select("symbol"), "symbol", "left_semi"), "week_start")
+        rollups = four_week_rollups_from_weeks(current, threshold).join(since, "symbol").where(F.col("window_start") >= F.col("since"))
+        rollups.drop("since").write.mode("overwrite").parquet(f"{table}/rollups/epoch={epoch}")
+
+    weekly = weekly_statistics_stream(history, lateness=None)
+    rollups_writer = (weekly.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(checkpoint, "rollups"))
+                      .outputMode("update"))
+    rejects_writer = (rejected_bars(history).writeStream.format("parquet").option("path", quarantine)
+                      .option("checkpointLocation", os.path.join(checkpoint, "rollup-quarantine")).outputMode("append"))
+    return [_start(rollups_writer, available_now, interval), _start(rejects_writer, available_now, interval)]
+
+
+def _newest(rows: DataFrame, period: str) -> DataFrame:
+    """The row of the last epoch for each symbol and ``period``."""
+    return latest_rows(rows, ["symbol", period], ["epoch"]).drop("epoch")
+
+
+def read_live_rollups(spark: SparkSession, table: str) -> DataFrame:
+    """The current rollup of each symbol and window that :func:`start_live_rollups` has written."""
+    return _newest(spark.read.parquet(f"{table}/rollups"), "window_start")
+
+
 def start_per_trigger_statistics(spark: SparkSession, bars: DataFrame, table: str, checkpoint: str,
                                  available_now: bool = True) -> StreamingQuery:
     """Statistics per symbol over whatever decoded bars each trigger brings,
