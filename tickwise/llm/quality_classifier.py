@@ -14,13 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS, SIZE = 4096, 32
+ROWS, SIZE = 1 << 16, 32
 #: Labelled documents that the network learns from at most, those of the least hash.
 MAX_LABELLED = 20_000
 #: Bytes that are cut into words at a time. A run of more bytes without a space counts as several words.
@@ -51,7 +52,7 @@ def token_rows(data: bytes) -> np.ndarray:
     power = np.cumprod(np.full(len(codes), _FACTOR, np.uint64))
     inverse = np.cumprod(np.full(len(codes), pow(_FACTOR, -1, 1 << 64), np.uint64))
     sums = np.add.reduceat(power * (codes + np.uint64(1)), starts) * inverse[starts]
-    rows = ((sums ^ (sums >> np.uint64(29))) * np.uint64(_FACTOR) >> np.uint64(52)).astype(np.int64)
+    rows = ((sums ^ (sums >> np.uint64(29))) * np.uint64(_FACTOR) >> np.uint64(48)).astype(np.int64)
     return np.where(starts_kind == _GAP, ROWS, rows)[starts_kind != _SPACE]
 
 
@@ -77,22 +78,21 @@ def text_blocks(texts: Iterable[str | None]) -> Iterator[bytes]:
 
 def neighbour_sums(blocks: Iterable[np.ndarray]) -> np.ndarray:
     """For each table row, how often it occurs and the sum of the random vectors up to two places away."""
-    often, pairs = np.zeros(ROWS + 1, np.int64), np.zeros((ROWS + 1) ** 2, np.int64)
-    last = np.full(2, ROWS)
-    for rows in blocks:
-        often += np.bincount(rows, minlength=ROWS + 1)
-        rows = np.concatenate([last, rows])
-        np.add.at(pairs, rows[1:-1] * (ROWS + 1) + rows[2:], 1)
-        np.add.at(pairs, rows[:-2] * (ROWS + 1) + rows[2:], 1)
-        last = rows[-2:]
-    pairs = pairs.reshape(ROWS + 1, ROWS + 1)
-    vectors, sums = _VECTORS.astype(float), np.zeros((ROWS + 1, SIZE))
-    seen = np.flatnonzero(often)
-    for some in np.array_split(seen, len(seen) // 256 + 1):  # whole numbers below 2**53 stay exact
-        follow = pairs[some].astype(float)
-        sums[some] += follow @ vectors
-        sums += follow.T @ vectors[some]
-    return np.column_stack([often, sums.astype(np.int64)])[:ROWS]
+    total, ends = np.zeros((ROWS + 1, 1 + SIZE), np.int64), np.full(2, ROWS)
+    last = ends
+    for block in chain(blocks, [ends]):
+        rows = np.concatenate([last, block])
+        last = rows[-4:]  # two that still lack neighbours, and two before them
+        middle = rows[2:-2]
+        if not len(middle):
+            continue
+        order = np.argsort(middle, kind="stable")
+        starts = np.flatnonzero(np.diff(middle[order], prepend=-1))
+        near = sum(_VECTORS[rows[i : i + len(middle)]] for i in (0, 1, 3, 4))  # at most 4, which fits a byte
+        found = middle[order[starts]]
+        total[found, 0] += np.diff(starts, append=len(middle))
+        total[found, 1:] += np.add.reduceat(near[order], starts, axis=0, dtype=np.int64)
+    return total[:ROWS]
 
 
 def word_vectors(docs: DataFrame, text_column: str = "text") -> np.ndarray:
@@ -118,16 +118,16 @@ def word_vectors(docs: DataFrame, text_column: str = "text") -> np.ndarray:
 
 def pooled(texts: Iterable[str | None], vectors: np.ndarray) -> Iterator[np.ndarray]:
     """The mean and the standard deviation of each text's word vectors."""
-    table, counts = np.hstack([vectors, vectors**2]), np.zeros(ROWS, np.int64)
+    table, sums, words = np.hstack([vectors, vectors**2]), np.zeros(2 * SIZE), 0
     for block in text_blocks(texts):
-        *whole, rest = np.split(rows := token_rows(block), np.flatnonzero(rows == ROWS) + 1)
-        for rows in whole:
-            counts += np.bincount(rows[:-1], minlength=ROWS)
-            used = np.flatnonzero(counts)
-            mean, square = np.split((counts[used] / max(counts.sum(), 1)).astype(np.float32) @ table[used], 2)
-            yield np.concatenate([mean, np.sqrt(np.maximum(square - mean**2, 0))])
-            counts[:] = 0
-        counts += np.bincount(rest, minlength=ROWS)
+        rows, start = token_rows(block), 0
+        found = table[np.minimum(rows, ROWS - 1)]  # gaps are never added
+        for end in np.flatnonzero(rows == ROWS).tolist():
+            sums, words = sums + found[start:end].sum(0, dtype=float), words + end - start
+            mean, square = np.split(sums / max(words, 1), 2)
+            yield np.concatenate([mean, np.sqrt(np.maximum(square - mean**2, 0))]).astype(np.float32)
+            sums, words, start = np.zeros(2 * SIZE), 0, end + 1
+        sums, words = sums + found[start:].sum(0, dtype=float), words + len(rows) - start
 
 
 @dataclass
