@@ -1,4 +1,5 @@
 import re
+import time
 
 import numpy as np
 from hypothesis import given, settings
@@ -64,3 +65,11 @@ def test_labelers_add_spans_and_fixed_ones_stay(spark):
 def test_votes_that_agree_are_believed():
     belief = beliefs(["+++0", "-00-", "+0+0", "-000"], np.array([50.0, 80, 30, 40]))
     assert belief[0] > 0.9 and belief[2] > 0.8 and belief[1] < 0.1 and belief[3] < 0.3
+
+
+def test_a_long_list_of_numbers_takes_linear_time():
+    """Made-up phone numbers, 1 MB of them."""
+    text = "\n".join(f"call 212-555-{i % 10_000:04d}" for i in range(60_000))
+    start = time.process_time()
+    assert len(loose_candidates(text, fixed_spans(text))) == 60_000
+    assert time.process_time() - start < 20

@@ -107,14 +107,17 @@ def fixed_spans(text: str) -> list[tuple[int, int, str]]:
 def loose_candidates(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str, str]]:
     """(start, end, kind, pattern) of possible spans apart from those ``taken``. The pattern holds
     each labeler's vote (``+``, ``-`` or ``0`` for none) and a class of length."""
-    out, digits = [], _DIGIT.search(text)
+    out, digits, covered = [], _DIGIT.search(text), bytearray(len(text))
+    for start, end, _ in taken:
+        covered[start:end] = b"\1" * (end - start)
     for kind, (wide, shape, listed, words) in _RULES.items():
         if not digits and kind != "written_email" or kind == "written_email" and "dot" not in text and "DOT" not in text:
             continue
         for m in wide.finditer(text):
             start, end = m.span()
-            if any(a < end and start < b for a, b, _ in taken) or any(a < end and start < b for a, b, *_ in out):
+            if covered.find(1, start, end) >= 0:
                 continue
+            covered[start:end] = b"\1" * (end - start)
             before, touched = text[max(0, start - 30) : start], text[max(0, start - 1) : start] + text[end : end + 1]
             votes = (
                 "+" if shape.match(m[0]) else "-",
