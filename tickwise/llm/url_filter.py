@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 import string
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +41,12 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def keys_of(host: Column, path: Column) -> Column:
-    """All keys that could cover a URL: each parent domain with each leading part
-    of the path that ends in ``/``. The longest domain with the longest path comes first."""
-    labels, parts = F.split(host, r"\."), F.split(path, "/")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+def keys_of(host: Column, path: Column, labels_deep: int, parts_deep: int) -> Column:
+    """All keys that could cover a URL: each parent domain of up to ``labels_deep`` labels with each leading part
+    of the path that ends in ``/`` and has up to ``parts_deep`` of them. The longest domain with the longest path comes first."""
+    labels, parts = F.split(host, r"\."), F.split(path, "/", parts_deep + 1)
+    shortest = F.greatest(F.lit(1), F.size(labels) - labels_deep + 1)
+    domains = F.transform(F.sequence(shortest, F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     folders = F.transform(
         F.sequence(F.size(parts) - 1, F.lit(1), F.lit(-1)), lambda i: F.concat(F.array_join(F.slice(parts, F.lit(1), i), "/"), F.lit("/"))
     )
@@ -132,10 +134,13 @@ def match_lists(urls: DataFrame, lists: dict[str, DataFrame], url_column: str =
     """``urls`` with ``host``, ``path`` and, for each named list of keys, a column of
     that name with the longest listed key that covers the URL, or null.
 
+    Keys deeper than the deepest listed one are never made, so long URLs cost little.
     A list of more than ``MAX_LISTED`` different keys is matched by a shuffled join.
     """
     out = urls.withColumn("host", host_of(F.col(url_column))).withColumn("path", path_of(F.col(url_column)))
-    covering = keys_of(F.col("host"), F.col("path"))
+    deepest = reduce(DataFrame.unionAll, [listed.select("key") for listed in lists.values()]).agg(
+        F.max(F.size(F.split(F.substring_index("key", "/", 1), r"\."))), F.max(F.length("key") - F.length(F.replace("key", F.lit("/"))))).first()
+    covering = keys_of(F.col("host"), F.col("path"), deepest[0] or 1, deepest[1] or 1)
     keys = key_table(lists, out.select(F.explode(covering).alias("key")))
     total, *inside = keys.agg(F.count(F.lit(1)), *[F.count_if(name) for name in lists]).first()
     for (name, listed), count in zip(lists.items(), inside):
