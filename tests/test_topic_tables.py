@@ -36,3 +36,15 @@ def test_a_live_topic_gets_each_symbol_from_one_task_in_order(spark, monkeypatch
 def test_means_whose_sum_is_too_large_for_a_decimal(spark):
     values = spark.createDataFrame([(9e19,), (9e19,), (3e19,)], "x double")
     assert values.agg(exact_mean(F.col("x"), 18)).first()[0] == 7e19
+
+
+def test_a_redelivered_message_counts_once_when_asked_for(spark, tmp_path):
+    columns = "'k' AS key, 'v' AS value, 'prices' AS topic, 0 AS partition, id AS offset, timestamp_seconds(1700000000 + id) AS timestamp"
+    for start, end in ((0, 20), (10, 30)):  # half of the first ones come again
+        rows = spark.range(start, end).selectExpr(*columns.split(", ")).withColumns({c: F.col(c).cast("binary") for c in ("key", "value")})
+        rows.withColumn("partition", F.lit(0)).select(*topics.TOPIC_SCHEMA.names).coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic")
+    stream = topics.drop_redelivered(topics.read_topic_stream(spark, f"{tmp_path}/topic", 1))
+    query = (stream.writeStream.format("parquet").option("path", f"{tmp_path}/out").option("checkpointLocation", f"{tmp_path}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sorted(r["offset"] for r in spark.read.parquet(f"{tmp_path}/out").collect()) == list(range(30))

@@ -45,6 +45,12 @@ def subscribe_topic(messages: DataFrame, topic: str = STATS_TOPIC) -> DataFrame:
     return messages.filter(F.col("topic") == F.lit(topic))
 
 
+def drop_redelivered(messages: DataFrame, lateness: str = "1 hour") -> DataFrame:
+    """A stream of messages without those that come again, under the same topic, partition and offset, within
+    ``lateness`` of send time. What was seen is kept in state for that long."""
+    return messages.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+
+
 def kafka_source_options(bootstrap_servers: str, pattern: str | None = None, topic: str | None = None,
                          max_offsets_per_trigger: int | None = None,
                          starting_offsets: str = "earliest") -> dict[str, str]:
