@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 from collections import Counter
+from datetime import datetime, timezone
 
 import pytest
 
@@ -23,6 +24,14 @@ def test_round_trip_keeps_repeated_payloads_once(spark, tmp_path):
     assert Counter(got) == Counter(expected)
 
 
+def test_every_record_has_the_date_of_writing(spark, tmp_path):
+    before = datetime.now(timezone.utc).replace(microsecond=0)
+    write_archives(spark.createDataFrame(PAGES[:4], "page_id long, url string, html string"), f"{tmp_path}/w", "page_id", "url", "html")
+    heads = [head for file in tmp_path.glob("w/*.gz") for head, _ in _records(file.read_bytes())]
+    assert len(heads) == 4
+    assert all(before <= datetime.fromisoformat(head["WARC-Date"]) <= datetime.now(timezone.utc) for head in heads)
+
+
 def test_no_pages(spark, tmp_path):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/w", "page_id", "url", "html")
     assert read_archives(spark, f"{tmp_path}/w").collect() == []
