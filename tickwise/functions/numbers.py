@@ -8,6 +8,8 @@ as a lenient number reader does.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 # The range of a bigint; whole numbers beyond it read as its nearest end.
 _LEAST, _MOST = -(1 << 63), (1 << 63) - 1
+# Below this, a double holds every whole number, so a price is told apart from its neighbours.
+_EXACT_UNITS = 1 << 53
 
 
 def is_number_text(text: Column) -> Column:
@@ -56,10 +60,16 @@ def exact_mean(value: Column, scale: int = 6) -> Column:
     depend on how rows are split across tasks or in which order they are
     added. ``scale`` is the number of decimals the values carry; bar prices
     carry six. If any value or the sum does not fit, the mean is the plain one of doubles."""
-    exact = value.try_cast(f"decimal({18 if scale <= 6 else 38},{scale})")
-    fits = F.coalesce(F.bool_and(value.isNull() | F.coalesce(exact.cast("double") == value, F.lit(False))), F.lit(True))
-    mean = F.when(fits, F.try_sum(F.when(value.isNotNull(), exact)).cast("double") / F.count(value))
-    return F.coalesce(mean, F.avg(value))
+    count = F.count(value)
+    if scale <= 6:  # whole numbers of the last decimal, which add up much faster than decimals
+        units = F.rint(value * float(10**scale)).try_cast("bigint")
+        exact = F.when((F.abs(units) < _EXACT_UNITS) & (units / float(10**scale) == value), units)
+        total = (F.try_sum(exact).cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-scale))).cast("double")
+    else:
+        decimal = value.try_cast(f"decimal(38,{scale})")
+        exact = F.when(decimal.cast("double") == value, decimal)
+        total = F.try_sum(exact).cast("double")
+    return F.coalesce(F.when(F.count(exact) == count, total), F.sum(value)) / F.nullif(count, F.lit(0))
 
 
 def whole_div(numerator: Column, denominator: Column) -> Column:

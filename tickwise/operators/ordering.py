@@ -15,12 +15,13 @@ third of a table, so these operators use a two-level form instead:
    adaptive execution measures it to be small.
 
 The input is read twice (rows and the per-chunk summary), so pass a frame
-that is cheap to recompute or already stored.
+that is cheap to recompute or already stored. :func:`store_in_order` stores one
+whose rows are in ranges already, which saves cutting and storing them again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ from pyspark.sql import functions as F
 from tickwise.session import store
 
 _ROW = "_row_number"
-_CHUNK = "_chunk"
+#: The column that holds a row's chunk.
+CHUNK = "_chunk"
 _LOCAL = "_local"
 _SIZE = "_size"
 _OFFSET = "_offset"
@@ -42,15 +44,32 @@ def _in_ranges(df: DataFrame, keys: list[str], order: Sequence[Column], ranges:
     """``df`` stored with its chunk: the number of one of many ranges of about
     equally many rows in the order of ``keys`` and ``order``. Rows that tie may
     fall into neighbouring ranges, so copies of one row cannot fill a range."""
+    return store_in_order(df, [*keys, *order], lambda rows: rows, "ordered-ranges", ranges)
+
+
+def store_in_order(df: DataFrame, order: Sequence[str | Column], work: Callable[[DataFrame], DataFrame], name: str,
+                   ranges: int | None = None) -> DataFrame:
+    """``work(df)`` stored, with its chunk: ranges of about equally many rows of ``df`` in ``order``.
+
+    ``work`` treats every row by itself, such as a parser. It runs after the rows are cut, so it runs once, and in
+    as many tasks as there are ranges, however few files hold ``df``. The functions below take the result without
+    a ``chunk`` of its own, for any keys, if they are given the same order.
+    """
     numbered = df.withColumn(_ROW, F.monotonically_increasing_id())
-    by = [*keys, *order, _ROW]
+    by = [*order, _ROW]
     ranged = numbered.repartitionByRange(ranges, *by) if ranges else numbered.repartitionByRange(*by)
-    return store(ranged.withColumn(_CHUNK, F.spark_partition_id()).drop(_ROW), "ordered-ranges")
+    return store(work(ranged.drop(_ROW)).withColumn(CHUNK, F.spark_partition_id()), name)
+
+
+def _chunked(df: DataFrame, keys: list[str], order: Sequence[Column], chunk: Column | None, ranges: int | None) -> DataFrame:
+    if chunk is not None:
+        return df.withColumn(CHUNK, chunk)
+    return df if CHUNK in df.columns else _in_ranges(df, keys, order, ranges)
 
 
 def _with_chunk_values(local: DataFrame, chunks: DataFrame, keys: list[str]) -> DataFrame:
     """Join the per-chunk table; null keys and chunks match too, so no row is lost."""
-    names = [*keys, _CHUNK]
+    names = [*keys, CHUNK]
     right = chunks.withColumnsRenamed({c: f"_of{c}" for c in names})
     same = [F.col(c).eqNullSafe(F.col(f"_of{c}")) for c in names]
     return local.join(right, on=same, how="inner").drop(*[f"_of{c}" for c in names])
@@ -67,14 +86,14 @@ def position_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     of equal size (by default as many as the session's shuffles have).
     """
     keys = list(keys)
-    chunked = _in_ranges(df, keys, order, ranges) if chunk is None else df.withColumn(_CHUNK, chunk)
-    local_order = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
+    chunked = _chunked(df, keys, order, chunk, ranges)
+    local_order = Window.partitionBy(*keys, CHUNK).orderBy(*order)
     local = chunked.withColumn(_LOCAL, F.row_number().over(local_order) - 1)
-    sizes = chunked.groupBy(*keys, _CHUNK).agg(F.count(F.lit(1)).alias(_SIZE))
-    earlier = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, _CHUNK, F.coalesce(F.sum(_SIZE).over(earlier), F.lit(0)).alias(_OFFSET))
+    sizes = chunked.groupBy(*keys, CHUNK).agg(F.count(F.lit(1)).alias(_SIZE))
+    earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, CHUNK, F.coalesce(F.sum(_SIZE).over(earlier), F.lit(0)).alias(_OFFSET))
     joined = _with_chunk_values(local, offsets, keys)
-    return joined.withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL)).cast("bigint")).drop(_CHUNK, _LOCAL, _OFFSET)
+    return joined.withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL)).cast("bigint")).drop(CHUNK, _LOCAL, _OFFSET)
 
 
 def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column], chunk: Column | None, value: str,
@@ -83,14 +102,14 @@ def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column], chun
     ``keys`` in ``order`` (null for a key's first row). Same chunking rules as
     :func:`position_within`."""
     keys = list(keys)
-    chunked = _in_ranges(df, keys, order, ranges) if chunk is None else df.withColumn(_CHUNK, chunk)
-    local_frame = Window.partitionBy(*keys, _CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    chunked = _chunked(df, keys, order, chunk, ranges)
+    local_frame = Window.partitionBy(*keys, CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = chunked.withColumn(_LOCAL, F.max(value).over(local_frame))
-    chunk_max = chunked.groupBy(*keys, _CHUNK).agg(F.max(value).alias(_CHUNK_MAX))
-    earlier = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    prefix = chunk_max.select(*keys, _CHUNK, F.max(_CHUNK_MAX).over(earlier).alias(_EARLIER))
+    chunk_max = chunked.groupBy(*keys, CHUNK).agg(F.max(value).alias(_CHUNK_MAX))
+    earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = chunk_max.select(*keys, CHUNK, F.max(_CHUNK_MAX).over(earlier).alias(_EARLIER))
     joined = _with_chunk_values(local, prefix, keys)
-    return joined.withColumn(name, F.greatest(F.col(_LOCAL), F.col(_EARLIER))).drop(_CHUNK, _LOCAL, _EARLIER)
+    return joined.withColumn(name, F.greatest(F.col(_LOCAL), F.col(_EARLIER))).drop(CHUNK, _LOCAL, _EARLIER)
 
 
 def attach_previous(df: DataFrame, keys: Sequence[str], index: str, value: str, name: str = "previous",

@@ -14,7 +14,7 @@ from tickwise.functions.codec import encode_stat_json
 from tickwise.functions.signal import DEFAULT_THRESHOLD
 from tickwise.operators.batches import BARS_PER_BATCH, assign_batches, summarise_bars
 from tickwise.operators.merge import latest_rows, merge_into
-from tickwise.operators.ordering import max_before, position_within, seq_chunk
+from tickwise.operators.ordering import max_before, position_within, seq_chunk, store_in_order
 from tickwise.operators.signals import with_signals
 from tickwise.plans.history import calendar_signals, weekly_statistics_from_history
 from tickwise.session import read_table, run_folder, store
@@ -43,10 +43,10 @@ def decode_bar_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded bars written once to the shared folder, for the steps that
-    order them: those read their input twice, and re-parsing every message
+    """Decoded bars written once to the shared folder in ranges of their arrival, for the
+    steps that order them: those read their input twice, and re-parsing every message
     for the second read would double the most expensive work."""
-    return store(decode_bar_messages(spark, folder), "decoded-bars")
+    return store_in_order(price_topics(spark, folder), msg.MESSAGE_ORDER, msg.decode_bar_messages, "decoded-bars")
 
 
 def reject_bar_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,7 +174,7 @@ def bar_statistics_job(spark: SparkSession, folder: str, pattern: str = BAR_TOPI
     checkpointed streaming form is :func:`tickwise.streaming.jobs.start_bar_statistics_job`."""
     messages = price_topics(spark, folder, pattern)
     out = run_folder(spark, "bar-statistics")
-    bars, rejects = msg.split_bar_messages(messages)
+    bars, rejects = msg.split_bar_messages(messages, in_order=True)
     rejects.write.parquet(f"{out}/quarantine")
     stats = bar_statistics_from_bars(bars)
     write_topic_table(stats, f"{out}/statistics", STATS_TOPIC, F.col("symbol"), F.col("value"), order=["symbol", "batch_id"], mode="overwrite")

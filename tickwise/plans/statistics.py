@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.signal import DEFAULT_THRESHOLD
 from tickwise.operators.batches import BATCHES_PER_ROLLUP, roll_up
 from tickwise.operators.merge import merge_into
-from tickwise.operators.ordering import attach_previous, position_within
+from tickwise.operators.ordering import attach_previous, position_within, store_in_order
 from tickwise.operators.signals import with_signal_line, with_signals, with_statistic
 from tickwise.session import read_table, run_folder, store
 from tickwise.sources import messages as msg
@@ -43,9 +43,9 @@ def decode_stat_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded statistics rows written once to the shared folder, for the
-    steps that order them (which read their input twice)."""
-    return store(decode_stat_messages(spark, folder), "decoded-statistics")
+    """Decoded statistics rows written once to the shared folder in ranges of their
+    arrival, for the steps that order them (which read their input twice)."""
+    return store_in_order(stats_topic(spark, folder), msg.STAT_MESSAGE_ORDER, msg.decode_stat_messages, "decoded-statistics")
 
 
 def reject_stat_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +91,7 @@ def signal_job(spark: SparkSession, folder: str, threshold: float = DEFAULT_THRE
     output lines are written as a text folder. Returns the stored signals.
     The checkpointed streaming form is :func:`tickwise.streaming.jobs.start_signal_job`."""
     out = run_folder(spark, "signal-job")
-    stats, rejects = msg.split_stat_messages(stats_topic(spark, folder))
+    stats, rejects = msg.split_stat_messages(stats_topic(spark, folder), in_order=True)
     rejects.write.parquet(f"{out}/quarantine")
     signals_from_statistics(stats, threshold).write.parquet(f"{out}/signals")
     stored = spark.read.parquet(f"{out}/signals")

@@ -11,6 +11,8 @@ fields) or ``no key``. Numbers follow the rules of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from tickwise.functions.codec import (
     parse_text_fields,
 )
 from tickwise.functions.numbers import is_number_text, price_from_text, whole_from_text
+from tickwise.operators.ordering import CHUNK, store_in_order
 from tickwise.session import store
 from tickwise.sources.topics import TOPIC_SCHEMA
 
@@ -30,6 +33,9 @@ STAT_REQUIRED = ["lastTimestamp", "meanHigh", "meanLow", "meanOpen", "meanClose"
 ZERO_FILL_FIELDS = ["open", "high", "low", "close", "volume", "lastClose"]
 
 ARRIVAL_ORDER = ["timestamp_sent", "topic", "partition", "offset"]
+# The columns of undecoded messages that give the order of bars and of statistics.
+MESSAGE_ORDER = ["timestamp", "topic", "partition", "offset"]
+STAT_MESSAGE_ORDER = ["timestamp", "partition", "offset"]
 
 
 def _any_null(parsed: Column, fields: list[str]) -> Column:
@@ -94,7 +100,7 @@ def _accepted_bars(classified: DataFrame) -> DataFrame:
         F.col("timestamp").alias("timestamp_sent"),
         F.col("key").cast("string").alias("symbol"),
         F.col("bar_timestamp").alias("timestamp"),
-        "open", "high", "low", "close", "volume", "adj_close",
+        "open", "high", "low", "close", "volume", "adj_close", *_chunk_of(classified),
     )
 
 
@@ -105,7 +111,8 @@ def zero_filled_fields(parsed: Column) -> Column:
         F.when(parsed.getField(f).isNotNull() & ~is_number_text(parsed.getField(f)), F.lit(f))
         for f in ZERO_FILL_FIELDS
     ]
-    return F.array_compact(F.array(*names))
+    # unlike array_compact, array_except is compiled together with the parsed fields around it
+    return F.array_except(F.array(*names), F.array(F.lit(None).cast("string")))
 
 
 def reject_bar_messages(messages: DataFrame) -> DataFrame:
@@ -117,16 +124,24 @@ def _rejects(classified: DataFrame, place: list[str]) -> DataFrame:
     return classified.filter(F.col("reason").isNotNull()).select(*place, F.col("value_text").alias("value"), "reason")
 
 
-def _store_classified(classified: DataFrame, name: str) -> DataFrame:
-    """Store classified messages, with the payload of rejected ones only."""
-    text = F.when(F.col("reason").isNotNull(), F.col("value_text"))
-    return store(classified.drop("value").withColumn("value_text", text), name)
+def _store_classified(messages: DataFrame, classify: Callable[[DataFrame], DataFrame], order: list[str] | None, name: str) -> DataFrame:
+    """Store classified messages, with the payload of rejected ones only, cut into ranges if an ``order`` is given."""
+    def work(rows: DataFrame) -> DataFrame:
+        text = F.when(F.col("reason").isNotNull(), F.col("value_text"))
+        return classify(rows).drop("value").withColumn("value_text", text)
+
+    return store(work(messages), name) if order is None else store_in_order(messages, order, work, name)
+
+
+def _chunk_of(df: DataFrame) -> list[str]:
+    return [CHUNK] if CHUNK in df.columns else []
 
 
-def split_bar_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_bar_messages(messages: DataFrame, in_order: bool = False) -> tuple[DataFrame, DataFrame]:
     """The results of :func:`decode_bar_messages` and :func:`reject_bar_messages`, for jobs that need
-    both or read them more than once: every message is parsed once and stored."""
-    classified = _store_classified(classify_bar_messages(messages), "classified-bars")
+    both or read them more than once: every message is parsed once and stored. ``in_order`` stores them in
+    ranges of their arrival, for jobs that number the bars."""
+    classified = _store_classified(messages, classify_bar_messages, MESSAGE_ORDER if in_order else None, "classified-bars")
     return _accepted_bars(classified), _rejects(classified, ["topic", "partition", "offset"])
 
 
@@ -166,7 +181,7 @@ def _accepted_statistics(classified: DataFrame) -> DataFrame:
         "partition", "offset",
         F.col("timestamp").alias("timestamp_sent"),
         F.col("key").cast("string").alias("symbol"),
-        "last_timestamp", "mean_high", "mean_low", "mean_open", "mean_close", "mean_volume", "last_close",
+        "last_timestamp", "mean_high", "mean_low", "mean_open", "mean_close", "mean_volume", "last_close", *_chunk_of(classified),
     )
 
 
@@ -175,7 +190,7 @@ def reject_stat_messages(messages: DataFrame) -> DataFrame:
     return _rejects(classify_stat_messages(messages), ["partition", "offset"])
 
 
-def split_stat_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_stat_messages(messages: DataFrame, in_order: bool = False) -> tuple[DataFrame, DataFrame]:
     """Statistics rows and rejected messages, parsed once and stored (see :func:`split_bar_messages`)."""
-    classified = _store_classified(classify_stat_messages(messages), "classified-statistics")
+    classified = _store_classified(messages, classify_stat_messages, STAT_MESSAGE_ORDER if in_order else None, "classified-statistics")
     return _accepted_statistics(classified), _rejects(classified, ["partition", "offset"])
