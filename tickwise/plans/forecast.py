@@ -99,7 +99,11 @@ def _change(now: Column, before: Column) -> Column:
 
 def with_features(stats: DataFrame) -> DataFrame:
     """Add the model's inputs, taken from a symbol's own and preceding batch."""
-    paired = attach_previous(stats, ["symbol"], "batch_id", "last_close", "close_before", default=None)
+    return add_inputs(attach_previous(stats, ["symbol"], "batch_id", "last_close", "close_before", default=None))
+
+
+def add_inputs(paired: DataFrame) -> DataFrame:
+    """Add the model's inputs to batches that carry ``close_before``, the last close of the batch before."""
     return paired.withColumns({
         "always": F.lit(1.0),
         "last_change": _change(F.col("last_close"), F.col("close_before")),

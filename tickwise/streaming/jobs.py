@@ -59,7 +59,7 @@ SIGNAL_TABLE_SCHEMA = T.StructType(STATISTIC_SCHEMA.fields + [
 ])
 
 
-def _start(writer, available_now: bool, interval: str | None = None) -> StreamingQuery:
+def start_query(writer, available_now: bool, interval: str | None = None) -> StreamingQuery:
     """Start a query that stops after what is there now, or runs on: once per ``interval``
     (such as ``"5 seconds"``) or, without one, as fast as it can."""
     if available_now:
@@ -114,7 +114,7 @@ def start_bar_statistics_job(spark: SparkSession, messages: DataFrame, stats_tab
     rejects = msg.reject_bar_messages(subscribe_pattern(messages, pattern))
     rejects_writer = (rejects.writeStream.format("parquet").option("path", quarantine)
                       .option("checkpointLocation", os.path.join(checkpoint, "quarantine")).outputMode("append"))
-    return [_start(stats_writer, available_now, interval), _start(rejects_writer, available_now, interval)]
+    return [start_query(stats_writer, available_now, interval), start_query(rejects_writer, available_now, interval)]
 
 
 def start_interval_statistics(messages: DataFrame, stats_table: str, quarantine: str, checkpoint: str,
@@ -140,7 +140,7 @@ def start_interval_statistics(messages: DataFrame, stats_table: str, quarantine:
                     .option("checkpointLocation", os.path.join(checkpoint, "interval-statistics")).outputMode("append"))
     rejects_writer = (msg.reject_bar_messages(chosen).writeStream.format("parquet").option("path", quarantine)
                       .option("checkpointLocation", os.path.join(checkpoint, "interval-quarantine")).outputMode("append"))
-    return [_start(stats_writer, available_now, length), _start(rejects_writer, available_now, length)]
+    return [start_query(stats_writer, available_now, length), start_query(rejects_writer, available_now, length)]
 
 
 # ---------------------------------------------------------------- signals
@@ -183,7 +183,7 @@ def start_signal_job(spark: SparkSession, stats: DataFrame, signals_table: str,
 
     writer = (signals.writeStream.foreachBatch(write)
               .option("checkpointLocation", os.path.join(checkpoint, "signals")).outputMode("append"))
-    return _start(writer, available_now, interval)
+    return start_query(writer, available_now, interval)
 
 
 def decoded_statistics_stream(messages: DataFrame, topic: str = STATS_TOPIC) -> DataFrame:
@@ -240,7 +240,7 @@ def start_ingest(lines: DataFrame, topic_table: str, quarantine: str, checkpoint
 
     writer = (lines.writeStream.foreachBatch(write)
               .option("checkpointLocation", os.path.join(checkpoint, "ingest")).outputMode("append"))
-    return _start(writer, available_now, interval)
+    return start_query(writer, available_now, interval)
 
 
 def start_paced_ingest(spark: SparkSession, landing: str, topic_table: str, quarantine: str, checkpoint: str,
@@ -265,7 +265,7 @@ def start_history_replay(spark: SparkSession, history: DataFrame, stats_table: s
     statistics of every completed batch; open batches wait in state."""
     writer = (history_statistics_stream(history, size).writeStream.format("parquet").option("path", stats_table)
               .option("checkpointLocation", os.path.join(checkpoint, "replay")).outputMode("append"))
-    return _start(writer, available_now)
+    return start_query(writer, available_now)
 
 
 def weekly_statistics_stream(history: DataFrame, lateness: str | None = "14 days") -> DataFrame:
@@ -315,7 +315,7 @@ def start_live_rollups(history: DataFrame, table: str, quarantine: str, checkpoi
                       .outputMode("update"))
     rejects_writer = (rejected_bars(history).writeStream.format("parquet").option("path", quarantine)
                       .option("checkpointLocation", os.path.join(checkpoint, "rollup-quarantine")).outputMode("append"))
-    return [_start(rollups_writer, available_now, interval), _start(rejects_writer, available_now, interval)]
+    return [start_query(rollups_writer, available_now, interval), start_query(rejects_writer, available_now, interval)]
 
 
 def _newest(rows: DataFrame, period: str) -> DataFrame:
@@ -339,7 +339,7 @@ def start_per_trigger_statistics(spark: SparkSession, bars: DataFrame, table: st
 
     writer = (bars.writeStream.foreachBatch(write)
               .option("checkpointLocation", os.path.join(checkpoint, "per-trigger")).outputMode("append"))
-    return _start(writer, available_now)
+    return start_query(writer, available_now)
 
 
 def file_statistics_stream(lines: DataFrame, size: int = BARS_PER_BATCH) -> DataFrame:
@@ -362,4 +362,4 @@ def start_file_statistics_job(spark: SparkSession, lines: DataFrame, stats_table
                     .option("checkpointLocation", os.path.join(checkpoint, "file-statistics")).outputMode("append"))
     rejects_writer = (reject_lines(lines).writeStream.format("parquet").option("path", quarantine)
                       .option("checkpointLocation", os.path.join(checkpoint, "file-quarantine")).outputMode("append"))
-    return [_start(stats_writer, available_now), _start(rejects_writer, available_now)]
+    return [start_query(stats_writer, available_now), start_query(rejects_writer, available_now)]
