@@ -26,3 +26,17 @@ def test_a_small_trigger_is_written_by_one_task(spark, tmp_path):
     written = spark.read.parquet(f"{tmp_path}/topic")
     assert written.select("offset").distinct().count() == 2_000
     assert written.select("epoch", F.expr("offset >> 31")).distinct().count() == 2
+
+
+def test_state_has_no_more_partitions_than_cores(spark, tmp_path):
+    _bars(spark, 40).write.parquet(f"{tmp_path}/bars")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        query = jobs.start_history_replay(spark, spark.readStream.schema(BARS).parquet(f"{tmp_path}/bars"), f"{tmp_path}/stats", f"{tmp_path}/checkpoint")
+        jobs.await_all([query])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([n for n in os.listdir(f"{tmp_path}/checkpoint/replay/state/0") if n.isdigit()]) == max(4, spark.sparkContext.defaultParallelism)
+    assert spark.read.parquet(f"{tmp_path}/stats").count() == 6

@@ -39,7 +39,7 @@ def start_batches(messages: DataFrame, stats_table: str, quarantine: str, checkp
     """The first stream: complete batches of the bar topics to ``stats_table``, messages that cannot be decoded to ``quarantine``."""
     outputs = {"forecast-batches": (bar_statistics_stream(messages, pattern, size).select(BATCH_STATS_SCHEMA.names), stats_table),
                "forecast-quarantine": (msg.reject_bar_messages(subscribe_pattern(messages, pattern)), quarantine)}
-    return [start_query(rows.writeStream.format("parquet").option("path", path)
+    return [start_query(messages.sparkSession, rows.writeStream.format("parquet").option("path", path)
                         .option("checkpointLocation", os.path.join(checkpoint, name)), available_now, interval)
             for name, (rows, path) in outputs.items()]
 
@@ -51,7 +51,7 @@ def start_forecasts(spark: SparkSession, stats_table: str, model: str, table: st
     stats = spark.readStream.schema(BATCH_STATS_SCHEMA).parquet(stats_table)
     paired = stats.groupBy("symbol").applyInPandasWithState(close_pairer(), CLOSES_SCHEMA, CLOSE_STATE, "append", "NoTimeout")
     rows = forecast(add_inputs(paired), model).select("symbol", "batch_id", "last_timestamp", "last_close", "predicted_close")
-    return start_query(rows.writeStream.format("parquet").option("path", table)
+    return start_query(spark, rows.writeStream.format("parquet").option("path", table)
                        .option("checkpointLocation", os.path.join(checkpoint, "forecasts")), available_now, interval)
 
 
