@@ -40,3 +40,13 @@ def test_state_has_no_more_partitions_than_cores(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len([n for n in os.listdir(f"{tmp_path}/checkpoint/replay/state/0") if n.isdigit()]) == max(4, spark.sparkContext.defaultParallelism)
     assert spark.read.parquet(f"{tmp_path}/stats").count() == 6
+
+
+def test_means_of_many_batches_equal_those_of_one():
+    rng = random.Random(4)
+    odd = [0.1 + 0.2, 1e15, 3e12, -0.0, math.inf, math.nan, 1e-7, 9007199254.740993]
+    rows = [[rng.choice(odd) if rng.random() < 0.05 else round(rng.uniform(-500, 90_000), 6) for _ in range(5)] for _ in range(3_000)]
+    np.testing.assert_array_equal(state.exact_means(np.array(rows)), [state.exact_mean(row) for row in rows])
+    whole = [[rng.randint(-9, 9) * 10 ** rng.randint(0, 6) for _ in range(5)] for _ in range(500)]
+    for volumes in (whole, [*whole, [2**63 - 1] * 5, [-(2**63)] * 5]):
+        assert state.truncated_means(np.array(volumes)).tolist() == [state.truncated_mean(row) for row in volumes]
