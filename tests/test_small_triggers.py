@@ -50,3 +50,14 @@ def test_means_of_many_batches_equal_those_of_one():
     whole = [[rng.randint(-9, 9) * 10 ** rng.randint(0, 6) for _ in range(5)] for _ in range(500)]
     for volumes in (whole, [*whole, [2**63 - 1] * 5, [-(2**63)] * 5]):
         assert state.truncated_means(np.array(volumes)).tolist() == [state.truncated_mean(row) for row in volumes]
+
+
+def test_per_trigger_statistics_store_no_copy_of_the_bars(spark, tmp_path):
+    bars = _bars(spark, 30).selectExpr("*", "timestamp_seconds(seq) AS timestamp_sent", "'prices' AS topic", "0 AS partition", "seq AS offset")
+    bars.write.parquet(f"{tmp_path}/bars")
+    runs = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{shared_folder(spark)}/runs/ordered-ranges-*")
+    files = runs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    before = len(files.globStatus(runs))
+    jobs.await_all([jobs.start_per_trigger_statistics(spark, spark.readStream.schema(bars.schema).parquet(f"{tmp_path}/bars"), f"{tmp_path}/stats", f"{tmp_path}/checkpoint")])
+    assert len(files.globStatus(runs)) == before
+    assert spark.read.parquet(f"{tmp_path}/stats").count() == 3
