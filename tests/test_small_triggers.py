@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tickwise.session import shared_folder
@@ -61,3 +62,48 @@ def test_per_trigger_statistics_store_no_copy_of_the_bars(spark, tmp_path):
     jobs.await_all([jobs.start_per_trigger_statistics(spark, spark.readStream.schema(bars.schema).parquet(f"{tmp_path}/bars"), f"{tmp_path}/stats", f"{tmp_path}/checkpoint")])
     assert len(files.globStatus(runs)) == before
     assert spark.read.parquet(f"{tmp_path}/stats").count() == 3
+
+
+def test_a_paced_replay_needs_one_task_for_a_trigger(spark, tmp_path):
+    _bars(spark, 40).coalesce(1).write.parquet(f"{tmp_path}/bars")
+    stream = spark.readStream.schema(BARS).parquet(f"{tmp_path}/bars").coalesce(1)
+    query = jobs.start_history_replay(spark, stream, f"{tmp_path}/stats", f"{tmp_path}/checkpoint", tasks=1)
+    jobs.await_all([query])
+    assert [n for n in os.listdir(f"{tmp_path}/checkpoint/replay/state/0") if n.isdigit()] == ["0"]
+    assert "Exchange" not in query._jsq.explainInternal(False)
+    assert spark.read.parquet(f"{tmp_path}/stats").count() == 6
+
+
+class _Held:
+    """State of one group, as a stream keeps it."""
+    exists = False
+
+    def update(self, value):
+        self.get, self.exists = value, True
+
+
+def test_symbols_of_a_group_keep_their_own_batches():
+    rng = random.Random(6)
+    names = ["a", "b", None, "c"]
+    rows = [(rng.choice(names), i, f"d{i}", *[round(rng.uniform(1, 90), 6) for _ in range(5)], rng.randint(0, 9_000)) for i in range(150)]
+    columns = ["symbol", "seq", "timestamp", "open", "high", "low", "close", "adj_close", "volume"]
+    held, step, got = _Held(), state.five_bar_batcher(["seq"]), []
+    for start in range(0, len(rows), 30):
+        part = pd.DataFrame(rng.sample(rows[start:start + 30], 30), columns=columns)
+        for out in step((0,), iter([part[:7], part[7:]]), held):
+            got += list(out[["symbol", "batch_id", "last_timestamp", "mean_open", "mean_volume", "last_close"]].itertuples(index=False, name=None))
+    want = []
+    for name in names:
+        own = [r for r in rows if r[0] == name]
+        for k in range(len(own) // 5):
+            five = own[5 * k:5 * k + 5]
+            want.append((name, k, five[-1][2], state.exact_mean([r[3] for r in five]), state.truncated_mean([r[8] for r in five]), five[-1][7]))
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_many_symbols_share_few_groups_of_state(spark, tmp_path):
+    many = _bars(spark, 4_000).withColumn("symbol", F.concat(F.lit("s"), F.col("seq") % 2_000))
+    many.coalesce(1).write.parquet(f"{tmp_path}/bars")
+    query = jobs.start_history_replay(spark, spark.readStream.schema(BARS).parquet(f"{tmp_path}/bars"), f"{tmp_path}/stats", f"{tmp_path}/checkpoint")
+    jobs.await_all([query])
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= jobs.REPLAY_GROUPS
