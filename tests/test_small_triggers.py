@@ -74,6 +74,16 @@ def test_a_paced_replay_needs_one_task_for_a_trigger(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/stats").count() == 6
 
 
+def test_a_paced_weekly_stream_needs_one_task_for_a_trigger(spark, tmp_path):
+    _bars(spark, 40).coalesce(1).write.parquet(f"{tmp_path}/bars")
+    weekly = jobs.weekly_statistics_stream(spark.readStream.schema(BARS).parquet(f"{tmp_path}/bars").coalesce(1), lateness=None)
+    query = jobs.start_query(spark, weekly.writeStream.foreachBatch(lambda batch, _: batch.write.parquet(f"{tmp_path}/weekly")).outputMode("update")
+                             .option("checkpointLocation", f"{tmp_path}/checkpoint"), available_now=True, tasks=1)
+    jobs.await_all([query])
+    assert [n for n in os.listdir(f"{tmp_path}/checkpoint/state/0") if n.isdigit()] == ["0"]
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/weekly").select("symbol", "bar_count").orderBy("symbol").collect()] == [("s0", 14), ("s1", 13), ("s2", 13)]
+
+
 class _Held:
     """State of one group, as a stream keeps it."""
     exists = False
