@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickwise.session import shared_folder
 from tickwise.sources import topics
+from tickwise.sources.messages import decode_bar_messages, reject_bar_messages
 from tickwise.streaming import jobs, state
 
 BARS = "symbol string, seq long, timestamp string, open double, high double, low double, close double, volume long, adj_close double"
@@ -117,3 +118,11 @@ def test_many_symbols_share_few_groups_of_state(spark, tmp_path):
     query = jobs.start_history_replay(spark, spark.readStream.schema(BARS).parquet(f"{tmp_path}/bars"), f"{tmp_path}/stats", f"{tmp_path}/checkpoint")
     jobs.await_all([query])
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= jobs.REPLAY_GROUPS
+
+
+def test_rejects_and_bars_compute_only_their_own_fields(spark):
+    messages = spark.createDataFrame([], topics.TOPIC_SCHEMA)
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+    assert "_open" not in plan(reject_bar_messages(messages))
+    assert "zero_fields" not in plan(decode_bar_messages(messages))

@@ -11,7 +11,7 @@ fields) or ``no key``. Numbers follow the rules of
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from tickwise.session import store
 from tickwise.sources.topics import TOPIC_SCHEMA
 
 BAR_REQUIRED = ["timestamp", "open", "high", "low", "close", "volume"]
+BAR_FIELDS = ["bar_timestamp", "open", "high", "low", "close", "volume", "adj_close"]
 STAT_REQUIRED = ["lastTimestamp", "meanHigh", "meanLow", "meanOpen", "meanClose", "meanVolume", "lastClose"]
 # The bar fields that can be read as zero when their text is not a number, in report order.
 ZERO_FILL_FIELDS = ["open", "high", "low", "close", "volume", "lastClose"]
@@ -60,9 +61,10 @@ def _once(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
     return passed.select(*df.columns, *[F.col(f"_fields._{name}").alias(name) for name in fields])
 
 
-def classify_bar_messages(messages: DataFrame) -> DataFrame:
+def classify_bar_messages(messages: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
     """Add ``value_text``, ``reason`` (null when accepted), the typed bar
-    fields and ``zero_fields``, parsing each payload once."""
+    fields and ``zero_fields``, parsing each payload once. ``only`` names the fields to
+    compute, for callers that need few of them."""
     value_text = F.col("value").cast("string")
     parsed_df = messages.select(*TOPIC_SCHEMA.names).withColumn("value_text", value_text).withColumn(
         "parsed", parse_text_fields(F.col("value_text"), BAR_TEXT_SCHEMA))
@@ -86,12 +88,12 @@ def classify_bar_messages(messages: DataFrame) -> DataFrame:
         "adj_close": adj_close,
         "zero_fields": zero_filled_fields(p),
     }
-    return _once(parsed_df, fields).drop("parsed")
+    return _once(parsed_df, {name: fields[name] for name in only or fields}).drop("parsed")
 
 
 def decode_bar_messages(messages: DataFrame) -> DataFrame:
     """Typed bars from accepted bar messages, one per message, repeats kept."""
-    return _accepted_bars(classify_bar_messages(messages))
+    return _accepted_bars(classify_bar_messages(messages, ["reason", *BAR_FIELDS]))
 
 
 def _accepted_bars(classified: DataFrame) -> DataFrame:
@@ -117,7 +119,7 @@ def zero_filled_fields(parsed: Column) -> Column:
 
 def reject_bar_messages(messages: DataFrame) -> DataFrame:
     """The bar quarantine: ``topic, partition, offset, value, reason``."""
-    return _rejects(classify_bar_messages(messages), ["topic", "partition", "offset"])
+    return _rejects(classify_bar_messages(messages, ["reason"]), ["topic", "partition", "offset"])
 
 
 def _rejects(classified: DataFrame, place: list[str]) -> DataFrame:
