@@ -85,6 +85,15 @@ def test_a_paced_weekly_stream_needs_one_task_for_a_trigger(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/weekly").select("symbol", "bar_count").orderBy("symbol").collect()] == [("s0", 14), ("s1", 13), ("s2", 13)]
 
 
+def test_a_watermark_adds_no_shuffle_to_a_trigger_of_one_task(spark, tmp_path):
+    _bars(spark, 40).coalesce(1).write.parquet(f"{tmp_path}/bars")
+    weekly = jobs.weekly_statistics_stream(spark.readStream.schema(BARS).parquet(f"{tmp_path}/bars").coalesce(1), tasks=1)
+    query = jobs.start_query(spark, weekly.writeStream.format("parquet").option("path", f"{tmp_path}/weekly")
+                             .option("checkpointLocation", f"{tmp_path}/checkpoint"), available_now=True, tasks=1)
+    jobs.await_all([query])
+    assert "Exchange" not in query._jsq.explainInternal(False)
+
+
 class _Held:
     """State of one group, as a stream keeps it."""
     exists = False
