@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tickwise.functions.codec import encode_stat_json, encode_typed_bar_json
+from tickwise.functions.codec import encode_stat_json, encode_typed_bar_json, is_written_bar_json
 from tickwise.sources.messages import (
     classify_bar_messages,
     decode_bar_messages,
@@ -100,3 +100,16 @@ def test_encoders_round_trip(spark):
     text = stat.select(encode_stat_json(*[F.col(c) for c in ["t", "h", "l", "o", "c", "v", "lc"]])).first()[0]
     assert text == ('{"lastTimestamp":"2012-12-11","meanHigh":32.225999599999994,"meanLow":31.783999799999997,'
                     '"meanOpen":32.0380006,"meanClose":32.0719998,"meanVolume":2.415158E7,"lastClose":32.34}')
+
+
+def test_complete_messages_are_not_parsed_to_find_rejects(spark):
+    # Payloads made up for the test: a whole message and near misses of its form.
+    odd = [FULL[:-1], FULL + "x", FULL + "\n", FULL.replace('"41.040001"', "null"), FULL.replace("41.040001", "\x01"), FULL.replace("41.040001", "\\q"),
+           FULL.replace('"open":"41.040001",', ""), FULL.replace('"41.040001"', "41.040001"), FULL.replace("41.040001", "9" * 200), None]
+    df = messages(spark, [("a", FULL), (None, FULL), *[("a", v) for v in odd]])
+    every = classify_bar_messages(df, ["reason"]).where("reason IS NOT NULL").select("offset", "reason")
+    found = reject_bar_messages(df)
+    assert sorted(map(tuple, found.select("offset", "reason").collect())) == sorted(map(tuple, every.collect()))
+    assert df.where(is_written_bar_json(F.col("value").cast("string"))).count() == 2
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("RLIKE") > plan.rindex("from_json")  # the filter lies below the parser

@@ -129,6 +129,35 @@ def test_many_symbols_share_few_groups_of_state(spark, tmp_path):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= jobs.REPLAY_GROUPS
 
 
+def test_symbols_of_a_group_keep_their_own_previous_statistic():
+    rng = random.Random(7)
+    rows = [(rng.choice(["a", "b", None, "c"]), i, f"d{i}", 1.5, rng.randint(0, 99), *[round(rng.uniform(1, 90), 6) for _ in range(4)]) for i in range(90)]
+    columns = ["symbol", "batch_id", "last_timestamp", "last_close", "mean_volume", "mean_high", "mean_low", "mean_open", "mean_close"]
+    held, step, got = _Held(), state.delta_signaller(["batch_id"]), []
+    for start in range(0, len(rows), 15):
+        part = pd.DataFrame(rng.sample(rows[start:start + 15], 15), columns=columns)
+        for out in step((0,), iter([part[:4], part[4:]]), held):
+            got += list(out[["symbol", "rollup_id", "last_timestamp", "statistic", "previous"]].itertuples(index=False, name=None))
+    want, last = [], {}
+    for symbol, _, at, _, volume, high, low, open_, close in rows:
+        previous, number = last.get(symbol, (0.0, 0))
+        value = state.statistic(float(volume), high, low, open_, close)
+        want.append((symbol, number, at, value, previous))
+        last[symbol] = (value, number + 1)
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_many_symbols_share_few_groups_of_signal_state(spark, tmp_path):
+    stats = spark.range(3_000).selectExpr("concat('s', id) AS symbol", "0L AS batch_id", "'d' AS last_timestamp", "1D AS last_close", "2L AS mean_volume",
+                                          "1D AS mean_high", "1D AS mean_low", "1D AS mean_open", "1D AS mean_close")
+    stats.coalesce(1).write.parquet(f"{tmp_path}/stats")
+    stream = spark.readStream.schema(stats.schema).parquet(f"{tmp_path}/stats")
+    query = jobs.start_signal_job(spark, stream, f"{tmp_path}/signals", f"{tmp_path}/lines", f"{tmp_path}/checkpoint", order=["batch_id"])
+    jobs.await_all([query])
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= jobs.SYMBOL_GROUPS
+    assert spark.read.parquet(f"{tmp_path}/signals").count() == 3_000
+
+
 def test_rejects_and_bars_compute_only_their_own_fields(spark):
     messages = spark.createDataFrame([], topics.TOPIC_SCHEMA)
     def plan(df):

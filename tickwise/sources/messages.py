@@ -20,6 +20,7 @@ from tickwise.functions.codec import (
     BAR_TEXT_SCHEMA,
     STAT_TEXT_SCHEMA,
     is_json_object,
+    is_written_bar_json,
     parse_text_fields,
 )
 from tickwise.functions.numbers import is_number_text, price_from_text, whole_from_text
@@ -118,8 +119,10 @@ def zero_filled_fields(parsed: Column) -> Column:
 
 
 def reject_bar_messages(messages: DataFrame) -> DataFrame:
-    """The bar quarantine: ``topic, partition, offset, value, reason``."""
-    return _rejects(classify_bar_messages(messages, ["reason"]), ["topic", "partition", "offset"])
+    """The bar quarantine: ``topic, partition, offset, value, reason``. Only messages that are not plainly
+    complete are parsed."""
+    complete = is_written_bar_json(F.col("value").cast("string")) & F.col("key").isNotNull()
+    return _rejects(classify_bar_messages(messages.filter(~complete), ["reason"]), ["topic", "partition", "offset"])
 
 
 def _rejects(classified: DataFrame, place: list[str]) -> DataFrame:
